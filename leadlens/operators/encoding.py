@@ -123,33 +123,55 @@ class Encoder:
     def z_columns(self) -> list[str]:
         return [f"__z{i}" for i in range(len(self.numeric))]
 
-    def indicator_columns(self) -> list[str]:
-        n = sum(len(vs) for vs in self.vocab)
-        return [f"__i{k}" for k in range(n)]
+    def index_columns(self) -> list[str]:
+        return [f"__x{j}" for j in range(len(self.categorical))]
 
     def statement(self) -> str:
+        """SQL of the fitted stage: standardised numerics and category indexes.
+
+        A category's index is its position in the sorted vocabulary; unseen
+        and null values get the extra index ``len(vocabulary)``, which the
+        one-hot stage drops, so they encode as all zeros.
+        """
         parts = []
         for i, (c, m, s) in enumerate(zip(self.numeric, self.means, self.stds)):
             x = f"CAST({_sql_name(c)} AS DOUBLE)"
             x = f"CASE WHEN isnan({x}) THEN NULL ELSE {x} END"
             parts.append(f"COALESCE(({x} - {_sql_double(m)}) / {_sql_double(s)}, 0.0D) AS __z{i}")
-        k = 0
-        for c, vs in zip(self.categorical, self.vocab):
-            for v in vs:
-                parts.append(f"IF({_sql_name(c)} = {_sql_string(v)}, 1.0D, 0.0D) AS __i{k}")
-                k += 1
+        for j, (c, vs) in enumerate(zip(self.categorical, self.vocab)):
+            if vs:
+                entries = ", ".join(f"{_sql_string(v)}, {k}.0D" for k, v in enumerate(vs))
+                lookup = f"try_element_at(map({entries}), {_sql_name(c)})"
+            else:
+                lookup = "CAST(NULL AS DOUBLE)"
+            parts.append(f"COALESCE({lookup}, {len(vs)}.0D) AS __x{j}")
         return "SELECT *, " + ", ".join(parts) + " FROM __THIS__"
 
-    def pipeline(self, output: str = "features") -> PipelineModel:
-        """Stock-stage pipeline producing the ``features`` vector column."""
+    def pipeline(self, spark, output: str = "features") -> PipelineModel:
+        """Stock-stage pipeline producing the ``features`` vector column.
+
+        The one-hot stage learns each column's size from attribute metadata
+        (vocabulary plus the unseen index), so it is fitted without a pass
+        over the data.
+        """
+        from pyspark.ml.feature import OneHotEncoder
+        from pyspark.sql import types as T
+
         sql = SQLTransformer(statement=self.statement())
-        assemble = VectorAssembler(
-            inputCols=self.z_columns() + self.indicator_columns(), outputCol=output, handleInvalid="keep"
-        )
-        return PipelineModel(stages=[sql, assemble])
+        fields = [
+            T.StructField(x, T.DoubleType(), True, {"ml_attr": {"type": "nominal", "num_vals": len(vs) + 1, "name": x}})
+            for x, vs in zip(self.index_columns(), self.vocab)
+        ]
+        sizes_only = spark.createDataFrame([], T.StructType(fields))
+        hot_cols = [f"__h{j}" for j in range(len(self.categorical))]
+        one_hot = OneHotEncoder(
+            inputCols=self.index_columns(), outputCols=hot_cols, dropLast=True, handleInvalid="error"
+        ).fit(sizes_only)
+        assemble = VectorAssembler(inputCols=self.z_columns() + hot_cols, outputCol=output, handleInvalid="keep")
+        return PipelineModel(stages=[sql, one_hot, assemble])
 
     def columns(self, df: DataFrame) -> DataFrame:
-        """The standardised and indicator columns without assembling a vector."""
+        """The standardised and index columns without assembling a vector."""
         return SQLTransformer(statement=self.statement()).transform(df)
 
 
@@ -209,11 +231,11 @@ def one_hot_categories(df: DataFrame) -> DataFrame:
 
 def feature_matrix(df: DataFrame) -> DataFrame:
     """lead_id, label and the full feature array in encoded slot order."""
+    from pyspark.ml.functions import vector_to_array
+
     profile, enc = fit_feature_encoding(df)
-    cols = enc.columns(prepare(df, profile))
-    return cols.select(
-        "lead_id", LABEL, F.array(*[F.col(c) for c in enc.z_columns() + enc.indicator_columns()]).alias("features")
-    )
+    featured = enc.pipeline(df.sparkSession).transform(prepare(df, profile))
+    return featured.select("lead_id", LABEL, vector_to_array("features").alias("features"))
 
 
 def encoded_feature_names(df: DataFrame) -> DataFrame:

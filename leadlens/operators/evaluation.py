@@ -329,3 +329,23 @@ def evaluate_runs(pairs: DataFrame, run_models: DataFrame) -> DataFrame:
         .withColumn("rank", F.row_number().over(rank))
         .select("run_id", "model_name", "n", "accuracy", "precision", "recall", "f1", "roc_auc", "rank")
     )
+
+
+def leaderboard(preds: DataFrame, model_col: str = "model") -> DataFrame:
+    """Accuracy, precision, recall, F1 and ROC-AUC per model, ROC-AUC first."""
+    from leadlens.operators.runs import candidate_rank
+
+    m = _counts(preds, [model_col]).select(model_col, *[v.alias(k) for k, v in _metric_columns().items()])
+    auc = roc_auc(preds, [model_col]).select(model_col, F.col("auc").alias("roc_auc"))
+    return (
+        m.join(auc, model_col, "left")
+        .select(
+            F.col(model_col).alias("model"),
+            "accuracy",
+            "precision",
+            "recall",
+            F.col("f1").alias("f1_score"),
+            "roc_auc",
+        )
+        .orderBy(F.desc_nulls_last("roc_auc"), candidate_rank(), F.asc("model"))
+    )
