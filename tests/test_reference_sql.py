@@ -1,0 +1,56 @@
+"""Every job with reference SQL returns what the SQL returns, on two table sets."""
+
+import pytest
+
+from leadlens.plans import reference_sql, reference_sql_names, reports
+from tests.compare import assert_same
+
+JOBS = {
+    "conversion_by_source": reports.conversion_by_source,
+    "conversion_by_product": reports.conversion_by_product,
+    "conversion_by_every_category": reports.conversion_by_every_category,
+    "category_domains": reports.category_domains,
+    "class_balance": reports.class_balance,
+    "table_overview": reports.table_overview,
+    "null_counts": reports.null_counts,
+    "describe_numeric": reports.describe_numeric,
+    "schema_summary": reports.schema_summary,
+    "fit_scoring_profile": reports.fit_scoring_profile,
+    "merge_latest_scores": reports.merge_latest_scores,
+    "build_scored_view": reports.build_scored_view,
+    "scored_view_without_scores": reports.scored_view_without_scores,
+    "priority_tier_batch": reports.priority_tier_batch,
+    "priority_tier_single": reports.priority_tier_single,
+    "rep_performance": reports.rep_performance,
+    "projected_value_by_tier": reports.projected_value_by_tier,
+    "dashboard_kpis": reports.dashboard_kpis,
+    "tier_distribution": reports.tier_distribution,
+    "top_priority_leads": reports.top_priority_leads,
+    "browse_leads": reports.browse_leads,
+    "score_stats": reports.score_stats,
+    "score_histogram": reports.score_histogram,
+    "confusion_matrix": reports.confusion_matrix,
+    "binary_metrics": reports.binary_metrics,
+    "classification_report": reports.classification_report,
+    "roc_auc": reports.roc_auc,
+    "roc_curve": reports.roc_curve,
+    "score_calibration": reports.score_calibration,
+    "evaluate_score_runs": reports.evaluate_score_runs,
+    "select_champion": reports.select_champion,
+    "metric_comparison": reports.metric_comparison,
+    "top_features": reports.top_features,
+    "export_run_reports": reports.export_run_reports,
+}
+
+
+def test_every_sql_has_a_job():
+    assert set(reference_sql_names()) <= set(JOBS)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, name, scale):
+    from tests.conftest import data_dir
+
+    d = data_dir(scale)
+    assert_same(JOBS[name](spark, d), d, reference_sql(name), name)
