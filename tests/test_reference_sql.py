@@ -2,7 +2,7 @@
 
 import pytest
 
-from leadlens.plans import reference_sql, reference_sql_names, reports
+from leadlens.plans import batches, modeling, reference_sql, reference_sql_names, reports
 from tests.compare import assert_same
 
 JOBS = {
@@ -40,6 +40,18 @@ JOBS = {
     "metric_comparison": reports.metric_comparison,
     "top_features": reports.top_features,
     "export_run_reports": reports.export_run_reports,
+    "box_stats_by_class": reports.box_stats_by_class,
+    "feature_correlations": reports.feature_correlations,
+    "engineer_features": modeling.engineer_features,
+    "fill_feature_defaults": modeling.fill_feature_defaults,
+    "standardize_features": modeling.standardize_features,
+    "predict_lead_scores": modeling.predict_lead_scores,
+    "encoded_feature_names": modeling.encoded_feature_names,
+    "split_summary": modeling.split_summary,
+    "ingest_lead_batches": batches.ingest_lead_batches,
+    "batch_quality_report": batches.batch_quality_report,
+    "unseen_batch_categories": batches.unseen_batch_categories,
+    "complete_batch_columns": batches.complete_batch_columns,
 }
 
 
