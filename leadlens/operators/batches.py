@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.features import derived_feature_columns
-from leadlens.functions.parsing import categorical_cell, names_column, numeric_cell, strip_blanks
+from leadlens.functions.parsing import categorical_cell, names_column, strip_blanks
 from leadlens.functions.rules import predicted_class, priority_tier_batch
 from leadlens.operators.encoding import Profile
 from leadlens.schema import CATEGORICAL_FEATURES, DERIVED_FEATURES, DOUBLE_FEATURES, FEATURES, NUMERIC_FEATURES, TIERS
@@ -35,22 +35,58 @@ def skipped_files(batches: DataFrame) -> DataFrame:
     return batches.where(~F.col("file_name").endswith(CSV_SUFFIX)).select(*DELIVERY).distinct()
 
 
+def cell_status(lines: DataFrame) -> DataFrame:
+    """Add ``__t_<c>`` (trimmed text) and ``__s_<c>`` per numeric column.
+
+    Status is 0 for a missing cell (null or a null token after trimming),
+    1 for a decimal number and 2 for anything else.
+    """
+    from leadlens.functions.parsing import DECIMAL_NUMBER, NULL_TOKENS
+
+    trimmed = lines.select("*", *[strip_blanks(F.col(c)).alias(f"__t_{c}") for c in NUMERIC_FEATURES])
+    return trimmed.select(
+        "*",
+        *[
+            F.when(F.col(f"__t_{c}").isin(*NULL_TOKENS) | F.col(c).isNull(), F.lit(0))
+            .when(F.col(f"__t_{c}").rlike(DECIMAL_NUMBER), F.lit(1))
+            .otherwise(F.lit(2))
+            .alias(f"__s_{c}")
+            for c in NUMERIC_FEATURES
+        ],
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Type every cell; adds ``__errors`` (column, reason, text) per bad cell."""
+    """Type every cell; adds ``__errors`` (column, reason, text) per bad cell.
+
+    Cells are trimmed in one projection and parsed in the next, so each
+    trimmed text and parsed number is computed once per cell and the
+    generated code stays small.
+    """
+    from leadlens.functions.parsing import LONG_LIMIT, NOT_A_NUMBER, NOT_AN_INTEGER
+
+    extras = [c for c in EXTRA if c in lines.columns]
+    status = cell_status(lines)
+    numbers = status.select(
+        "*",
+        *[F.when(F.col(f"__s_{c}") == 1, F.col(f"__t_{c}")).cast("double").alias(f"__d_{c}") for c in NUMERIC_FEATURES],
+    )
     typed, errors = {}, []
     for c in NUMERIC_FEATURES:
-        cell = numeric_cell(F.col(c), integer=c not in DOUBLE_FEATURES)
-        typed[c] = cell["value"].cast("double" if c in DOUBLE_FEATURES else "bigint")
+        d, st = F.col(f"__d_{c}"), F.col(f"__s_{c}")
+        if c in DOUBLE_FEATURES:
+            typed[c] = d
+            reason = F.when(st == 2, F.lit(NOT_A_NUMBER))
+        else:
+            integral = (d == F.floor(d)) & (F.abs(d) < LONG_LIMIT)
+            typed[c] = F.when(integral, d).cast("bigint")
+            reason = F.when(st == 2, F.lit(NOT_A_NUMBER)).when((st == 1) & ~integral, F.lit(NOT_AN_INTEGER))
         errors.append(
-            F.when(
-                ~cell["valid"],
-                F.struct(F.lit(c).alias("column"), cell["reason"].alias("reason"), F.col(c).alias("text")),
-            )
+            F.when(reason.isNotNull(), F.struct(F.lit(c).alias("column"), reason.alias("reason"), F.col(c).alias("text")))
         )
     for c in CATEGORICAL_FEATURES:
         typed[c] = categorical_cell(F.col(c))["value"]
-    extras = [F.col(c) for c in EXTRA if c in lines.columns]
-    return lines.select(
+    return numbers.select(
         *KEY,
         "header",
         "lead_id",
@@ -83,28 +119,44 @@ def quality_report(batches: DataFrame, leads: DataFrame) -> DataFrame:
     the (column, value) domain of leads, a table bounded by the category
     domains.
     """
-    lines = readable(batches)
+    from leadlens.functions.parsing import LONG_LIMIT
+
+    staged = cell_status(readable(batches))
+    staged = staged.select(
+        "*",
+        *[
+            F.when(F.col(f"__s_{c}") == 1, F.col(f"__t_{c}")).cast("double").alias(f"__d_{c}")
+            for c in NUMERIC_FEATURES
+            if c not in DOUBLE_FEATURES
+        ],
+    )
     entries = []
     for c in FEATURES:
         raw = F.col(c)
         named = names_column(F.col("header"), c)
         if c in CATEGORICAL_FEATURES:
-            cell = categorical_cell(raw)
+            missing = categorical_cell(raw)["missing"]
             bad = F.lit(False)
+            padded = raw != strip_blanks(raw)
         else:
-            cell = numeric_cell(raw, integer=c not in DOUBLE_FEATURES)
-            bad = ~cell["valid"]
+            st = F.col(f"__s_{c}")
+            missing = st == 0
+            padded = raw != F.col(f"__t_{c}")
+            bad = st == 2
+            if c not in DOUBLE_FEATURES:
+                d = F.col(f"__d_{c}")
+                bad = bad | ((st == 1) & ~((d == F.floor(d)) & (F.abs(d) < LONG_LIMIT)))
         entries.append(
             F.struct(
                 F.lit(c).alias("column_name"),
                 named.alias("named"),
-                cell["missing"].alias("missing"),
-                (raw != strip_blanks(raw)).alias("padded"),
+                missing.alias("missing"),
+                padded.alias("padded"),
                 bad.alias("bad"),
                 (raw if c in CATEGORICAL_FEATURES else F.lit(None).cast("string")).alias("text"),
             )
         )
-    long = lines.select(F.inline(F.array(*entries))).where(F.col("named"))
+    long = staged.select(F.inline(F.array(*entries))).where(F.col("named"))
     from leadlens.operators.profile import category_domains
 
     domain = category_domains(leads).select("column_name", F.col("value").alias("text"), F.lit(True).alias("seen"))

@@ -8,6 +8,7 @@ with bucketed running totals; no step orders all rows in one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -132,18 +133,22 @@ def roc_auc(pairs: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     return out
 
 
-def approx_roc_auc(pairs: DataFrame, n_bins: int = 10000, accuracy: int = 100000) -> DataFrame:
+def approx_roc_auc(pairs: DataFrame, n_bins: int = 2000, accuracy: int = 10000) -> DataFrame:
     """AUC from a histogram of scores cut at approximate quantiles.
 
     Only pairs that share a bin and differ in score are mis-credited (as
-    ties), so the error is at most half the largest bin's share of
-    positive-negative pairs; with 10,000 rank-balanced bins that is far
-    below 0.002 for any class balance seen in practice.  The work is one
-    sketch pass and one aggregation to ``n_bins`` rows; no sort of the rows.
+    ties), so the error is at most half the largest bin's share of one
+    class, which is at most (1/n_bins + 1/accuracy) * (P + N) / max(P, N)
+    <= 2 * 6e-4.  Half of that, 6e-4, is inside the 0.002 budget for any
+    class balance.  The work is one sketch pass and one aggregation to
+    ``n_bins`` rows; no sort of the rows.
     """
     probs = [i / n_bins for i in range(1, n_bins)]
     row = pairs.agg(F.percentile_approx("score", probs, accuracy).alias("b")).first()
-    edges = sorted(set(row["b"] or []))
+    # Each edge value gets a bin of its own, [v, next double), so a value
+    # repeated across many quantiles forms exact ties only.
+    cuts = set(row["b"] or [])
+    edges = sorted(cuts | {math.nextafter(v, math.inf) for v in cuts})
     splits = [float("-inf")] + edges + [float("inf")]
     binned = Bucketizer(splits=splits, inputCol="score", outputCol="__bin", handleInvalid="keep").transform(pairs)
     hist = binned.groupBy("__bin").agg(

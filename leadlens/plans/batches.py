@@ -124,3 +124,17 @@ def scored_batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     model_path = saved_champion(spark, tables_dir)
     accepted = batches.ingest(tables.lead_batches(spark, tables_dir), keep_header=True)
     return batches.preview(score_batch_lines(spark, accepted, model_path))
+
+
+def lead_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advice for every lead row from a saved champion, as the one-lead form gives it."""
+    from leadlens.operators.advice import advise
+
+    pipeline, prof, _ = artifacts.load_model(spark, saved_champion(spark, tables_dir))
+    return advise(tables.leads(spark, tables_dir), pipeline, prof)
+
+
+def batch_scoring_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery: lines scored, predicted conversions and High Priority share."""
+    scored = score_lead_batches(spark, tables_dir)
+    return batches.batch_summary(scored, group_cols=list(batches.DELIVERY))
