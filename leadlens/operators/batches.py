@@ -97,13 +97,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_lines(parsed: DataFrame, keep_header: bool = False) -> DataFrame:
-    out = parsed.where(F.size("__errors") == 0).drop("__errors")
+    """Lines without a bad cell.
+
+    The split is a generator (one row out for a clean line, none for a bad
+    one) rather than a filter: a filter on the error list would be pushed
+    down through the staged cell projections, and constraint inference over
+    their aliases grows combinatorially.
+    """
+    keep = F.when(F.size("__errors") == 0, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    out = parsed.select("*", F.explode(keep).alias("__keep")).drop("__keep", "__errors")
     return out if keep_header else out.drop("header")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """One row per (rejected line, bad cell): file_name, line_no, column, reason."""
-    return parsed.where(F.size("__errors") > 0).select(*KEY, F.inline("__errors"))
+    return parsed.select(*KEY, F.inline("__errors"))
 
 
 def ingest(batches: DataFrame, keep_header: bool = False) -> DataFrame:
