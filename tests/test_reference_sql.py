@@ -2,7 +2,7 @@
 
 import pytest
 
-from leadlens.plans import batches, modeling, reference_sql, reference_sql_names, reports
+from leadlens.plans import batches, dashboard, modeling, reference_sql, reference_sql_names, reports
 from tests.compare import assert_same
 
 JOBS = {
@@ -52,6 +52,8 @@ JOBS = {
     "batch_quality_report": batches.batch_quality_report,
     "unseen_batch_categories": batches.unseen_batch_categories,
     "complete_batch_columns": batches.complete_batch_columns,
+    "dashboard_stats": dashboard.dashboard_stats,
+    "insight_report": dashboard.insight_report,
 }
 
 
