@@ -108,10 +108,12 @@ def score_groups(pairs: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
 
     Adds ``pos, neg, cum_pos, cum_neg`` (inclusive, ascending by score).
     """
+    from leadlens.session import cut_lineage
+
     g = pairs.groupBy(*group_cols, "score").agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
     )
-    g = quantile_buckets(g, "score", group_cols)
+    g = quantile_buckets(cut_lineage(g), "score", group_cols)
     return running_totals(g, ["score"], ["pos", "neg"], group_cols)
 
 
@@ -192,10 +194,12 @@ def roc_curve(pairs: DataFrame, drop_intermediate: bool = True) -> DataFrame:
     difference of the cumulative FP or TP count is non-zero, i.e. its
     score's (pos, neg) counts differ from those of the next lower score.
     """
+    from leadlens.session import cut_lineage
+
     g = pairs.groupBy("score").agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
     )
-    g = quantile_buckets(g, "score")
+    g = quantile_buckets(cut_lineage(g), "score")
     g = _previous_in_order(g, [], ["pos", "neg"])
     lowest = F.col("prev_pos").isNull()
     bend = (F.col("prev_pos") != F.col("pos")) | (F.col("prev_neg") != F.col("neg"))
@@ -238,15 +242,15 @@ def score_calibration(pairs: DataFrame, bands: int = 10) -> DataFrame:
 
 def score_stats(scored_rows: DataFrame) -> DataFrame:
     """n, mean, exact median, min and max of ``lead_score``; n = 0 and nulls if empty."""
-    stats = scored_rows.agg(
+    long = scored_rows.select(F.lit("lead_score").alias("column_name"), F.col("lead_score").alias("value"))
+    med = exact_quantiles(long, [0.5]).first()  # one row: a scalar for the projection
+    median = F.lit(None if med is None else med["q0"]).cast("double")
+    return scored_rows.agg(
         F.count("lead_score").alias("n"),
         F.avg("lead_score").alias("mean"),
         F.min("lead_score").alias("min"),
         F.max("lead_score").alias("max"),
-    ).withColumn("column_name", F.lit("lead_score"))
-    long = scored_rows.select(F.lit("lead_score").alias("column_name"), F.col("lead_score").alias("value"))
-    med = exact_quantiles(long, [0.5]).select("column_name", F.col("q0").alias("median"))
-    return stats.join(med, "column_name", "left").select("n", "mean", "median", "min", "max")
+    ).select("n", "mean", median.alias("median"), "min", "max")
 
 
 def score_histogram(scored_rows: DataFrame, bins: int = 50) -> DataFrame:

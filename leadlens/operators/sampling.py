@@ -81,6 +81,9 @@ def stratified_split(
         .agg(F.count(F.lit(1)).alias("__w"))
         .withColumn(BUCKET, hash_buckets("__h", n_buckets))
     )
+    from leadlens.session import cut_lineage
+
+    grouped = cut_lineage(grouped)
     counts = {r[label]: r["n"] for r in grouped.groupBy(label).agg(F.sum("__w").alias("n")).collect()}
     quotas = split_quotas(counts, test_size)
     quota = F.lit(0)
