@@ -96,10 +96,25 @@ def score_batch_lines(spark: SparkSession, accepted: DataFrame, model_path: str)
 
 
 def saved_champion(spark: SparkSession, tables_dir: str) -> str:
-    """Fit a logistic champion on leads and save it; returns the model path."""
+    """Path of a logistic champion fitted on the folder's leads and saved.
+
+    The champion is saved under the shared folder, keyed by the table
+    folder, and reused by later calls in the same shared folder: scoring
+    jobs over one table set share one fit.
+    """
+    import hashlib
+
     from leadlens.plans.training import train_champion
+    from leadlens.session import shared_dir
 
-    return train_champion(spark, tables.leads(spark, tables_dir), scratch_path(spark, "champion"))
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    out = os.path.join(shared_dir(spark), "champions", key)
+    model = os.path.join(out, "model")
+    try:
+        artifacts.load_model(spark, model)
+        return model
+    except artifacts.ModelNotFoundError:
+        return train_champion(spark, tables.leads(spark, tables_dir), out)
 
 
 def score_lead_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
