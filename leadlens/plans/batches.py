@@ -126,7 +126,10 @@ def score_lead_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
         scored_path
     )
     scored = spark.read.parquet(scored_path)
-    batches.export_by_file(scored.drop("header"), scratch_path(spark, "scored_exports"))
+    report = scratch_path(spark, "bulk_scoring")
+    batches.export_by_file(scored.drop("header"), os.path.join(report, "exports"))
+    batches.batch_summary(scored).write.parquet(os.path.join(report, "summary"))
+    batches.preview(scored).write.parquet(os.path.join(report, "preview"))
     return scored.select(*batches.SCORED_BATCH_COLUMNS)
 
 

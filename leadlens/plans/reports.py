@@ -48,7 +48,12 @@ def schema_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_scoring_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.fit_scoring_profile(tables.leads(spark, tables_dir))
+    """Fit the scoring profile and store it under the shared folder for later scoring."""
+    from leadlens.session import scratch_path
+
+    path = scratch_path(spark, "profile")
+    profile.fit_scoring_profile(tables.leads(spark, tables_dir)).coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def approx_feature_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +96,11 @@ def current_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_latest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_scores(spark, tables_dir)
+    """Upsert every stored score into a fresh current-score table and read it."""
+    from leadlens.session import scratch_path
+    from leadlens.sources import current_scores as table
+
+    return table.upsert(spark, scratch_path(spark, "current_scores"), tables.lead_scores(spark, tables_dir))
 
 
 def scored_view(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -159,3 +159,16 @@ def test_one_hot_and_matrix_match_slot_names(spark, sf001):
     assert [r["k"] for r in sizes] == [len(names)]
     bad = matrix.select(F.exists("features", lambda x: x.isNull() | F.isnan(x)).alias("b")).where("b").count()
     assert bad == 0
+
+
+def test_current_score_table_upserts_are_replay_safe(spark, sf001, tmp_path):
+    from leadlens.sources import current_scores
+
+    stored = tables.lead_scores(spark, sf001)
+    path = str(tmp_path / "current")
+    run_ids = sorted(r[0] for r in stored.select("run_id").distinct().collect())
+    for rid in run_ids:
+        current_scores.upsert(spark, path, stored.where(F.col("run_id") == rid))
+    last = current_scores.upsert(spark, path, stored.where(F.col("run_id") == run_ids[-1]))
+    assert current_scores.latest_version(spark, path) == len(run_ids)
+    assert _same(last, scores.merge_latest_scores(stored))
