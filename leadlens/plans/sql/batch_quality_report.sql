@@ -54,9 +54,9 @@ WITH readable AS (
     UNION ALL SELECT DISTINCT 'last_stage_reached' AS column_name, last_stage_reached AS value FROM leads WHERE last_stage_reached IS NOT NULL
     UNION ALL SELECT DISTINCT 'sentiment_last_interaction' AS column_name, sentiment_last_interaction AS value FROM leads WHERE sentiment_last_interaction IS NOT NULL
 ), agg AS (
-  SELECT column_name, count(*) AS cells, count_if(missing) AS missing, count_if(NOT missing AND padded) AS padded,
-         count_if(NOT missing AND bad) AS unparsable,
-         count_if(NOT missing AND text IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dom d WHERE d.column_name = cells.column_name AND d.value = cells.text)) AS unseen
+  SELECT column_name, count(*) AS cells, count(*) FILTER (WHERE missing) AS missing, count(*) FILTER (WHERE NOT missing AND padded) AS padded,
+         count(*) FILTER (WHERE NOT missing AND bad) AS unparsable,
+         count(*) FILTER (WHERE NOT missing AND text IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dom d WHERE d.column_name = cells.column_name AND d.value = cells.text)) AS unseen
   FROM cells GROUP BY column_name
 )
 SELECT c.column_name, coalesce(cells, 0) AS cells, coalesce(missing, 0) AS missing, coalesce(padded, 0) AS padded,

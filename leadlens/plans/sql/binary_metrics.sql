@@ -10,8 +10,8 @@ WITH current AS (
   SELECT label, lead_score AS score, CASE WHEN lead_score > 0.5 THEN 1 ELSE 0 END AS predicted
   FROM labels JOIN current USING (lead_id)
 ), c AS (
-  SELECT count_if(label = 1 AND predicted = 1) AS tp, count_if(label = 0 AND predicted = 1) AS fp,
-         count_if(label = 0 AND predicted = 0) AS tn, count_if(label = 1 AND predicted = 0) AS fn FROM pairs
+  SELECT count(*) FILTER (WHERE label = 1 AND predicted = 1) AS tp, count(*) FILTER (WHERE label = 0 AND predicted = 1) AS fp,
+         count(*) FILTER (WHERE label = 0 AND predicted = 0) AS tn, count(*) FILTER (WHERE label = 1 AND predicted = 0) AS fn FROM pairs
 ), m AS (
   SELECT tp + fp + tn + fn AS n,
          CASE WHEN tp + fp + tn + fn > 0 THEN (tp + tn) / (tp + fp + tn + fn) ELSE 0 END AS accuracy,

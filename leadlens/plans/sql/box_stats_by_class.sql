@@ -12,6 +12,6 @@ WITH long AS (
 SELECT q.feature, q.converted, n, q1, median, q3, q3 - q1 AS iqr,
        min(CASE WHEN value >= q1 - 1.5 * (q3 - q1) THEN value END) AS lower_whisker,
        max(CASE WHEN value <= q3 + 1.5 * (q3 - q1) THEN value END) AS upper_whisker,
-       count_if(value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)) AS outliers
+       count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)) AS outliers
 FROM q JOIN long l ON l.feature = q.feature AND l.converted IS NOT DISTINCT FROM q.converted AND l.value IS NOT NULL
 GROUP BY q.feature, q.converted, n, q1, median, q3

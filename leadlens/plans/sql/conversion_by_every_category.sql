@@ -13,7 +13,7 @@ WITH long AS (
   UNION ALL SELECT 'last_stage_reached' AS column_name, last_stage_reached AS value, converted FROM leads
   UNION ALL SELECT 'sentiment_last_interaction' AS column_name, sentiment_last_interaction AS value, converted FROM leads
 ), g AS (
-  SELECT column_name, value, count(*) AS leads, count_if(converted = 1) AS conversions,
+  SELECT column_name, value, count(*) AS leads, count(*) FILTER (WHERE converted = 1) AS conversions,
          count(converted) AS labelled, sum(converted) AS pos
   FROM long GROUP BY column_name, value
 ), o AS (SELECT column_name, sum(pos) / sum(labelled) AS overall FROM g GROUP BY column_name)

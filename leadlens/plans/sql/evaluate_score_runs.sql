@@ -9,11 +9,11 @@ WITH labels AS (
 ), pairs AS (
   SELECT run_id, label, score, CASE WHEN score > 0.5 THEN 1 ELSE 0 END AS predicted FROM best JOIN labels USING (lead_id)
 ), c AS (
-  SELECT run_id, count_if(label = 1 AND predicted = 1) AS tp, count_if(label = 0 AND predicted = 1) AS fp,
-         count_if(label = 0 AND predicted = 0) AS tn, count_if(label = 1 AND predicted = 0) AS fn
+  SELECT run_id, count(*) FILTER (WHERE label = 1 AND predicted = 1) AS tp, count(*) FILTER (WHERE label = 0 AND predicted = 1) AS fp,
+         count(*) FILTER (WHERE label = 0 AND predicted = 0) AS tn, count(*) FILTER (WHERE label = 1 AND predicted = 0) AS fn
   FROM pairs GROUP BY run_id
 ), g AS (
-  SELECT run_id, score, count_if(label = 1) AS pos, count_if(label = 0) AS neg FROM pairs GROUP BY run_id, score
+  SELECT run_id, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg FROM pairs GROUP BY run_id, score
 ), a AS (
   SELECT run_id, CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS roc_auc
   FROM (SELECT *, coalesce(sum(neg) OVER (PARTITION BY run_id ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM g)

@@ -10,7 +10,7 @@ WITH current AS (
   SELECT label, lead_score AS score, CASE WHEN lead_score > 0.5 THEN 1 ELSE 0 END AS predicted
   FROM labels JOIN current USING (lead_id)
 ), g AS (
-  SELECT score, count_if(label = 1) AS pos, count_if(label = 0) AS neg FROM pairs GROUP BY score
+  SELECT score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg FROM pairs GROUP BY score
 ), r AS (
   SELECT *, coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM g
 )

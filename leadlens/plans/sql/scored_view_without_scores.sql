@@ -1,2 +1,2 @@
 -- Every lead row marked unscored.
-SELECT *, 0.0 AS lead_score, CAST(0 AS INTEGER) AS predicted_conversion, 'Unscored' AS lead_category FROM leads
+SELECT *, CAST(0.0 AS DOUBLE) AS lead_score, CAST(0 AS INTEGER) AS predicted_conversion, 'Unscored' AS lead_category FROM leads

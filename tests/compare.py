@@ -11,13 +11,25 @@ import duckdb
 TABLES = ("leads", "lead_batches", "lead_scores", "model_runs", "feature_importances")
 
 
+SPARK_TO_DUCKDB = {
+    "double": "DOUBLE",
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "string": "VARCHAR",
+    "timestamp": "TIMESTAMP",
+    "boolean": "BOOLEAN",
+    "array<string>": "VARCHAR[]",
+    "array<int>": "INTEGER[]",
+    "array<double>": "DOUBLE[]",
+}
+
+
 def duck(tables_dir: str, sql: str):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, t + '.parquet')}')")
-    cur = con.execute(sql)
-    names = [d[0] for d in cur.description]
-    return names, cur.fetchall()
+    rel = con.sql(sql)
+    return rel.columns, [str(t) for t in rel.types], rel.fetchall()
 
 
 def _norm(v):
@@ -59,8 +71,10 @@ def _close(a, b) -> bool:
 
 
 def assert_same(spark_df, tables_dir: str, sql: str, name: str = "") -> None:
-    names, expected = duck(tables_dir, sql)
+    names, types, expected = duck(tables_dir, sql)
     assert [n.lower() for n in spark_df.columns] == [n.lower() for n in names], (name, spark_df.columns, names)
+    spark_types = [SPARK_TO_DUCKDB.get(f.dataType.simpleString(), f.dataType.simpleString()) for f in spark_df.schema.fields]
+    assert spark_types == types, (name, spark_types, types)
     got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
     want = [tuple(_norm(v) for v in r) for r in expected]
     assert len(got) == len(want), (name, len(got), len(want))
