@@ -87,8 +87,7 @@ def running_totals(
 
     Rows are ordered by ``bucket`` and then ``order_cols``, which should make
     the order total so the result does not depend on partitioning.  Adds
-    ``<prefix><weight>`` per weight and ``<prefix>bucket_start_<weight>``
-    is not kept; the bucket column stays on the output.
+    one ``<prefix><weight>`` column per weight; the bucket column is kept.
     """
     group_cols = list(group_cols)
     order_cols = _cols(order_cols)

@@ -301,5 +301,8 @@ def export_by_file(scored: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .partitionBy("export_name")
         .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

@@ -1,8 +1,8 @@
-"""Every job with reference SQL returns what the SQL returns, on two table sets."""
+"""Every job with expected-result SQL returns what the SQL returns, on two table sets."""
 
 import pytest
 
-from leadlens.plans import batches, dashboard, modeling, reference_sql, reference_sql_names, reports
+from leadlens.plans import batches, dashboard, modeling, expected_sql, expected_sql_names, reports
 from tests.compare import assert_same
 
 JOBS = {
@@ -61,13 +61,13 @@ JOBS = {
 
 
 def test_every_sql_has_a_job():
-    assert set(reference_sql_names()) <= set(JOBS)
+    assert set(expected_sql_names()) <= set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_expected_sql(spark, name, scale):
     from tests.conftest import data_dir
 
     d = data_dir(scale)
-    assert_same(JOBS[name](spark, d), d, reference_sql(name), name)
+    assert_same(JOBS[name](spark, d), d, expected_sql(name), name)
