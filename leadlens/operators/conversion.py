@@ -109,3 +109,28 @@ def projected_value_by_tier(view: DataFrame) -> DataFrame:
         F.sum(F.col("deal_value_usd") * F.col("lead_score")).alias("projected_deal_value"),
         F.count_if(F.col(LABEL) == 1).alias("conversions"),
     )
+
+
+def rep_tier_mix(view: DataFrame) -> DataFrame:
+    """Per sales rep and priority tier: leads, share of the rep's leads, projected value.
+
+    Shows reps whose pipelines are mostly low priority.  Both levels are
+    hash aggregates; the rep totals come from a window over the grouped
+    (rep, tier) table, at most three rows per rep.
+    """
+    per = (
+        view.where(F.col("sales_rep_id").isNotNull())
+        .groupBy("sales_rep_id", "lead_category")
+        .agg(
+            F.count(F.lit(1)).alias("leads"),
+            F.sum(F.col("deal_value_usd") * F.col("lead_score")).alias("projected_deal_value"),
+        )
+    )
+    rep = Window.partitionBy("sales_rep_id")
+    return per.select(
+        "sales_rep_id",
+        "lead_category",
+        "leads",
+        (F.col("leads") / F.sum("leads").over(rep) * 100).alias("share_pct"),
+        "projected_deal_value",
+    )

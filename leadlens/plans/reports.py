@@ -137,6 +137,10 @@ def rep_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conversion.rep_performance(scored_view(spark, tables_dir))
 
 
+def rep_tier_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversion.rep_tier_mix(scored_view(spark, tables_dir))
+
+
 def projected_value_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conversion.projected_value_by_tier(scored_view(spark, tables_dir))
 

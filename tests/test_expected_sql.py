@@ -54,6 +54,7 @@ JOBS = {
     "complete_batch_columns": batches.complete_batch_columns,
     "dashboard_stats": dashboard.dashboard_stats,
     "infer_feature_roles": reports.infer_feature_roles,
+    "rep_tier_mix": reports.rep_tier_mix,
     "one_hot_categories": modeling.one_hot_categories,
     "feature_matrix": modeling.feature_matrix,
     "insight_report": dashboard.insight_report,
