@@ -1,9 +1,12 @@
 """Lead tables stored as CSV files with a header line.
 
-Columns are bound by header name, not position; every cell is read as
-text, the common missing-value tokens become null, and values are cast to
-the lead-table types (unparsable numbers become null).  Doubled quotes
-escape quotes inside quoted cells, and quoted cells may span lines.
+Columns are bound by each file's own header, not by position: Spark's CSV
+reader takes one header for all files of a read, so files are grouped by
+their header line and each group is read with its own column list.  Every
+cell is read as text, the common missing-value tokens become null, and
+values are cast to the lead-table types (unparsable numbers become null).
+Doubled quotes escape quotes inside quoted cells, and quoted cells may
+span lines.
 """
 
 from __future__ import annotations
@@ -15,30 +18,68 @@ from pyspark.sql import types as T
 from leadlens.functions.parsing import NULL_TOKENS
 from leadlens.schema import LEADS_SCHEMA
 
+CSV_GLOB = "*.csv"
 
-def read_leads_csv(spark: SparkSession, path: str, schema: T.StructType = LEADS_SCHEMA) -> DataFrame:
-    """Read lead CSV files; a missing path is an error.
 
-    Columns of ``schema`` that the header lacks come back null; extra
-    columns are kept as text after the known ones.
-    """
-    raw = (
+def _reader(spark: SparkSession):
+    return (
         spark.read.option("header", True)
-        .option("inferSchema", False)
         .option("escape", '"')
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("pathGlobFilter", "*.csv")
-        .csv(path)
     )
-    cells = {c: F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)) for c in raw.columns}
+
+
+def file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Header line -> files carrying it, for the '.csv' files under ``path``.
+
+    The header is the first line of the block that starts each file; a
+    ``min_by`` per file picks it without ordering the lines.
+    """
+    lines = (
+        spark.read.option("pathGlobFilter", CSV_GLOB)
+        .text(path)
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("pos"))
+    )
+    firsts = lines.groupBy("file").agg(F.min_by("value", "pos").alias("header"))
+    groups: dict[str, list[str]] = {}
+    for row in firsts.collect():  # one row per file, as the file listing itself
+        groups.setdefault(row["header"], []).append(row["file"])
+    return groups
+
+
+def read_lead_files(spark: SparkSession, path: str, schema: T.StructType = LEADS_SCHEMA) -> DataFrame:
+    """Read lead CSV files (only names ending in '.csv') with any subset of columns.
+
+    Adds ``file_name``.  Columns of ``schema`` a file lacks come back null;
+    extra columns are kept as text.
+    """
+    groups = file_headers(spark, path)
+    if not groups:
+        raise FileNotFoundError(f"no .csv files under {path}")
+    parts = []
+    for header, files in groups.items():
+        names = [c.strip('"') for c in header.split(",")]
+        text_schema = T.StructType([T.StructField(c, T.StringType()) for c in names])
+        part = _reader(spark).schema(text_schema).csv(files)
+        parts.append(part.withColumn("file_name", F.col("_metadata.file_name")))
+    raw = parts[0]
+    for p in parts[1:]:
+        raw = raw.unionByName(p, allowMissingColumns=True)
+    cells = {c: F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)) for c in raw.columns if c != "file_name"}
     known = [
         (cells[f.name].try_cast(f.dataType) if f.name in cells else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ]
-    extra = [cells[c].alias(c) for c in raw.columns if c not in schema.fieldNames()]
-    return raw.select(*known, *extra)
+    extra = [cells[c].alias(c) for c in raw.columns if c not in schema.fieldNames() and c != "file_name"]
+    return raw.select("file_name", *known, *extra)
+
+
+def read_leads_csv(spark: SparkSession, path: str, schema: T.StructType = LEADS_SCHEMA) -> DataFrame:
+    """Read a lead table stored as CSV files; a path without '.csv' files is an error."""
+    return read_lead_files(spark, path, schema).drop("file_name")
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadlens.sources import artifacts, tables
-from leadlens.sources.csv_files import read_leads_csv, write_csv
+from leadlens.sources.csv_files import read_lead_files, read_leads_csv, write_csv
 
 
 def test_leads_round_trip_through_csv(spark, odd, tmp_path):
@@ -38,3 +38,16 @@ def test_missing_tokens_and_missing_columns(spark, tmp_path):
 def test_absent_artifact_reads_as_empty_table(spark, tmp_path):
     df = artifacts.read_artifact(spark, str(tmp_path / "none"), "Feature string, Importance double")
     assert df.count() == 0 and df.columns == ["Feature", "Importance"]
+
+
+def test_files_with_different_headers_bind_by_name(spark, tmp_path):
+    folder = tmp_path / "mixed"
+    folder.mkdir()
+    # Made-up files for the test: the same columns in two orders, one lacking a column.
+    (folder / "a.csv").write_text("lead_id,customer_age,lead_source\nL1,30,Web Form\n")
+    (folder / "b.csv").write_text("lead_source,lead_id\nBranch Visit,L2\n")
+    (folder / "c.CSV").write_text("lead_id\nL3\n")
+    rows = {r["lead_id"]: r for r in read_lead_files(spark, str(folder)).collect()}
+    assert set(rows) == {"L1", "L2"}
+    assert (rows["L1"]["customer_age"], rows["L1"]["lead_source"], rows["L1"]["file_name"]) == (30, "Web Form", "a.csv")
+    assert (rows["L2"]["customer_age"], rows["L2"]["lead_source"], rows["L2"]["file_name"]) == (None, "Branch Visit", "b.csv")
