@@ -57,6 +57,11 @@ def logistic(n_train: int) -> LogisticRegression:
 
 
 def forest(preset: Preset) -> RandomForestClassifier:
+    """Gini forest with bootstrap rows and sqrt(features) per split.
+
+    Node ids are cached between levels, which keeps deep trees from
+    re-walking every tree per row on large tables.
+    """
     return RandomForestClassifier(
         featuresCol="features",
         labelCol=LABEL,
@@ -65,11 +70,14 @@ def forest(preset: Preset) -> RandomForestClassifier:
         impurity="gini",
         featureSubsetStrategy="sqrt",
         bootstrap=True,
+        cacheNodeIds=True,
         seed=SEED,
     )
 
 
 def boosted(preset: Preset) -> GBTClassifier:
+    """Log-loss boosting; predictions are checkpointed to the shared folder
+    every 10 rounds so a long fit survives the loss of an executor."""
     return GBTClassifier(
         featuresCol="features",
         labelCol=LABEL,
@@ -79,6 +87,7 @@ def boosted(preset: Preset) -> GBTClassifier:
         lossType="logistic",
         subsamplingRate=0.9,
         featureSubsetStrategy="0.9",
+        checkpointInterval=10,
         seed=SEED,
     )
 
