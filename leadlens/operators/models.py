@@ -117,8 +117,19 @@ class FittedEncoding:
         return self.pipeline.transform(prepare(df, self.profile))
 
 
-def fit_encoding(train: DataFrame) -> FittedEncoding:
-    profile, enc = fit_feature_encoding(train)
+def fit_encoding(train: DataFrame, profile: Profile | None = None) -> FittedEncoding:
+    """Fit scaling and vocabularies on ``train``.
+
+    ``profile`` (fill defaults and median income) is usually fitted on the
+    whole lead table, as scoring uses it; without one it is fitted on
+    ``train`` too.
+    """
+    if profile is None:
+        profile, enc = fit_feature_encoding(train)
+    else:
+        from leadlens.operators.encoding import fit_encoder
+
+        enc = fit_encoder(prepare(train, profile))
     return FittedEncoding(profile, enc, enc.pipeline(train.sparkSession))
 
 

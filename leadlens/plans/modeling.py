@@ -69,10 +69,11 @@ def stored_split(spark: SparkSession, leads: DataFrame, test_size: float = 0.2,
 
 
 def _fit_on_split(spark, tables_dir, names, preset="full"):
-    split = stored_split(spark, _leads(spark, tables_dir))
+    leads = _leads(spark, tables_dir)
+    split = stored_split(spark, leads)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
-    enc = models.fit_encoding(train)
+    enc = models.fit_encoding(train, encoding.Profile.fit(leads))
     fitted = models.fit_candidates(enc.features(train), names, preset)
     return enc, fitted, enc.features(test)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.rules import predicted_class, priority_tier_batch
 from leadlens.operators import evaluation, models, profile, sampling
-from leadlens.operators.encoding import prepare
+from leadlens.operators.encoding import Profile, prepare
 from leadlens.schema import CANDIDATE_ORDER, LABEL, TIERS
 from leadlens.session import scratch_path
 from leadlens.sources import artifacts, tables
@@ -75,7 +75,12 @@ def run_training(
     test_size: float = 0.2,
     seed: int = 42,
 ) -> TrainingResult:
-    """Train, select, explain, save and score; artifacts go under ``out_dir``."""
+    """Train, select, explain, save and score; artifacts go under ``out_dir``.
+
+    Fill defaults and the income median are profiled on all of ``leads``
+    (scoring uses the same profile); scaling, vocabularies and the models
+    are fitted on the training rows only.
+    """
     require_label(leads)
     split_path = os.path.join(out_dir, "split")
     sampling.stratified_split(leads, LABEL, test_size, seed).write.mode("overwrite").parquet(split_path)
@@ -83,7 +88,8 @@ def run_training(
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
 
-    enc = models.fit_encoding(train)
+    profile_table = profile.fit_scoring_profile(leads)
+    enc = models.fit_encoding(train, Profile.from_table(profile_table))
     fitted = models.fit_candidates(enc.features(train), list(candidates), preset)
     preds = holdout_predictions(fitted, enc.features(test))
     board = evaluation.leaderboard(preds)
@@ -102,7 +108,7 @@ def run_training(
 
     pipeline = PipelineModel(stages=list(enc.pipeline.stages) + [fitted[champion]])
     model_path = os.path.join(out_dir, "model")
-    artifacts.save_model(pipeline, profile.fit_scoring_profile(train), model_path)
+    artifacts.save_model(pipeline, profile_table, model_path)
 
     scores_path = os.path.join(out_dir, "lead_scores")
     artifacts.write_scores(score_leads(pipeline, enc.profile, leads), scores_path)

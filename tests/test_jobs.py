@@ -53,3 +53,39 @@ def test_run_reports_are_one_ordered_file_per_report_and_run(spark, sf001, tmp_p
         assert len(files) == 1
         positions = [r["position"] for r in spark.read.parquet(os.path.join(folder, files[0])).collect()]
         assert positions == sorted(positions) == list(range(1, len(positions) + 1))
+
+
+def test_bulk_scores_follow_the_batch_rules(spark, sf001):
+    from leadlens.operators.encoding import Profile
+    from leadlens.operators.profile import fit_scoring_profile
+    from leadlens.schema import DOUBLE_FEATURES, NUMERIC_FEATURES
+
+    scored = batches.score_lead_batches(spark, sf001).cache()
+    accepted = batches.batches.ingest(tables.lead_batches(spark, sf001))
+    assert scored.count() == accepted.count()
+
+    missing = F.lit(False)
+    for c in NUMERIC_FEATURES + ("income_to_deal_ratio", "touchpoints_per_day", "credit_score_normalized"):
+        missing = missing | F.col(c).isNull() | F.isnan(F.col(c).cast("double"))
+    assert scored.where(missing != F.col("lead_score").isNull()).count() == 0
+    assert scored.where(F.col("lead_score").isNull() != F.col("lead_category").isNull()).count() == 0
+    assert scored.where(F.col("lead_score").isNull() & (F.col("predicted_conversion") != 0)).count() == 0
+    tier = (
+        F.when(F.col("lead_score") <= 0.3, "Low Priority")
+        .when(F.col("lead_score") <= 0.7, "Medium Priority")
+        .otherwise("High Priority")
+    )
+    assert scored.where(F.col("lead_score").isNotNull() & (F.col("lead_category") != tier)).count() == 0
+
+    prof = Profile.from_table(fit_scoring_profile(tables.leads(spark, sf001)))
+    lines = tables.lead_batches(spark, sf001).select("file_name", "received_at", "line_no", "header").dropDuplicates()
+    joined = scored.join(lines, ["file_name", "received_at", "line_no"])
+    for c in ("customer_annual_income", "customer_age", "lead_source"):
+        lacks = ~F.array_contains(F.split("header", ","), c)
+        if c == "lead_source":
+            want = F.lit(prof.categorical_defaults[c])
+        elif c in DOUBLE_FEATURES:
+            want = F.lit(prof.numeric_defaults[c])
+        else:
+            want = F.round(F.lit(prof.numeric_defaults[c])).cast("bigint")
+        assert joined.where(lacks & ~F.col(c).eqNullSafe(want)).count() == 0
