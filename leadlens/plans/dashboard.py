@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadlens.operators import conversion, evaluation, profile, runs
 from leadlens.plans.reports import scored_view
-from leadlens.schema import LABEL, METRIC_COLUMNS, TIERS
+from leadlens.schema import LABEL, METRIC_COLUMNS
 from leadlens.sources import tables
 
 DASHBOARD_COLUMNS = "section string, item string, metric string, value double, text_value string"

@@ -1,6 +1,5 @@
 """CSV round trip and saved-artifact readers."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from leadlens.sources import artifacts, tables
