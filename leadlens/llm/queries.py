@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm import licenses, quality, sharding
+from leadlens.llm import credentials, licenses, quality, sharding
 from leadlens.llm.rows import read_documents
 from leadlens.session import cut_lineage
 
@@ -49,3 +49,23 @@ def label_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         _labels(F.col("places")).alias("labels"),
         F.coalesce(F.array_max(F.transform("places", lambda p: p.coverage)), F.lit(0.0)).alias("score"),
     )
+
+
+def scan_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials of every document; sources are the owners, documents the repositories."""
+    found = credentials.find_credentials(read_documents(spark, tables_dir))
+    always = [k[0] for k in credentials.ALWAYS]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[number(kind) for kind in always],
+        F.sha2(listed(F.filter("spans", lambda s: s.kind.isin(always))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: s.live)).cast("long").alias("n_live"),
+    )
