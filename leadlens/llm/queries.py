@@ -6,10 +6,12 @@ row per document (or per query and rank) with compact, comparable columns.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm import credentials, licenses, quality, sharding
+from leadlens.llm import byte_bpe, credentials, licenses, quality, sharding, token_counts
 from leadlens.llm.rows import read_documents
 from leadlens.session import cut_lineage
 
@@ -69,3 +71,37 @@ def scan_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
         listed(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda s: s.live)).cast("long").alias("n_live"),
     )
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def encode_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every text by byte-level BPE and decode it again; digests of the ids and of the decoded bytes."""
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    docs = read_documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    encoded = docs.select("doc_id", byte_bpe.encode(F.col("text"), path).alias("ids"))
+    decoded = encoded.withColumn("decoded", byte_bpe.decode(F.col("ids"), path))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+#: Texts of more tokens do not fit a training sequence.
+SEQUENCE_TOKENS = 2048
+
+
+def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length of every text in bytes and tokens, and whether it exceeds a training sequence."""
+    docs = read_documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    counted = docs.select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        token_counts.count_tokens(F.col("text"), tokenizer_file("word_bpe_49k.json")).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
