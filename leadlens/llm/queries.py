@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm import byte_bpe, credentials, licenses, quality, sharding, simhash, token_counts
+from leadlens.llm import byte_bpe, credentials, licenses, mixing, quality, sharding, simhash, token_counts
 from leadlens.llm.rows import read_documents
 from leadlens.session import cut_lineage
 
@@ -111,3 +111,8 @@ def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document, and the smallest id of its group of near copies."""
     grouped = simhash.group_near_copies(read_documents(spark, tables_dir))
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("first_id").alias("component_id"))
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix by source weights takes of every document."""
+    return mixing.measure_mix(read_documents(spark, tables_dir)).select("doc_id", "size", "source_size", "target", "taken")
