@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm import byte_bpe, credentials, licenses, mixing, quality, sharding, simhash, token_counts
+from leadlens.llm import byte_bpe, credentials, language_id, licenses, mixing, quality, sharding, simhash, token_counts
 from leadlens.llm.rows import read_documents
 from leadlens.session import cut_lineage
 
@@ -116,3 +116,12 @@ def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix by source weights takes of every document."""
     return mixing.measure_mix(read_documents(spark, tables_dir)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every text, learned from two thirds of the labelled documents; the other third is held out."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    docs = read_documents(spark, tables_dir).withColumn("held_out", held_out)
+    models = language_id.learn(docs.where("not held_out").select("text", "lang"))
+    judged = cut_lineage(docs.select("doc_id", "held_out", (~held_out).alias("learned_from"), language_id.identify(F.col("text"), models).alias("found")).select("doc_id", "held_out", "learned_from", "found.*"))
+    return language_id.mark_unlike(judged).select("doc_id", "held_out", F.col("lang").alias("lang_pred"), "score", "bits", "like_learned")
