@@ -19,6 +19,7 @@ import base64
 import functools
 import itertools
 import re
+from collections.abc import Iterable
 from heapq import heappop, heappush
 
 import numpy as np
@@ -39,7 +40,7 @@ REMEMBERED = 600_000
 #: Runs of one text that are held at once.
 AT_ONCE = 500_000
 
-BITS = [1 << i for i in range(256)]
+BITS = [1 << i for i in range(1024)]
 
 
 class Codec(dict):
@@ -64,15 +65,13 @@ class Codec(dict):
     def __missing__(self, run: str) -> bytes:
         ids = self.older.get(run)
         if ids is None:
-            found: list[int] = []
-            for piece in self.split(run):
-                data = piece.encode()
+            pieces = self.split(run)
+            if len(pieces) > 1:
+                ids = b"".join(map(self.__getitem__, pieces))
+            else:
+                data = run.encode()
                 rank = self.ranks.get(data)
-                if rank is None:
-                    found += self.merge(data)
-                else:
-                    found.append(rank)
-            ids = array.array("i", found).tobytes()
+                ids = array.array("i", self.merge(data) if rank is None else [rank]).tobytes()
             if len(run) > 60:
                 return ids
         if len(self) >= REMEMBERED // 2:
@@ -90,21 +89,24 @@ class Codec(dict):
         """
         rank_of, longest, n = self.ranks.get, self.longest, len(piece)
         groups, waiting, bits, top = self.groups, self.waiting, BITS, 0
-        after, before = [*range(1, n + 1), n], [*range(-1, n - 1), n - 1]
-        pair: list[int | None] = [None] * (n + 1)
-        offered = range(n - 1)
+        # Past both ends lies a place that no pair reaches.
+        after, before, pair = [*range(1, n + 1), n + longest], [*range(-1, n)], [-1] * (n + 1)
+        changed: Iterable[int] = range(n - 1)
         while True:
-            for at in offered:
+            for at in changed:
                 end = after[after[at]]
-                rank = rank_of(piece[at:end]) if end - at <= longest else None
+                rank = rank_of(piece[at:end]) if end <= n and end - at <= longest else None
+                if rank is None:
+                    pair[at] = -1
+                    continue
                 pair[at] = rank
-                if rank is not None:
-                    if rank in waiting:
-                        heappush(waiting[rank], at)
-                    else:
-                        waiting[rank] = [at]
-                        groups[rank >> 8] |= bits[rank & 255]
-                        top |= 1 << (rank >> 8)
+                if rank in waiting:
+                    heappush(waiting[rank], at)
+                else:
+                    waiting[rank] = [at]
+                    group = rank >> 8
+                    groups[group] |= bits[rank & 255]
+                    top |= bits[group]
             while top:
                 group = (top & -top).bit_length() - 1
                 used = groups[group]
@@ -122,12 +124,10 @@ class Codec(dict):
                 break
             gone = after[at]
             after[at] = behind = after[gone]
-            pair[gone] = None
+            pair[gone] = -1
             before[behind] = at
             left = before[at]
-            # The last symbol has no pair.
-            offered = [x for x in (left, at) if x >= 0 and after[x] < n]
-            pair[at] = None
+            changed = (left, at) if left >= 0 else (at,)
         ids, at = [], 0
         while at < n:
             ids.append(rank_of(piece[at : after[at]]))
