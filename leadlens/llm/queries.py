@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm import byte_bpe, credentials, language_id, licenses, mixing, quality, sharding, simhash, token_counts
+from leadlens.llm import byte_bpe, credentials, language_id, licenses, mixing, nearest, quality, sharding, simhash, token_counts
 from leadlens.llm.rows import read_documents
 from leadlens.session import cut_lineage
 
@@ -125,3 +125,9 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = language_id.learn(docs.where("not held_out").select("text", "lang"))
     judged = cut_lineage(docs.select("doc_id", "held_out", (~held_out).alias("learned_from"), language_id.identify(F.col("text"), models).alias("found")).select("doc_id", "held_out", "learned_from", "found.*"))
     return language_id.mark_unlike(judged).select("doc_id", "held_out", F.col("lang").alias("lang_pred"), "score", "bits", "like_learned")
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    vectors = spark.read.parquet(os.path.join(tables_dir, "embeddings.parquet"))
+    return nearest.find_nearest(vectors, vectors.where("vec_id % 100 = 0"), 10)
