@@ -69,12 +69,6 @@ def quantile_buckets(
     return df.withColumn(BUCKET, expr)
 
 
-def hash_buckets(hash_col: str, n_buckets: int = DEFAULT_BUCKETS) -> Column:
-    """Bucket of a uniform 64-bit hash, non-decreasing in the hash value."""
-    frac = (F.col(hash_col).cast("double") / F.lit(2.0**64)) + F.lit(0.5)
-    return F.least(F.floor(frac * n_buckets), F.lit(n_buckets - 1)).cast("int")
-
-
 def running_totals(
     df: DataFrame,
     order_cols,
@@ -108,20 +102,11 @@ def running_totals(
     )
 
 
-# Largest number of distinct values per group for which the in-memory
-# ``percentile`` aggregate is used; beyond it quantiles are ranked with
-# bucketed running totals so no task holds a whole column.
-IN_MEMORY_DISTINCT_LIMIT = 1_000_000
+# Rank error of the sketch that brackets a quantile: n / SKETCH_ACCURACY.
+SKETCH_ACCURACY = 10_000
 
 
-def exact_quantiles(
-    long_df: DataFrame,
-    probs: Sequence[float],
-    group: str = "column_name",
-    value: str = "value",
-    n_buckets: int = DEFAULT_BUCKETS,
-    in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT,
-) -> DataFrame:
+def exact_quantiles(long_df: DataFrame, probs: Sequence[float], group: str = "column_name", value: str = "value") -> DataFrame:
     """Exact, linearly interpolated quantiles per group of a long table.
 
     For each group with n non-null, non-NaN values, quantile p is the value
@@ -129,62 +114,46 @@ def exact_quantiles(
     its neighbours.  Returns ``group, n, q0, q1, ...`` (one column per p);
     groups without values are absent.
 
-    A sketch pass counts distinct values per group.  When every group has
-    at most ``in_memory_limit`` of them, Spark's exact ``percentile``
-    (a value-to-count map per group, merged map-side) is used.  Otherwise
-    values are counted per distinct value and ranked with bucketed running
-    totals, which never gathers a column into one task.
+    A mergeable sketch gives two values that surely lie below and above each
+    quantile.  Values below the bracket are only counted; those inside it, about
+    one in a thousand, are counted per distinct value and ranked.  So no task
+    holds or sorts a whole column, however large it is.
     """
     v = F.col(value).cast("double")
     clean = long_df.where(v.isNotNull() & ~F.isnan(v)).select(group, v.alias("__v"))
-    sizes = clean.groupBy(group).agg(F.approx_count_distinct("__v").alias("d")).collect()
-    if all(r["d"] <= in_memory_limit for r in sizes):
-        qs = clean.groupBy(group).agg(
-            F.count(F.lit(1)).alias("n"), F.percentile("__v", [float(p) for p in probs]).alias("__q")
-        )
-        return qs.select(group, "n", *[F.col("__q")[i].alias(f"q{i}") for i in range(len(probs))])
-    return ranked_quantiles(clean, probs, group, n_buckets)
-
-
-def ranked_quantiles(clean: DataFrame, probs: Sequence[float], group: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Exact quantiles of ``__v`` per group by counting and ranking distinct values.
-
-    Values are counted per distinct value (map-side combined, so one hot
-    value costs nothing), bucketed by approximate quantiles and ranked with
-    running totals; the rows at the target positions are picked with a
-    join against the small (groups x probs) target table.
-    """
-    counted = clean.groupBy(group, "__v").agg(F.count(F.lit(1)).alias("__w"))
-    counted = quantile_buckets(counted, "__v", [group], n_buckets)
-    ranked = running_totals(counted, ["__v"], ["__w"], [group])
-    ranked = ranked.select(group, "__v", (F.col("cum___w") - F.col("__w")).alias("__lo"), (F.col("cum___w") - 1).alias("__hi"))
-
-    sizes = counted.groupBy(group).agg(F.sum("__w").alias("n"))
-    targets = sizes.select(
-        group,
-        "n",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("__p"), (F.lit(float(p)) * (F.col("n") - 1)).alias("__pos"))
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ),
-    ).withColumns({"__k0": F.floor("__pos"), "__k1": F.ceil("__pos")})
-    hit0 = F.col("__k0").between(F.col("__lo"), F.col("__hi"))
-    hit1 = F.col("__k1").between(F.col("__lo"), F.col("__hi"))
-    # Targets are groups x probs rows: a bounded broadcast side.
-    picked = (
-        ranked.join(F.broadcast(targets), group)
-        .where(hit0 | hit1)
-        .groupBy(group, "n", "__p", "__pos", "__k0")
-        .agg(F.max(F.when(hit0, F.col("__v"))).alias("__v0"), F.max(F.when(hit1, F.col("__v"))).alias("__v1"))
-        .withColumn("__q", F.col("__v0") + (F.col("__pos") - F.col("__k0")) * (F.col("__v1") - F.col("__v0")))
+    margin = 4 / SKETCH_ACCURACY
+    edges = [min(max(p + side * margin, 0.0), 1.0) for p in map(float, probs) for side in (-1, 1)]
+    sketch = clean.groupBy(F.col(group).alias("__of")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("__v").alias("__min"), F.max("__v").alias("__max"), F.percentile_approx("__v", edges, SKETCH_ACCURACY).alias("__e")
     )
-    return picked.groupBy(group, "n").agg(
-        *[F.max(F.when(F.col("__p") == i, F.col("__q"))).alias(f"q{i}") for i in range(len(probs))]
+    # In a short column a margin of ranks is less than one value: take all of it.
+    short = F.col("n") <= SKETCH_ACCURACY
+    brackets = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("p"),
+                (F.lit(float(p)) * (F.col("n") - 1)).alias("at"),
+                F.when(short, F.col("__min")).otherwise(F.col("__e")[2 * i]).alias("lo"),
+                F.when(short, F.col("__max")).otherwise(F.col("__e")[2 * i + 1]).alias("hi"),
+            )
+            for i, p in enumerate(probs)
+        ]
     )
+    # One row per group: the groups are columns or classes, so their number is set by the schema.
+    near = clean.join(F.broadcast(sketch.select("__of", "n", brackets.alias("__b"))), F.col(group) == F.col("__of")).select(group, "n", "__v", F.inline("__b"))
+    # All values below a bracket count as one entry before it.
+    inside = F.when(F.col("__v") >= F.col("lo"), F.col("__v"))
+    counted = near.where(F.col("__v") <= F.col("hi")).groupBy(group, "n", "p", "at", inside.alias("__v")).agg(F.count(F.lit(1)).alias("__w"))
+    in_order = Window.partitionBy(group, "p").orderBy(F.asc_nulls_first("__v")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("__hi", F.sum("__w").over(in_order) - 1).withColumn("__lo", F.col("__hi") - F.col("__w") + 1)
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when(place.between(F.col("__lo"), F.col("__hi")), F.col("__v")))
+
+    k0 = F.floor("at")
+    picked = ranked.groupBy(group, "n", "p", "at").agg(value_at(k0).alias("__v0"), value_at(F.ceil("at")).alias("__v1"))
+    q = F.col("__v0") + (F.col("at") - k0) * (F.col("__v1") - F.col("__v0"))
+    return picked.groupBy(group, "n").agg(*[F.max(F.when(F.col("p") == i, q)).alias(f"q{i}") for i in range(len(probs))])
 
 
 def unpivot_columns(df: DataFrame, columns: Sequence[str], cast: str = "double", keep: Sequence[str] = ()) -> DataFrame:

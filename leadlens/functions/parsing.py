@@ -29,31 +29,26 @@ NULL_TOKENS = (
 )
 
 # A plain decimal number: ASCII digits, optional sign, point and exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 NOT_A_NUMBER = "not a number"
 NOT_AN_INTEGER = "not an integer"
 
-LONG_LIMIT = 9.2e18
-
-
 def strip_blanks(c: Column) -> Column:
     """Trim spaces and tabs (only those) from both ends."""
     return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
 
 
-def numeric_cell(raw: Column, integer: bool) -> dict[str, Column]:
-    """Missing flag, parsed value, validity and rejection reason of one cell."""
-    text = strip_blanks(raw)
-    missing = raw.isNull() | text.isin(*NULL_TOKENS)
-    number = text.rlike(DECIMAL_NUMBER)
-    value = F.when(~missing & number, text).cast("double")
-    reason = F.when(~missing & ~number, F.lit(NOT_A_NUMBER))
-    if integer:
-        integral = (value == F.floor(value)) & (F.abs(value) < LONG_LIMIT)
-        reason = reason.when(~missing & ~integral, F.lit(NOT_AN_INTEGER))
-        value = F.when(integral, value).cast("bigint")
-    return {"missing": missing, "value": value, "valid": reason.isNull(), "reason": reason}
+def integral_value(text: Column) -> Column:
+    """A decimal number as bigint where it is integral and fits, else null.
+
+    It is never read as a double, which would round long integers and drop
+    small fractions.
+    """
+    value = text.try_cast("decimal(38,18)")
+    # The cast cuts off digits beyond the eighteenth place: look for them in the text, or by the size of a tiny number.
+    fraction = F.when(text.rlike("[eE]"), value.cast("double") != text.try_cast("double")).otherwise(text.rlike(r"\.[0-9]*[1-9]"))
+    return F.when(~fraction & (value == F.floor(value)), value).try_cast("bigint")
 
 
 def categorical_cell(raw: Column) -> dict[str, Column]:

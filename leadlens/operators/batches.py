@@ -63,13 +63,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     trimmed text and parsed number is computed once per cell and the
     generated code stays small.
     """
-    from leadlens.functions.parsing import LONG_LIMIT, NOT_A_NUMBER, NOT_AN_INTEGER
+    from leadlens.functions.parsing import NOT_A_NUMBER, NOT_AN_INTEGER, integral_value
 
     extras = [c for c in EXTRA if c in lines.columns]
     status = cell_status(lines)
     numbers = status.select(
         "*",
-        *[F.when(F.col(f"__s_{c}") == 1, F.col(f"__t_{c}")).cast("double").alias(f"__d_{c}") for c in NUMERIC_FEATURES],
+        *[
+            (number.cast("double") if c in DOUBLE_FEATURES else integral_value(number)).alias(f"__d_{c}")
+            for c in NUMERIC_FEATURES
+            for number in [F.when(F.col(f"__s_{c}") == 1, F.col(f"__t_{c}"))]
+        ],
     )
     typed, errors = {}, []
     for c in NUMERIC_FEATURES:
@@ -78,9 +82,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             typed[c] = d
             reason = F.when(st == 2, F.lit(NOT_A_NUMBER))
         else:
-            integral = (d == F.floor(d)) & (F.abs(d) < LONG_LIMIT)
-            typed[c] = F.when(integral, d).cast("bigint")
-            reason = F.when(st == 2, F.lit(NOT_A_NUMBER)).when((st == 1) & ~integral, F.lit(NOT_AN_INTEGER))
+            typed[c] = d
+            reason = F.when(st == 2, F.lit(NOT_A_NUMBER)).when((st == 1) & d.isNull(), F.lit(NOT_AN_INTEGER))
         errors.append(
             F.when(reason.isNotNull(), F.struct(F.lit(c).alias("column"), reason.alias("reason"), F.col(c).alias("text")))
         )
@@ -127,13 +130,13 @@ def quality_report(batches: DataFrame, leads: DataFrame) -> DataFrame:
     the (column, value) domain of leads, a table bounded by the category
     domains.
     """
-    from leadlens.functions.parsing import LONG_LIMIT
+    from leadlens.functions.parsing import integral_value
 
     staged = cell_status(readable(batches))
     staged = staged.select(
         "*",
         *[
-            F.when(F.col(f"__s_{c}") == 1, F.col(f"__t_{c}")).cast("double").alias(f"__d_{c}")
+            integral_value(F.when(F.col(f"__s_{c}") == 1, F.col(f"__t_{c}"))).alias(f"__d_{c}")
             for c in NUMERIC_FEATURES
             if c not in DOUBLE_FEATURES
         ],
@@ -152,8 +155,7 @@ def quality_report(batches: DataFrame, leads: DataFrame) -> DataFrame:
             padded = raw != F.col(f"__t_{c}")
             bad = st == 2
             if c not in DOUBLE_FEATURES:
-                d = F.col(f"__d_{c}")
-                bad = bad | ((st == 1) & ~((d == F.floor(d)) & (F.abs(d) < LONG_LIMIT)))
+                bad = bad | ((st == 1) & F.col(f"__d_{c}").isNull())
         entries.append(
             F.struct(
                 F.lit(c).alias("column_name"),

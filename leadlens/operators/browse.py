@@ -36,7 +36,8 @@ def browse_order(df: DataFrame, sort_by: str | None, descending: bool) -> list:
     """Sort key: the chosen column (nulls last), then lead_id, then every other column."""
     keys = []
     if sort_by and sort_by in df.columns:
-        keys.append(F.desc_nulls_last(sort_by) if descending else F.asc_nulls_last(sort_by))
+        value = nan_to_null(F.col(sort_by)) if dict(df.dtypes)[sort_by] in ("double", "float") else F.col(sort_by)
+        keys.append(value.desc_nulls_last() if descending else value.asc_nulls_last())
     keys.append(F.asc_nulls_first("lead_id"))
     keys += [F.asc_nulls_first(c) for c in df.columns if c not in ("lead_id", sort_by)]
     return keys

@@ -266,7 +266,10 @@ def score_histogram(scored_rows: DataFrame, bins: int = 50) -> DataFrame:
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     w = (hi - lo) / bins
-    b = F.least(F.floor((F.col("lead_score") - F.lit(lo)) / F.lit(w)), F.lit(bins - 1)).cast("int")
+    # The quotient can round to the wrong side of an edge: compare with the edges themselves.
+    near = F.floor((F.col("lead_score") - F.lit(lo)) / F.lit(w))
+    near = near - (F.col("lead_score") < F.lit(lo) + near * F.lit(w)).cast("int") + (F.col("lead_score") >= F.lit(lo) + (near + 1) * F.lit(w)).cast("int")
+    b = F.least(near, F.lit(bins - 1)).cast("int")
     per = scored_rows.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return all_bins.join(F.broadcast(per), "bin", "left").select(

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from leadlens.functions.features import nan_to_null
 from leadlens.functions.ordered import exact_quantiles, unpivot_columns
-from leadlens.schema import CATEGORICAL_FEATURES, DERIVED_FEATURES, ID_COLUMNS, LABEL, NUMERIC_FEATURES
+from leadlens.schema import CATEGORICAL_FEATURES, ID_COLUMNS, LABEL, NUMERIC_FEATURES
 
 # Twelve key numerics and the label, in the order pairs are formed.
 CORRELATION_COLUMNS = (
@@ -59,6 +59,11 @@ def numeric_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
     )
 
 
+def _every(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A row per column name, so a column without a single value keeps its row."""
+    return df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+
+
 def table_overview(df: DataFrame) -> DataFrame:
     """One row per column: name, 1-based position, type, and the table's shape."""
     meta = F.array(
@@ -98,8 +103,8 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES +
     qs = exact_quantiles(long, [0.25, 0.5, 0.75]).select(
         "column_name", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75")
     )
-    return moments.join(qs, "column_name", "left").select(
-        "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
+    return _every(df, columns).join(moments, "column_name", "left").join(qs, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", "std", "min", "q25", "q50", "q75", "max"
     )
 
 
@@ -230,7 +235,7 @@ def fit_scoring_profile(
             F.lit(None).cast("array<string>").alias("values"),
         )
         rows.append(num)
-        inc = med.where(F.col("column_name") == income).select(
+        inc = _every(df, [income]).join(med, "column_name", "left").select(
             F.lit("median_annual_income").alias("column"),
             F.lit("income").alias("role"),
             F.col("median").alias("default_number"),
@@ -257,17 +262,17 @@ def fit_scoring_profile(
 
 def schema_summary(df: DataFrame, income: str = "customer_annual_income") -> DataFrame:
     """Domains of categorical columns and min, max, median, mean of numeric ones."""
-    cat = categorical_profile(df).select(
+    cat = _every(df, CATEGORICAL_FEATURES).join(categorical_profile(df), "column_name", "left").select(
         "column_name",
         F.lit("categorical").alias("kind"),
-        "n_values",
-        "values",
+        F.coalesce("n_values", F.lit(0)).cast("bigint").alias("n_values"),
+        F.coalesce("values", F.array().cast("array<string>")).alias("values"),
         *[F.lit(None).cast("double").alias(c) for c in ("min", "max", "median", "mean")],
     )
     long = numeric_long(df, NUMERIC_FEATURES)
     stats = long.groupBy("column_name").agg(F.min("value").alias("min"), F.max("value").alias("max"), F.avg("value").alias("mean"))
     med = exact_quantiles(long, [0.5]).select("column_name", F.col("q0").alias("median"))
-    num = stats.join(med, "column_name", "left").select(
+    num = _every(df, NUMERIC_FEATURES).join(stats, "column_name", "left").join(med, "column_name", "left").select(
         "column_name",
         F.lit("numeric").alias("kind"),
         F.lit(None).cast("bigint").alias("n_values"),
@@ -277,7 +282,7 @@ def schema_summary(df: DataFrame, income: str = "customer_annual_income") -> Dat
         "median",
         "mean",
     )
-    inc = med.where(F.col("column_name") == income).select(
+    inc = _every(df, [income]).join(med, "column_name", "left").select(
         F.lit(f"{income}__median").alias("column_name"),
         F.lit("income").alias("kind"),
         F.lit(None).cast("bigint").alias("n_values"),
@@ -320,8 +325,3 @@ def infer_feature_roles(df: DataFrame, excluded: Sequence[str] = ID_COLUMNS + (L
         seen[role] = seen.get(role, 0) + 1
         rows.append((f.name, role, seen[role]))
     return df.sparkSession.createDataFrame(rows, "column_name string, role string, ordinal int")
-
-
-def engineered_columns(df: DataFrame) -> list[str]:
-    """Lead columns followed by the four derived feature names."""
-    return list(df.columns) + [c for c in DERIVED_FEATURES if c not in df.columns]

@@ -1,7 +1,6 @@
 """Seeded sampling and the exact stratified train/test split.
 
-Both order rows by a seeded 64-bit hash of the whole row, with the row's
-own values as tie-breaker, so the outcome depends only on the seed and the
+Both order rows by a seeded 64-bit hash of the whole row, so the outcome depends only on the seed and the
 rows, never on partitioning.
 """
 
@@ -13,11 +12,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlens.functions.ordered import BUCKET, DEFAULT_BUCKETS, hash_buckets, running_totals
 from leadlens.schema import LABEL
 
-# Salt range that spreads copies of one row over many aggregation groups.
-COPY_SALTS = 1 << 20
+# Copies of one row that a task writes out at a time.
+COPIES_AT_ONCE = 100_000
 
 
 def row_hash(df: DataFrame, seed: int):
@@ -51,57 +49,61 @@ def split_quotas(class_counts: dict, test_size: float) -> dict:
     return base
 
 
-def stratified_split(
-    df: DataFrame,
-    label: str = LABEL,
-    test_size: float = 0.2,
-    seed: int = 42,
-    n_buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
+def _cut_at(hashed: DataFrame, label: str, quotas: dict) -> dict:
+    """Per class, the row hash at which the quota falls and the copies of it that still fit.
+
+    The hash is found sixteen bits at a time, each time by counting the rows
+    that share the bits found so far; a class that fits whole has no cut.
+    """
+    found = {c: (0, quota) for c, quota in quotas.items()}
+    for bits in (16, 32, 48, 64):
+        same = F.lit(bits == 16)
+        for c, (leading, _) in found.items():
+            same = same | (F.col(label).eqNullSafe(F.lit(c)) & (F.shiftright("__h", min(80 - bits, 63)) == leading))
+        counts: dict = {c: {} for c in found}
+        for r in hashed.where(same).groupBy(label, F.shiftright("__h", 64 - bits).alias("leading")).agg(F.count(F.lit(1)).alias("n")).collect():
+            counts.get(r[label], {})[r["leading"]] = r["n"]
+        for c, (_, fits) in list(found.items()):
+            del found[c]
+            for leading, n in sorted(counts[c].items()):
+                if n > fits:
+                    found[c] = (leading, fits)
+                    break
+                fits -= n
+    return found
+
+
+def stratified_split(df: DataFrame, label: str = LABEL, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Every row plus ``split`` ('train' or 'test'), classes in proportion.
 
-    Steps, none of which gathers a class or a group of copies in one task:
-
-    1. Hash each row with the seed; copies of a row share the hash.  A
-       per-row salt spreads copies over many groups, and rows are counted
-       per (row, salt) with map-side combining.
-    2. Within each class, order the groups by (hash, row, salt) and take
-       running totals of their counts: hash buckets give contiguous ranges,
-       a small table of bucket offsets is broadcast back.
-    3. A group whose running total starts below the class quota sends
-       that many copies to test and the rest to train; groups are expanded
-       back to rows.  Which copy of a row is chosen cannot be told apart,
-       so the result does not depend on how the salt fell.
+    The test rows of a class are those with the smallest seeded row hash.
+    Counting hashes gives the one at which the quota is reached; every other
+    row is then placed by comparing its hash with a number, without a shuffle.
+    Copies of the row at the cut are counted, and as many as still fit go to
+    the test part; they cannot be told apart, so they are written out again
+    from their count.
     """
     cols = df.columns
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id()), F.lit(COPY_SALTS))
-    grouped = (
-        df.withColumns({"__h": row_hash(df, seed), "__salt": salt})
-        .groupBy("__h", "__salt", *cols)
-        .agg(F.count(F.lit(1)).alias("__w"))
-        .withColumn(BUCKET, hash_buckets("__h", n_buckets))
-    )
-    from leadlens.session import cut_lineage
-
-    grouped = cut_lineage(grouped)
-    counts = {r[label]: r["n"] for r in grouped.groupBy(label).agg(F.sum("__w").alias("n")).collect()}
-    quotas = split_quotas(counts, test_size)
-    quota = F.lit(0)
-    for c, q in quotas.items():
-        quota = F.when(F.col(label).eqNullSafe(F.lit(c)), F.lit(q)).otherwise(quota)
-    ranked = running_totals(grouped, ["__h", *cols, "__salt"], ["__w"], [label])
-    before = F.col("cum___w") - F.col("__w")
-    n_test = F.greatest(F.least(quota - before, F.col("__w")), F.lit(0))
-    parts = ranked.select(
-        *cols,
-        F.inline(
-            F.array(
-                F.struct(F.lit("train").alias("split"), (F.col("__w") - n_test).alias("__n")),
-                F.struct(F.lit("test").alias("split"), n_test.alias("__n")),
-            )
-        ),
-    ).where(F.col("__n") > 0)
-    return parts.select(*cols, "split", F.explode(F.sequence(F.lit(1), F.col("__n"))).alias("__k")).drop("__k")
+    hashed = df.withColumn("__h", row_hash(df, seed))
+    counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    cuts = _cut_at(hashed, label, split_quotas(counts, test_size))
+    # A class without a cut goes to the test part whole.
+    cut, fit = F.lit(None).cast("long"), F.lit(0).cast("long")
+    for c, (h, n) in cuts.items():
+        own = F.col(label).eqNullSafe(F.lit(c))
+        cut, fit = F.when(own, F.lit(h)).otherwise(cut), F.when(own, F.lit(n)).otherwise(fit)
+    marked = hashed.withColumn("__cut", cut)
+    at_cut = F.coalesce(F.col("__h") == F.col("__cut"), F.lit(False))
+    placed = marked.where(~at_cut).select(*cols, F.when(F.col("__h") > F.col("__cut"), "train").otherwise("test").alias("split"))
+
+    # One row per class, but for rows whose hashes collide.
+    edge = marked.where(at_cut).groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    before = F.coalesce(F.sum("__n").over(Window.partitionBy(label).orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    edge = edge.withColumn("__test", F.greatest(F.least(fit - before, F.col("__n")), F.lit(0)))
+    blocks = edge.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(__n - 1) div {COPIES_AT_ONCE}"))).alias("__block")).repartition("__block", label)
+    last = F.least((F.col("__block") + 1) * COPIES_AT_ONCE, F.col("__n")) - 1
+    copies = blocks.select(*cols, "__test", F.explode(F.sequence(F.col("__block") * COPIES_AT_ONCE, last)).alias("__k"))
+    return placed.unionByName(copies.select(*cols, F.when(F.col("__k") < F.col("__test"), "test").otherwise("train").alias("split")))
 
 
 def split_summary(split: DataFrame, label: str = LABEL) -> DataFrame:

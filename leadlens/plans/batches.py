@@ -17,14 +17,6 @@ from leadlens.sources import artifacts, tables
 ACCEPTED, REJECTED, SKIPPED, REGISTRY = "accepted", "rejected", "skipped", "deliveries"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def committed(spark: SparkSession, out_dir: str, part: str) -> DataFrame:
     """Rows of one ingest output whose run has committed."""
     runs = spark.read.parquet(os.path.join(out_dir, REGISTRY)).select("ingest_run").distinct()
@@ -42,7 +34,7 @@ def ingest_to(spark: SparkSession, lines: DataFrame, out_dir: str) -> str:
     run = uuid.uuid4().hex
     registry = os.path.join(out_dir, REGISTRY)
     new = lines
-    if _exists(spark, registry):
+    if tables.read_if_present(spark, registry) is not None:
         done = spark.read.parquet(registry).select(*batches.DELIVERY).distinct()
         new = lines.join(done, list(batches.DELIVERY), "left_anti")
     parsed_path = os.path.join(out_dir, "_parsed", run)
@@ -133,11 +125,6 @@ def score_lead_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(*batches.SCORED_BATCH_COLUMNS)
 
 
-def scored_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Totals of one bulk-scoring run over every accepted line."""
-    return batches.batch_summary(score_lead_batches(spark, tables_dir))
-
-
 def scored_batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     model_path = saved_champion(spark, tables_dir)
     accepted = batches.ingest(tables.lead_batches(spark, tables_dir), keep_header=True)

@@ -89,8 +89,9 @@ def insight_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = rows(source, "source", F.col("lead_source"), F.col("report_rate"), F.col("leads"))
     tiers = evaluation.tier_distribution(view)
     tier_rows = rows(tiers, "tiers", F.col("lead_category"), F.col("share_pct"), F.col("n"))
-    champ = runs.select_champion(model_runs.where(F.col("run_id") == F.lit(run_id)))
-    board = model_runs.dropDuplicates().join(champ.select("run_id", "model"), ["run_id", "model"])
+    # The best of the run's few candidates, ties by name.
+    candidates = model_runs.where((F.col("run_id") == F.lit(run_id)) & F.col("roc_auc").isNotNull())
+    board = candidates.orderBy(F.desc("roc_auc"), "model").limit(1)
     champion = board.select(
         F.lit("champion").alias("section"),
         F.inline(F.array(*[F.struct(F.lit(label).alias("item"), F.col(c).alias("value")) for label, c in METRIC_COLUMNS])),

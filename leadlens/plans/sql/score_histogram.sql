@@ -8,10 +8,9 @@ WITH current AS (
   SELECT CASE WHEN min(lead_score) = max(lead_score) THEN min(lead_score) - 0.5 ELSE min(lead_score) END AS lo,
          CASE WHEN min(lead_score) = max(lead_score) THEN max(lead_score) + 0.5 ELSE max(lead_score) END AS hi
   FROM rows HAVING count(*) > 0
-), b AS (
-  SELECT CAST(least(floor((lead_score - lo) / ((hi - lo) / 50)), 49) AS INTEGER) AS bin, count(*) AS n
-  FROM rows, lim GROUP BY 1
+), edges AS (
+  SELECT i, lo + i * ((hi - lo) / 50) AS lower, lo + (i + 1) * ((hi - lo) / 50) AS upper FROM lim, range(50) r(i)
 )
-SELECT CAST(i AS INTEGER) AS bin, lo + i * ((hi - lo) / 50) AS lower, lo + (i + 1) * ((hi - lo) / 50) AS upper,
-       coalesce(b.n, 0) AS n
-FROM lim, range(50) r(i) LEFT JOIN b ON b.bin = r.i
+SELECT CAST(i AS INTEGER) AS bin, lower, upper, count(lead_score) AS n
+FROM edges LEFT JOIN rows ON lead_score >= lower AND (lead_score < upper OR i = 49)
+GROUP BY ALL

@@ -91,7 +91,10 @@ def run_training(
     profile_table = profile.fit_scoring_profile(leads)
     enc = models.fit_encoding(train, Profile.from_table(profile_table))
     fitted = models.fit_candidates(enc.features(train), list(candidates), preset)
-    preds = holdout_predictions(fitted, enc.features(test))
+    # Every metric of every candidate reads these, so they are stored once.
+    holdout_path = os.path.join(out_dir, "holdout")
+    holdout_predictions(fitted, enc.features(test)).write.mode("overwrite").parquet(holdout_path)
+    preds = spark.read.parquet(holdout_path)
     board = evaluation.leaderboard(preds)
     board_rows = board.collect()  # one row per candidate
     champion = board_rows[0]["model"]
@@ -121,8 +124,8 @@ def train_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_training(spark, tables.leads(spark, tables_dir), out).scores
 
 
-def train_champion(spark: SparkSession, leads: DataFrame, out_dir: str, candidates=(CANDIDATE_ORDER[0],)) -> str:
-    """Fit and save a champion from the given candidates; returns its model path."""
+def train_champion(spark: SparkSession, leads: DataFrame, out_dir: str, candidates=CANDIDATE_ORDER) -> str:
+    """Fit the candidates, save the best on the holdout, and return its model path."""
     return run_training(spark, leads, out_dir, "quick", tuple(candidates)).model_path
 
 
@@ -155,18 +158,14 @@ def quick_notebook_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("model"),
         [("accuracy", "accuracy"), ("precision", "precision"), ("recall", "recall"), ("f1_score", "f1_score"), ("roc_auc", "roc_auc")],
     )
-    split = spark.read.parquet(os.path.join(out, "split"))
-    test_ids = split.where(F.col("split") == "test").select("lead_id", F.col(LABEL).alias("label"))
-    champ_scores = result.scores.join(test_ids, "lead_id").select(
-        "label", F.col("lead_score").alias("score"), F.col("predicted_conversion").alias("predicted"), "lead_category"
-    )
+    champ_scores = spark.read.parquet(os.path.join(out, "holdout")).where(F.col("model") == result.champion)
     cm = evaluation.confusion_matrix(champ_scores).select(
         F.lit("confusion_matrix").alias("section"),
         F.concat(F.lit("actual="), F.col("actual"), F.lit(" predicted="), F.col("predicted")).alias("item"),
         F.lit("n").alias("metric"),
         F.col("n").cast("double").alias("value"),
     )
-    tiers = evaluation.tier_distribution(result.scores).select(
+    tiers = evaluation.tier_distribution(champ_scores.select(priority_tier_batch(F.col("score")).alias("lead_category"))).select(
         F.lit("tiers").alias("section"), "lead_category", F.lit("share_pct").alias("metric"), "share_pct"
     )
     drivers = result.importance.where(F.col("rank") <= 5).select(

@@ -31,8 +31,7 @@ def shared_dir(spark: SparkSession) -> str:
         )
     path = tempfile.mkdtemp(prefix="leadlens-")
     sc.setCheckpointDir(path)
-    spark.conf.set(CHECKPOINT_CONF, path)
-    return path
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,14 @@ def upsert(spark: SparkSession, path: str, new_scores: DataFrame) -> DataFrame:
     v = latest_version(spark, path)
     current = read_current(spark, path)
     merged = merge_latest_scores(new_scores) if current is None else upsert_scores(current, new_scores)
-    target = os.path.join(path, f"version={0 if v is None else v + 1}")
-    merged.write.parquet(target)
-    return spark.read.parquet(target)
+    number = 0 if v is None else v + 1
+    while True:
+        target = os.path.join(path, f"version={number}")
+        try:
+            merged.write.parquet(target)
+            return spark.read.parquet(target)
+        except AnalysisException as fault:
+            # A run that stopped half-way left an unfinished version there: take the next number.
+            if fault.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            number += 1

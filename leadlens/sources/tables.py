@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +22,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return with_session_timestamps(df)
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet.
+
+    Any other fault is raised: taking a storage error for an empty table would
+    repeat work that is already recorded.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def with_session_timestamps(df: DataFrame) -> DataFrame:
     """Read wall-clock (UTC) timestamps as Spark ``timestamp`` values.
 

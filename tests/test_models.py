@@ -54,7 +54,7 @@ def test_candidates_share_the_holdout_and_learn(spark, sf001):
         part = preds.where(F.col("model") == name)
         assert part.select("lead_id", "converted").exceptAll(test_ids).count() == 0
         assert test_ids.exceptAll(part.select("lead_id", "converted")).count() == 0
-        assert _auc(part) >= 0.70
+        assert _auc(part) >= 0.72
         assert part.where("lead_score < 0 OR lead_score > 1 OR lead_score IS NULL").count() == 0
 
 

@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from leadlens.functions import parsing
 from leadlens.operators import batches
 from leadlens.schema import FEATURES, LEAD_BATCHES_SCHEMA
 
@@ -41,3 +44,17 @@ def test_cells_are_typed_and_bad_lines_rejected(spark):
         (7, "customer_age"): "not a number",
     }
     assert [r["file_name"] for r in batches.skipped_files(df).collect()] == ["drop_b.CSV"]
+
+
+def test_integers_are_read_exactly(spark):
+    cells = {
+        "41.0": 41, "9223372036854775807": 9223372036854775807, "9007199254740993": 9007199254740993, "1e3": 1000, "-.0": 0, "+7.": 7,
+        "3.00000000000000001": None, "3.0000000000000000000000001": None, "0.5": None, "9223372036854775808": None, "1e-30": None, "2.5e1": 25,
+    }
+    df = spark.createDataFrame([(c,) for c in cells], "cell string")
+    assert {r["cell"]: r["v"] for r in df.select("cell", parsing.integral_value(F.col("cell")).alias("v")).collect()} == cells
+
+
+def test_a_number_with_a_line_break_is_no_number(spark):
+    df = spark.createDataFrame([("12",), ("12\n",)], "cell string")
+    assert [r[0] for r in df.select(F.col("cell").rlike(parsing.DECIMAL_NUMBER)).collect()] == [True, False]

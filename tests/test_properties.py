@@ -5,11 +5,10 @@ import math
 
 from pyspark.sql import functions as F
 
-from leadlens.functions.ordered import exact_quantiles, ranked_quantiles
-from leadlens.operators import browse, evaluation, sampling, scores
+from leadlens.functions.ordered import exact_quantiles
+from leadlens.operators import browse, evaluation, profile, sampling, scores
 from leadlens.operators.profile import numeric_long
 from leadlens.plans import reports
-from leadlens.schema import NUMERIC_FEATURES
 from leadlens.sources import tables
 
 
@@ -82,19 +81,60 @@ def test_split_quotas_largest_remainder():
     assert sampling.split_quotas({0: 5}, 0.2) == {0: 1}
 
 
-def test_ranked_quantiles_equal_in_memory_percentiles(spark, sf001):
-    long = numeric_long(tables.leads(spark, sf001), NUMERIC_FEATURES[:6])
-    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    a = exact_quantiles(long, probs)
-    clean = long.where(F.col("value").isNotNull()).select("column_name", F.col("value").alias("__v"))
-    b = ranked_quantiles(clean, probs, "column_name", n_buckets=8)
-    ra = {r["column_name"]: r for r in a.collect()}
-    rb = {r["column_name"]: r for r in b.collect()}
-    assert ra.keys() == rb.keys()
-    for k in ra:
-        assert ra[k]["n"] == rb[k]["n"]
-        for i in range(len(probs)):
-            assert math.isclose(ra[k][f"q{i}"], rb[k][f"q{i}"], rel_tol=1e-12, abs_tol=1e-12)
+def test_exact_quantiles_equal_sorted_values(spark):
+    # Long, short, repeated, one-valued and empty made-up columns.
+    columns = {
+        "long": F.xxhash64("id") / 1e6,
+        "hot": F.when(F.col("id") % 3 == 0, 7.5).otherwise(F.col("id") % 50),
+        "short": F.when(F.col("id") < 10, F.col("id") * 1.5),
+        "one": F.when(F.col("id") == 5, F.lit(2.0)).otherwise(F.lit(float("nan"))),
+        "none": F.lit(None),
+    }
+    long = numeric_long(spark.range(40_000).select(*[c.cast("double").alias(n) for n, c in columns.items()]), list(columns))
+    probs = [0.0, 0.001, 0.25, 0.5, 0.75, 0.9999, 1.0]
+    found = {r["column_name"]: r for r in exact_quantiles(long, probs).collect()}
+    values = {}
+    for r in long.where("value is not null and not isnan(value)").collect():
+        values.setdefault(r["column_name"], []).append(r["value"])
+    assert found.keys() == values.keys() == {"long", "hot", "short", "one"}
+    for name, own in values.items():
+        own.sort()
+        assert found[name]["n"] == len(own)
+        for i, p in enumerate(probs):
+            at = p * (len(own) - 1)
+            low, high = own[math.floor(at)], own[math.ceil(at)]
+            assert math.isclose(found[name][f"q{i}"], low + (at - math.floor(at)) * (high - low), rel_tol=1e-12)
+
+
+def test_split_places_rows_without_shuffling_them(spark):
+    # Made-up rows, a third of them copies of one.
+    rows = spark.range(9000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("x"), (F.col("id") % 3 == 0).cast("int").alias("converted"))
+    for share in (0.2, 0.5):
+        split = sampling.stratified_split(rows, test_size=share)
+        counts = {(r["converted"], r["split"]): r["n"] for r in split.groupBy("converted", "split").agg(F.count("*").alias("n")).collect()}
+        assert counts == {(0, "test"): 6000 * share, (0, "train"): 6000 * (1 - share), (1, "test"): 3000 * share, (1, "train"): 3000 * (1 - share)}
+        assert _same(split.drop("split"), rows)
+        assert _same(split, sampling.stratified_split(rows.repartition(7), test_size=share))
+
+
+def test_bins_hold_scores_by_their_edges(spark):
+    scores = spark.createDataFrame([(0.0,), (1.0,), (0.7,), (0.7,), (0.3,)], "lead_score double")
+    for r in evaluation.score_histogram(scores).where("n > 0").collect():
+        inside = [s for s in (0.0, 1.0, 0.7, 0.7, 0.3) if r["lower"] <= s and (s < r["upper"] or r["bin"] == 49)]
+        assert r["n"] == len(inside)
+
+
+def test_columns_without_values_keep_their_rows(spark, sf001):
+    empty = tables.leads(spark, sf001).limit(50).withColumns({"customer_annual_income": F.lit(None).cast("double"), "lead_source": F.lit(None).cast("string")})
+    assert profile.schema_summary(empty).count() == 36
+    assert profile.fit_scoring_profile(empty).where("column = 'median_annual_income'").count() == 1
+    assert profile.describe_numeric(empty.limit(0)).count() == 24
+
+
+def test_missing_scores_sort_last_both_ways(spark):
+    view = spark.createDataFrame([("a", float("nan")), ("b", 0.2), ("c", None), ("d", 0.9)], "lead_id string, lead_score double")
+    for descending, order in ((True, "dbac"), (False, "bdac")):
+        assert "".join(r["lead_id"] for r in view.orderBy(*browse.browse_order(view, "lead_score", descending)).collect()) == order
 
 
 def test_approximate_quantiles_within_rank_error(spark, sf001):

@@ -50,3 +50,26 @@ def test_files_with_different_headers_bind_by_name(spark, tmp_path):
     assert set(rows) == {"L1", "L2"}
     assert (rows["L1"]["customer_age"], rows["L1"]["lead_source"], rows["L1"]["file_name"]) == (30, "Web Form", "a.csv")
     assert (rows["L2"]["customer_age"], rows["L2"]["lead_source"], rows["L2"]["file_name"]) == (None, "Branch Visit", "b.csv")
+
+
+def test_a_stopped_upsert_does_not_block_the_next(spark, sf001, tmp_path):
+    import os
+
+    from leadlens.sources import current_scores, tables
+
+    table = str(tmp_path / "current")
+    some = tables.lead_scores(spark, sf001).limit(50)
+    n = current_scores.upsert(spark, table, some).count()
+    os.makedirs(os.path.join(table, "version=1"))
+    assert current_scores.upsert(spark, table, some).count() == n
+    assert current_scores.read_current(spark, table).count() == n
+
+
+def test_written_reports_can_be_read_back(spark, tmp_path):
+    from leadlens.sources import artifacts
+
+    report = spark.createDataFrame([("b", 1.5), ('a "x", y', 2.0)], "feature string, importance double")
+    artifacts.write_ranked(report, str(tmp_path / "report"), ["feature"])
+    back = artifacts.read_artifact(spark, str(tmp_path / "report"), "feature string, importance double")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, report.collect()))
+    assert artifacts.read_artifact(spark, str(tmp_path / "none"), "feature string").count() == 0
