@@ -36,7 +36,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RUNS = r"""\x20?[\S\x1C-\x1F]+|[^\S\x1C-\x1F]+(?![\S\x1C-\x1F])|[^\S\x1C-\x1F]+"""
 
 #: Runs whose ids a worker remembers before it forgets the older half.
-REMEMBERED = 600_000
+REMEMBERED = 1_600_000
 #: Runs of one text that are held at once.
 AT_ONCE = 500_000
 
@@ -75,6 +75,7 @@ class Codec(dict):
             if len(run) > 60:
                 return ids
         if len(self) >= REMEMBERED // 2:
+            self.older.clear()
             self.older = dict(self)
             self.clear()
         self[run] = ids
