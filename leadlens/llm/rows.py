@@ -13,7 +13,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 OTHER_SPACES = "\t\n\x0b\f\r"
 
 #: Rows that one task numbers or sums in one window partition.
-ROWS_PER_BUCKET = 200_000
+ROWS_PER_BUCKET = 20_000
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
