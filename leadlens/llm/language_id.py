@@ -182,4 +182,5 @@ def mark_unlike(judged: DataFrame) -> DataFrame:
     stored table.  A language has one limit, and ``und`` is never within it.
     """
     limits = judged.where("learned_from and bits is not null").groupBy(F.col("lang").alias("of")).agg(F.percentile_approx("bits", WITHIN_LIMIT, 10_000).alias("limit"))
-    return judged.join(limits, F.col("lang") == F.col("of"), "left").withColumn("like_learned", F.coalesce(F.col("bits") <= F.col("limit"), F.lit(False))).drop("of", "limit")
+    # One row per learned language.
+    return judged.join(F.broadcast(limits), F.col("lang") == F.col("of"), "left").withColumn("like_learned", F.coalesce(F.col("bits") <= F.col("limit"), F.lit(False))).drop("of", "limit")
