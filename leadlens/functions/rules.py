@@ -83,13 +83,13 @@ def tier_recommendation(tier="lead_category") -> Column:
 # single-lead advice: follow-up consistency below 50 / above 75, first
 # response above 24 / below 4 hours, credit score below 600 / from 720.
 FACTOR_TEXT = {
-    "low_follow_up": "Follow-up consistency below 50 lowers the chance to convert.",
-    "high_follow_up": "Follow-up consistency above 75 strongly favours conversion.",
-    "slow_response": "First response slower than 24 hours cools the lead.",
-    "fast_response": "First response within 4 hours lifts engagement.",
-    "low_credit": "Credit score below 600 raises risk and lowers approval odds.",
-    "high_credit": "Credit score of 720 or more marks a low-risk opportunity.",
-    "neutral": "Typical profile with a moderate chance to convert.",
+    "follow_up_low": "Follow-up consistency below 50 lowers the chance to convert.",
+    "follow_up_high": "Follow-up consistency above 75 strongly favours conversion.",
+    "response_slow": "First response slower than 24 hours cools the lead.",
+    "response_fast": "First response within 4 hours lifts engagement.",
+    "credit_low": "Credit score below 600 raises risk and lowers approval odds.",
+    "credit_high": "Credit score of 720 or more marks a low-risk opportunity.",
+    "standard": "Typical profile with a moderate chance to convert.",
 }
 
 
@@ -102,12 +102,12 @@ def key_factor_codes(
     c, h, cr = col_or_expr(consistency), col_or_expr(response_hrs), col_or_expr(credit)
     reasons = F.array_compact(
         F.array(
-            F.when(c < 50, F.lit("low_follow_up")).when(c > 75, F.lit("high_follow_up")),
-            F.when(h > 24, F.lit("slow_response")).when(h < 4, F.lit("fast_response")),
-            F.when(cr < 600, F.lit("low_credit")).when(cr >= 720, F.lit("high_credit")),
+            F.when(c < 50, F.lit("follow_up_low")).when(c > 75, F.lit("follow_up_high")),
+            F.when(h > 24, F.lit("response_slow")).when(h < 4, F.lit("response_fast")),
+            F.when(cr < 600, F.lit("credit_low")).when(cr >= 720, F.lit("credit_high")),
         )
     )
-    return F.when(F.size(reasons) > 0, reasons).otherwise(F.array(F.lit("neutral")))
+    return F.when(F.size(reasons) > 0, reasons).otherwise(F.array(F.lit("standard")))
 
 
 def key_factor_texts(codes: Column) -> Column:

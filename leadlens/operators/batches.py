@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from leadlens.functions.features import derived_feature_columns
 from leadlens.functions.parsing import categorical_cell, names_column, strip_blanks
 from leadlens.functions.rules import predicted_class, priority_tier_batch
-from leadlens.operators.encoding import Profile
+from leadlens.operators.encoding import Encoder, Profile
+from leadlens.operators.models import weighted_score
 from leadlens.schema import CATEGORICAL_FEATURES, DERIVED_FEATURES, DOUBLE_FEATURES, FEATURES, NUMERIC_FEATURES, TIERS
 
 KEY = ("file_name", "line_no", "received_at")
@@ -202,21 +203,19 @@ def unseen_categories(accepted: DataFrame, leads: DataFrame) -> DataFrame:
 def _default_literal(c: str, profile: Profile):
     if c in CATEGORICAL_FEATURES:
         return F.lit(profile.categorical_defaults.get(c) or "")
-    v = float(profile.numeric_defaults.get(c) or 0.0)
-    if c in DOUBLE_FEATURES:
-        return F.lit(v)
-    return F.round(F.lit(v)).cast("bigint")
+    return F.lit(float(profile.numeric_defaults.get(c) or 0.0))
 
 
 def complete_columns(accepted: DataFrame, profile: Profile, header: str = "header") -> DataFrame:
     """Give every line all features: a column its file lacks takes the default.
 
     Present columns keep their values, nulls included; ``filled_columns``
-    lists the defaulted ones in lead-table order.  Integer columns take the
-    default rounded half up.
+    lists the defaulted ones in lead-table order.  Numbers come back as
+    double, integer columns too, so a median such as 42.5 stays as it is.
     """
     h = F.col(header)
-    out = {c: F.when(names_column(h, c), F.col(c)).otherwise(_default_literal(c, profile)) for c in FEATURES}
+    kind = {c: "string" if c in CATEGORICAL_FEATURES else "double" for c in FEATURES}
+    out = {c: F.when(names_column(h, c), F.col(c).cast(kind[c])).otherwise(_default_literal(c, profile)) for c in FEATURES}
     filled = F.array_compact(F.array(*[F.when(~names_column(h, c), F.lit(c)) for c in FEATURES]))
     return accepted.withColumns(out).withColumn("filled_columns", filled)
 
@@ -243,6 +242,22 @@ def score_completed(completed: DataFrame, pipeline, profile: Profile) -> DataFra
     )
 
 
+def score_with_weights(completed: DataFrame, profile: Profile, encoder: Encoder, intercept: float, weights: dict) -> DataFrame:
+    """Derive features and score completed lines with a logistic model given by its weights.
+
+    Scaling and category values come from ``encoder``, never from the lines,
+    so the result of a line depends on no other line.
+    """
+    derived = completed.withColumns(derived_feature_columns(F.lit(profile.median_income).cast("double")))
+    scored = derived.withColumn("lead_score", weighted_score(encoder, intercept, weights))
+    return scored.withColumns({"predicted_conversion": predicted_class("lead_score"), "lead_category": priority_tier_batch("lead_score")})
+
+
+def whole_numbers(scored: DataFrame) -> DataFrame:
+    """Integer features as bigint again; a default between two integers is rounded half up."""
+    return scored.withColumns({c: F.round(c).cast("bigint") for c in NUMERIC_FEATURES if c not in DOUBLE_FEATURES})
+
+
 SCORED_BATCH_COLUMNS = (
     ("file_name", "line_no", "received_at", "lead_id")
     + FEATURES
@@ -294,14 +309,23 @@ def preview(scored: DataFrame, n: int = 20, header: str = "header") -> DataFrame
     )
 
 
-def export_by_file(scored: DataFrame, path: str) -> None:
-    """Write each input file's scored lines as CSV under ``scored_<file_name>``."""
+def export_deliveries(scored: DataFrame, path: str, number: str = "line_no") -> None:
+    """Write each delivery's scored lines as CSV, in ``received=<time>/export=scored_<file_name>``.
+
+    Lines are dealt by ranges of their key: small deliveries share a task, and
+    a large one is written by several.
+    """
+    key = ["received", "export", number]
     (
-        scored.withColumn("export_name", F.concat(F.lit("scored_"), F.col("file_name")))
-        .repartition("export_name")
-        .sortWithinPartitions("received_at", "line_no")
-        .write.mode("overwrite")
-        .partitionBy("export_name")
+        scored.withColumns(
+            {
+                "received": F.date_format("received_at", "yyyyMMdd'T'HHmmssSSSSSS"),
+                "export": F.concat(F.lit("scored_"), F.col("file_name")),
+            }
+        )
+        .repartitionByRange(*key)
+        .sortWithinPartitions(*key)
+        .write.partitionBy("received", "export")
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

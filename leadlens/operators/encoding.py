@@ -61,10 +61,10 @@ def fill_feature_defaults(df: DataFrame, profile: Profile, columns: Sequence[str
     """
     targets = set(columns) if columns is not None else None
     out = {}
-    for c in NUMERIC_FEATURES:
+    for c in profile.numeric_defaults:
         if c in df.columns and (targets is None or c in targets):
             out[c] = F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(float(profile.numeric_defaults.get(c) or 0.0)))
-    for c in CATEGORICAL_FEATURES:
+    for c in profile.categorical_defaults:
         if c in df.columns and (targets is None or c in targets):
             out[c] = F.coalesce(F.col(c), F.lit(profile.categorical_defaults.get(c) or ""))
     return df.withColumns(out)

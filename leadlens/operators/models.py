@@ -14,9 +14,10 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlens.functions.features import present
 from leadlens.functions.rules import predicted_class
 from leadlens.operators.encoding import Encoder, Profile, fit_feature_encoding, prepare
 from leadlens.schema import CANDIDATE_ORDER, LABEL
@@ -189,6 +190,30 @@ def coefficient_table(model, names: Sequence[str]) -> DataFrame:
     return SparkSession.active().createDataFrame(rows, "feature string, coefficient double")
 
 
+def weighted_score(encoder: Encoder, intercept: float, weights: dict) -> Column:
+    """Score of prepared rows by a logistic model given by its weights, from the input columns.
+
+    Null if any numeric input is missing.  A null or unknown category adds
+    nothing, and neither does a weight whose name is not a slot.
+    """
+    scale = dict(zip(encoder.numeric, zip(encoder.means, encoder.stds)))
+    z, complete = F.lit(float(intercept)), F.lit(True)
+    for c in encoder.numeric:
+        complete = complete & present(F.col(c).cast("double"))
+    slots = {name: (column, kind) for name, column, kind in encoder.slots}
+    for name, weight in weights.items():
+        if name not in slots:
+            continue
+        column, kind = slots[name]
+        if kind == "numeric":
+            mean, deviation = scale[column]
+            x = (F.col(column).cast("double") - F.lit(mean)) / F.lit(deviation)
+        else:
+            x = F.when(F.col(column) == F.lit(name[len(column) + 1 :]), 1.0).otherwise(0.0)
+        z = z + F.lit(float(weight)) * x
+    return F.when(complete, F.lit(1.0) / (F.lit(1.0) + F.exp(-z)))
+
+
 def fixed_weight_scores(featured: DataFrame, encoder: Encoder, intercept: float, weights: dict) -> DataFrame:
     """Score with a logistic model given as literals: 1 / (1 + exp(-z)).
 

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.operators import batches
-from leadlens.operators.encoding import Profile
+from leadlens.operators.drift import feature_drift
+from leadlens.operators.encoding import Profile, fit_feature_encoding
 from leadlens.operators.profile import fit_scoring_profile
+from leadlens.plans.modeling import EXAMPLE_INTERCEPT, EXAMPLE_WEIGHTS
 from leadlens.session import scratch_path
 from leadlens.sources import artifacts, tables
+from leadlens.sources.csv_files import lines_of_files
 
 ACCEPTED, REJECTED, SKIPPED, REGISTRY = "accepted", "rejected", "skipped", "deliveries"
 
@@ -84,7 +88,7 @@ def score_batch_lines(spark: SparkSession, accepted: DataFrame, model_path: str)
     """Score accepted lines (with their header) with the champion saved at ``model_path``."""
     pipeline, prof, _ = artifacts.load_model(spark, model_path)
     done = batches.complete_columns(accepted, prof)
-    return batches.score_completed(done, pipeline, prof)
+    return batches.whole_numbers(batches.score_completed(done, pipeline, prof))
 
 
 def saved_champion(spark: SparkSession, tables_dir: str) -> str:
@@ -119,12 +123,66 @@ def score_lead_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     scored = spark.read.parquet(scored_path)
     report = scratch_path(spark, "bulk_scoring")
-    batches.export_by_file(scored.drop("header"), os.path.join(report, "exports"))
+    batches.export_deliveries(scored.drop("header"), os.path.join(report, "exports"))
     batches.batch_summary(scored).write.parquet(os.path.join(report, "summary"))
     batches.preview(scored).write.parquet(os.path.join(report, "preview"))
     return scored.select(*batches.SCORED_BATCH_COLUMNS)
 
 
+def score_and_export(spark: SparkSession, lines: DataFrame, skipped: DataFrame, score: Callable[[DataFrame], DataFrame], out_dir: str, number: str = "line_no") -> DataFrame:
+    """Type, score and export batch lines; everything goes under ``out_dir``.
+
+    Writes the scored lines, the rejected cells with their reason, the
+    skipped files, one CSV export and one summary row per delivery, and
+    returns the scored lines.  ``number`` names the column of line numbers.
+    """
+    parsed_path, scored_path = os.path.join(out_dir, "parsed"), os.path.join(out_dir, "scored")
+    batches.parse_lines(lines).write.parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    batches.rejected_lines(parsed).withColumnRenamed("line_no", number).write.parquet(os.path.join(out_dir, REJECTED))
+    skipped.write.parquet(os.path.join(out_dir, SKIPPED))
+    scored = score(batches.accepted_lines(parsed, keep_header=True)).select(*batches.SCORED_BATCH_COLUMNS)
+    scored.withColumnRenamed("line_no", number).write.parquet(scored_path)
+    scored = spark.read.parquet(scored_path)
+    batches.export_deliveries(scored, os.path.join(out_dir, "exports"), number)
+    batches.batch_summary(scored, batches.DELIVERY).write.parquet(os.path.join(out_dir, "summary"))
+    return scored
+
+
+def example_scorer(leads: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Complete and score accepted lines by the example weights, encoded as ``leads`` is."""
+    prof, encoder = fit_feature_encoding(leads)
+
+    def score(accepted: DataFrame) -> DataFrame:
+        completed = batches.complete_columns(accepted, prof)
+        return batches.score_with_weights(completed, prof, encoder, EXAMPLE_INTERCEPT, EXAMPLE_WEIGHTS)
+
+    return score
+
+
+def score_with_fixed_model_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score accepted bulk lines with a model of given weights: the same lines always give the same export."""
+    lines = tables.lead_batches(spark, tables_dir)
+    score = example_scorer(tables.leads(spark, tables_dir))
+    return score_and_export(spark, batches.readable(lines), batches.skipped_files(lines), score, scratch_path(spark, "weighted_batches"))
+
+
+def score_dropped_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score new leads straight from the bytes of dropped CSV files."""
+    files = tables.lead_files(spark, tables_dir)
+    score = example_scorer(tables.leads(spark, tables_dir))
+    out = scratch_path(spark, "csv_scoring")
+    scored = score_and_export(spark, lines_of_files(files), batches.skipped_files(files), score, out, "record_no")
+    return scored.select("file_name", "received_at", "record_no", *batches.SCORED_BATCH_COLUMNS[3:])
+
+
+def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly drift of incoming leads from the training table, to tell when to retrain."""
+    accepted_path = scratch_path(spark, "accepted")
+    batches.ingest(tables.lead_batches(spark, tables_dir), keep_header=True).write.parquet(accepted_path)
+    return feature_drift(spark.read.parquet(accepted_path), tables.leads(spark, tables_dir))
+
+
 def scored_batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     model_path = saved_champion(spark, tables_dir)
     accepted = batches.ingest(tables.lead_batches(spark, tables_dir), keep_header=True)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from leadlens.operators import encoding, models, sampling
 from leadlens.schema import CANDIDATE_ORDER, CATEGORICAL_FEATURES, ID_COLUMNS, LABEL, NUMERIC_FEATURES
-from leadlens.session import scratch_path
-from leadlens.sources import tables
+from leadlens.session import cut_lineage, scratch_path
+from leadlens.sources import current_scores, tables
 
 
 def _leads(spark, tables_dir):
@@ -142,3 +142,33 @@ def predict_lead_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     leads = _leads(spark, tables_dir)
     enc = models.fit_encoding(leads)
     return models.fixed_weight_scores(enc.features(leads), enc.encoder, EXAMPLE_INTERCEPT, EXAMPLE_WEIGHTS)
+
+
+def backfill_lead_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the leads that have no current score, and add them to the current-score table.
+
+    A lead with several rows gets its highest score.  Scores that exist stay
+    as they are, so a second run on the completed table finds nothing to do.
+    """
+    leads = _leads(spark, tables_dir)
+    table = scratch_path(spark, "current_scores")
+    current = current_scores.upsert(spark, table, tables.lead_scores(spark, tables_dir))
+    new = cut_lineage(score_unscored(leads, current))
+    current_scores.upsert(spark, table, new)
+    return current.select("lead_id", "lead_score", F.lit(0).alias("backfilled")).unionByName(
+        new.select("lead_id", "lead_score", F.lit(1).alias("backfilled"))
+    )
+
+
+def score_unscored(leads: DataFrame, current: DataFrame) -> DataFrame:
+    """Example-model scores, as rows of a current-score table, of the lead ids that ``current`` lacks."""
+    enc = models.fit_encoding(leads)
+    unscored = leads.join(current.select("lead_id"), "lead_id", "left_anti")
+    scored = models.fixed_weight_scores(enc.features(unscored), enc.encoder, EXAMPLE_INTERCEPT, EXAMPLE_WEIGHTS)
+    return scored.groupBy("lead_id").agg(F.max("lead_score").alias("lead_score")).select(
+        "lead_id",
+        F.lit(None).cast("bigint").alias("run_id"),
+        F.lit("Example weights").alias("model_name"),
+        "lead_score",
+        F.current_timestamp().alias("scored_at"),
+    )

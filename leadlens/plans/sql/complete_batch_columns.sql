@@ -90,28 +90,28 @@ WITH med AS (
 )
 SELECT file_name, line_no, received_at,
   CASE WHEN list_contains(string_split(header, ','), 'deal_value_usd') THEN deal_value_usd ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'deal_value_usd') END AS deal_value_usd,
-  CASE WHEN list_contains(string_split(header, ','), 'customer_age') THEN customer_age ELSE CAST(round((SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'customer_age')) AS BIGINT) END AS customer_age,
+  CASE WHEN list_contains(string_split(header, ','), 'customer_age') THEN CAST(customer_age AS DOUBLE) ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'customer_age') END AS customer_age,
   CASE WHEN list_contains(string_split(header, ','), 'customer_annual_income') THEN customer_annual_income ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'customer_annual_income') END AS customer_annual_income,
-  CASE WHEN list_contains(string_split(header, ','), 'customer_credit_score') THEN customer_credit_score ELSE CAST(round((SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'customer_credit_score')) AS BIGINT) END AS customer_credit_score,
-  CASE WHEN list_contains(string_split(header, ','), 'customer_existing_products_count') THEN customer_existing_products_count ELSE CAST(round((SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'customer_existing_products_count')) AS BIGINT) END AS customer_existing_products_count,
+  CASE WHEN list_contains(string_split(header, ','), 'customer_credit_score') THEN CAST(customer_credit_score AS DOUBLE) ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'customer_credit_score') END AS customer_credit_score,
+  CASE WHEN list_contains(string_split(header, ','), 'customer_existing_products_count') THEN CAST(customer_existing_products_count AS DOUBLE) ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'customer_existing_products_count') END AS customer_existing_products_count,
   CASE WHEN list_contains(string_split(header, ','), 'customer_relationship_tenure_years') THEN customer_relationship_tenure_years ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'customer_relationship_tenure_years') END AS customer_relationship_tenure_years,
   CASE WHEN list_contains(string_split(header, ','), 'customer_debt_to_income_ratio') THEN customer_debt_to_income_ratio ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'customer_debt_to_income_ratio') END AS customer_debt_to_income_ratio,
   CASE WHEN list_contains(string_split(header, ','), 'sales_rep_experience_years') THEN sales_rep_experience_years ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'sales_rep_experience_years') END AS sales_rep_experience_years,
   CASE WHEN list_contains(string_split(header, ','), 'sales_rep_monthly_quota_usd') THEN sales_rep_monthly_quota_usd ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'sales_rep_monthly_quota_usd') END AS sales_rep_monthly_quota_usd,
   CASE WHEN list_contains(string_split(header, ','), 'sales_rep_ytd_quota_attainment_pct') THEN sales_rep_ytd_quota_attainment_pct ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'sales_rep_ytd_quota_attainment_pct') END AS sales_rep_ytd_quota_attainment_pct,
   CASE WHEN list_contains(string_split(header, ','), 'first_contact_response_hrs') THEN first_contact_response_hrs ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'first_contact_response_hrs') END AS first_contact_response_hrs,
-  CASE WHEN list_contains(string_split(header, ','), 'days_in_pipeline') THEN days_in_pipeline ELSE CAST(round((SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'days_in_pipeline')) AS BIGINT) END AS days_in_pipeline,
-  CASE WHEN list_contains(string_split(header, ','), 'num_total_touchpoints') THEN num_total_touchpoints ELSE CAST(round((SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'num_total_touchpoints')) AS BIGINT) END AS num_total_touchpoints,
-  CASE WHEN list_contains(string_split(header, ','), 'num_calls_made') THEN num_calls_made ELSE CAST(round((SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'num_calls_made')) AS BIGINT) END AS num_calls_made,
-  CASE WHEN list_contains(string_split(header, ','), 'num_emails_sent') THEN num_emails_sent ELSE CAST(round((SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'num_emails_sent')) AS BIGINT) END AS num_emails_sent,
-  CASE WHEN list_contains(string_split(header, ','), 'num_meetings_held') THEN num_meetings_held ELSE CAST(round((SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'num_meetings_held')) AS BIGINT) END AS num_meetings_held,
-  CASE WHEN list_contains(string_split(header, ','), 'proposal_sent') THEN proposal_sent ELSE CAST(round((SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'proposal_sent')) AS BIGINT) END AS proposal_sent,
-  CASE WHEN list_contains(string_split(header, ','), 'needs_analysis_completed') THEN needs_analysis_completed ELSE CAST(round((SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'needs_analysis_completed')) AS BIGINT) END AS needs_analysis_completed,
-  CASE WHEN list_contains(string_split(header, ','), 'competitor_present') THEN competitor_present ELSE CAST(round((SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'competitor_present')) AS BIGINT) END AS competitor_present,
+  CASE WHEN list_contains(string_split(header, ','), 'days_in_pipeline') THEN CAST(days_in_pipeline AS DOUBLE) ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'days_in_pipeline') END AS days_in_pipeline,
+  CASE WHEN list_contains(string_split(header, ','), 'num_total_touchpoints') THEN CAST(num_total_touchpoints AS DOUBLE) ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'num_total_touchpoints') END AS num_total_touchpoints,
+  CASE WHEN list_contains(string_split(header, ','), 'num_calls_made') THEN CAST(num_calls_made AS DOUBLE) ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'num_calls_made') END AS num_calls_made,
+  CASE WHEN list_contains(string_split(header, ','), 'num_emails_sent') THEN CAST(num_emails_sent AS DOUBLE) ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'num_emails_sent') END AS num_emails_sent,
+  CASE WHEN list_contains(string_split(header, ','), 'num_meetings_held') THEN CAST(num_meetings_held AS DOUBLE) ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'num_meetings_held') END AS num_meetings_held,
+  CASE WHEN list_contains(string_split(header, ','), 'proposal_sent') THEN CAST(proposal_sent AS DOUBLE) ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'proposal_sent') END AS proposal_sent,
+  CASE WHEN list_contains(string_split(header, ','), 'needs_analysis_completed') THEN CAST(needs_analysis_completed AS DOUBLE) ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'needs_analysis_completed') END AS needs_analysis_completed,
+  CASE WHEN list_contains(string_split(header, ','), 'competitor_present') THEN CAST(competitor_present AS DOUBLE) ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'competitor_present') END AS competitor_present,
   CASE WHEN list_contains(string_split(header, ','), 'discount_offered_pct') THEN discount_offered_pct ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'discount_offered_pct') END AS discount_offered_pct,
-  CASE WHEN list_contains(string_split(header, ','), 'manager_escalated') THEN manager_escalated ELSE CAST(round((SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'manager_escalated')) AS BIGINT) END AS manager_escalated,
-  CASE WHEN list_contains(string_split(header, ','), 'customer_objection_raised') THEN customer_objection_raised ELSE CAST(round((SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'customer_objection_raised')) AS BIGINT) END AS customer_objection_raised,
-  CASE WHEN list_contains(string_split(header, ','), 'follow_up_consistency_score') THEN follow_up_consistency_score ELSE CAST(round((SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'follow_up_consistency_score')) AS BIGINT) END AS follow_up_consistency_score,
+  CASE WHEN list_contains(string_split(header, ','), 'manager_escalated') THEN CAST(manager_escalated AS DOUBLE) ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'manager_escalated') END AS manager_escalated,
+  CASE WHEN list_contains(string_split(header, ','), 'customer_objection_raised') THEN CAST(customer_objection_raised AS DOUBLE) ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'customer_objection_raised') END AS customer_objection_raised,
+  CASE WHEN list_contains(string_split(header, ','), 'follow_up_consistency_score') THEN CAST(follow_up_consistency_score AS DOUBLE) ELSE (SELECT coalesce(m, 0.0) FROM med WHERE column_name = 'follow_up_consistency_score') END AS follow_up_consistency_score,
   CASE WHEN list_contains(string_split(header, ','), 'lead_source') THEN lead_source ELSE coalesce((SELECT m FROM mode WHERE column_name = 'lead_source'), '') END AS lead_source,
   CASE WHEN list_contains(string_split(header, ','), 'product_category') THEN product_category ELSE coalesce((SELECT m FROM mode WHERE column_name = 'product_category'), '') END AS product_category,
   CASE WHEN list_contains(string_split(header, ','), 'product_sub_category') THEN product_sub_category ELSE coalesce((SELECT m FROM mode WHERE column_name = 'product_sub_category'), '') END AS product_sub_category,

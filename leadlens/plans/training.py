@@ -11,17 +11,19 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.rules import predicted_class, priority_tier_batch
 from leadlens.operators import evaluation, models, profile, sampling
 from leadlens.operators.encoding import Profile, prepare
 from leadlens.schema import CANDIDATE_ORDER, LABEL
-from leadlens.session import scratch_path
+from leadlens.session import cut_lineage, scratch_path
 from leadlens.sources import artifacts, tables
+from leadlens.sources.csv_files import file_headers, read_leads_csv
 
 
 @dataclass
@@ -124,6 +126,57 @@ def train_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_training(spark, tables.leads(spark, tables_dir), out).scores
 
 
+def publish_run(spark: SparkSession, result: TrainingResult, tables_dir: str) -> int:
+    """Append a finished training to the run tables that the dashboard reads; returns its run id.
+
+    Rows stored before stay as they are.  The scores go last: the dashboard
+    shows a run's scores only once its other rows exist.
+    """
+    stored = {name: tables.read_table(spark, tables_dir, name) for name in ("model_runs", "feature_importances", "lead_scores")}
+    runs = stored["model_runs"].agg(F.max("run_id").alias("run_id"), F.max("trained_at").alias("at")).first()
+    scores = stored["lead_scores"].agg(F.max("run_id").alias("run_id"), F.max("scored_at").alias("at")).first()
+    explained = stored["feature_importances"].agg(F.max("run_id").alias("run_id")).first()
+    run_id = 1 + max(row["run_id"] or 0 for row in (runs, scores, explained))
+    at = max([datetime.now(), *[row["at"] + timedelta(seconds=1) for row in (runs, scores) if row["at"]]])
+
+    sizes = {row["split"]: row["count"] for row in spark.read.parquet(os.path.join(result.out_dir, "split")).groupBy("split").count().collect()}
+    board = result.leaderboard.withColumns({"trained_at": F.lit(at), "n_train": F.lit(sizes.get("train", 0)), "n_test": F.lit(sizes.get("test", 0))})
+    importance = result.importance.select(F.col("feature").alias("Feature"), F.col("importance").alias("Importance"))
+    scored = result.scores.select("lead_id", F.lit(result.champion).alias("model_name"), "lead_score", F.lit(at).alias("scored_at"))
+    for name, rows in (("model_runs", board), ("feature_importances", importance), ("lead_scores", scored)):
+        fields = stored[name].schema.fields
+        new = rows.withColumn("run_id", F.lit(run_id)).select(*[F.col(f.name).cast(f.dataType) for f in fields])
+        new.write.mode("append").parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    return run_id
+
+
+def retrain_and_publish(spark: SparkSession, leads_csv: str, tables_dir: str, out_dir: str) -> DataFrame:
+    """Retrain from CSV files of labelled leads, and publish the run beside the earlier ones.
+
+    Refuses files without the label column.  Returns the new run's rows as
+    stored: metrics, rank and champion of the candidates, and the number of
+    scores written.
+    """
+    for header in file_headers(spark, leads_csv):
+        if LABEL not in [name.strip('"') for name in header.split(",")]:
+            raise ValueError(f"cannot train: a file in {leads_csv} has no '{LABEL}' column")
+    leads = cut_lineage(read_leads_csv(spark, leads_csv))
+    run_id = publish_run(spark, run_training(spark, leads, out_dir), tables_dir)
+    runs = tables.model_runs(spark, tables_dir).where(F.col("run_id") == run_id)
+    written = tables.lead_scores(spark, tables_dir).where(F.col("run_id") == run_id).count()
+    # One row per candidate.
+    rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("roc_auc"), evaluation.candidate_rank()))
+    return runs.select(
+        "model", "run_id", "accuracy", "precision", "recall", "f1_score", "roc_auc", rank.alias("rank"), "n_train", "n_test"
+    ).select(
+        *["model", "run_id", "accuracy", "precision", "recall", "f1_score", "roc_auc", "rank"],
+        F.when(F.col("rank") == 1, 1).otherwise(0).alias("is_champion"),
+        "n_train",
+        "n_test",
+        F.lit(written).cast("bigint").alias("scores_written"),
+    )
+
+
 def train_champion(spark: SparkSession, leads: DataFrame, out_dir: str, candidates=CANDIDATE_ORDER) -> str:
     """Fit the candidates, save the best on the holdout, and return its model path."""
     return run_training(spark, leads, out_dir, "quick", tuple(candidates)).model_path

@@ -11,12 +11,12 @@ span lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadlens.functions.parsing import NULL_TOKENS
-from leadlens.schema import LEADS_SCHEMA
+from leadlens.functions.parsing import DECIMAL_NUMBER, NULL_TOKENS, integral_value, strip_blanks
+from leadlens.schema import FEATURES, LEAD_BATCHES_SCHEMA, LEADS_SCHEMA
 
 CSV_GLOB = "*.csv"
 
@@ -50,6 +50,15 @@ def file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return groups
 
 
+def _typed(cell: Column, kind: T.DataType) -> Column:
+    """A cell as a value of its column; common writers give integers as '41.0' where a column has gaps."""
+    if isinstance(kind, T.StringType):
+        return cell
+    text = strip_blanks(cell)
+    number = F.when(text.rlike(DECIMAL_NUMBER), text)
+    return integral_value(number) if isinstance(kind, T.LongType) else number.try_cast(kind)
+
+
 def read_lead_files(spark: SparkSession, path: str, schema: T.StructType = LEADS_SCHEMA) -> DataFrame:
     """Read lead CSV files (only names ending in '.csv') with any subset of columns.
 
@@ -70,7 +79,7 @@ def read_lead_files(spark: SparkSession, path: str, schema: T.StructType = LEADS
         raw = raw.unionByName(p, allowMissingColumns=True)
     cells = {c: F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)) for c in raw.columns if c != "file_name"}
     known = [
-        (cells[f.name].try_cast(f.dataType) if f.name in cells else F.lit(None).cast(f.dataType)).alias(f.name)
+        (_typed(cells[f.name], f.dataType) if f.name in cells else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ]
     extra = [cells[c].alias(c) for c in raw.columns if c not in schema.fieldNames() and c != "file_name"]
@@ -82,6 +91,54 @@ def read_leads_csv(spark: SparkSession, path: str, schema: T.StructType = LEADS_
     return read_lead_files(spark, path, schema).drop("file_name")
 
 
+#: One record: cells in quotes may hold line breaks, and quotes inside them are doubled.
+RECORD = r'''((?:[^"\r\n]++|"(?:[^"]++|"")*+"|\r(?!\n))*+)(?:\r?\n|\z)'''
+#: One cell with the comma before it.
+CELL = r''',("(?:[^"]++|"")*+"|[^,]*+)'''
+
+
+def _cells(record: Column) -> Column:
+    """Cell texts of a record, without their quotes."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL), F.lit(1))
+
+    def bare(cell: Column) -> Column:
+        inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), inner).otherwise(cell)
+
+    return F.transform(found, bare)
+
+
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """Records of raw CSV files (``file_name``, ``received_at``, ``content``) as batch lines.
+
+    Each delivery of a '.csv' file is read once.  Columns are bound by the
+    file's own header, its first record; ``line_no`` counts records, the
+    header being 1.  A column that the file lacks, and an empty cell, is
+    null.  A file is one value of the table, so it is split by one task; its
+    records are typed and scored as rows.
+    """
+    names = [f.name for f in LEAD_BATCHES_SCHEMA.fields[4:]]
+    texts = (
+        files.where(F.col("file_name").endswith(".csv"))
+        .dropDuplicates(["file_name", "received_at"])
+        .select("file_name", "received_at", F.regexp_replace(F.col("content").cast("string"), "^\uFEFF", "").alias("text"))
+    )
+    # The pattern also matches the empty end of the text, once.
+    records = texts.select("file_name", "received_at", F.regexp_extract_all("text", F.lit(RECORD), F.lit(1)).alias("records"))
+    headed = records.withColumn("columns", _cells(F.get("records", F.lit(0))))
+    body = F.slice("records", F.lit(2), F.greatest(F.size("records") - 2, F.lit(0)))
+    places = F.array(*[F.array_position("columns", F.lit(c)).cast("int") - 1 for c in names])
+    rows = headed.select("file_name", "received_at", F.array_join("columns", ",").alias("header"), places.alias("places"), F.posexplode(body).alias("at", "record"))
+    cells = rows.withColumn("cells", _cells(F.col("record")))
+
+    def cell(i: int, name: str) -> Column:
+        text = F.get("cells", F.get("places", F.lit(i)))
+        missing = text.isin("") if name in FEATURES else text.isin(*NULL_TOKENS)
+        return F.when(~missing, text).alias(name)
+
+    return cells.select("file_name", (F.col("at") + 2).cast("bigint").alias("line_no"), "received_at", "header", *[cell(i, c) for i, c in enumerate(names)])
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV files with a header, quotes escaped by doubling.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("leads", "lead_batches", "lead_scores", "model_runs", "feature_importances")
+TABLES = ("leads", "lead_batches", "lead_files", "lead_scores", "model_runs", "feature_importances")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,6 +59,10 @@ def lead_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "lead_batches")
 
 
+def lead_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "lead_files")
+
+
 def lead_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "lead_scores")
 

@@ -25,18 +25,18 @@ def test_advice_follows_the_one_lead_rules(spark, sf001):
         want = []
         c, h, cr = x["follow_up_consistency_score"], x["first_contact_response_hrs"], x["customer_credit_score"]
         if c < 50:
-            want.append("low_follow_up")
+            want.append("follow_up_low")
         elif c > 75:
-            want.append("high_follow_up")
+            want.append("follow_up_high")
         if h > 24:
-            want.append("slow_response")
+            want.append("response_slow")
         elif h < 4:
-            want.append("fast_response")
+            want.append("response_fast")
         if cr < 600:
-            want.append("low_credit")
+            want.append("credit_low")
         elif cr >= 720:
-            want.append("high_credit")
-        assert r["factor_codes"] == (want or ["neutral"])
+            want.append("credit_high")
+        assert r["factor_codes"] == (want or ["standard"])
         assert r["key_factors"] == [FACTOR_TEXT[k] for k in r["factor_codes"]]
         assert all(v is not None for v in x.asDict().values())
 

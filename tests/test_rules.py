@@ -40,10 +40,10 @@ def test_key_factors(spark):
     df = spark.createDataFrame(rows, "follow_up_consistency_score long, first_contact_response_hrs double, customer_credit_score long")
     got = [r[0] for r in df.select(key_factor_codes()).collect()]
     assert got == [
-        ["neutral"],
-        ["neutral"],
-        ["low_follow_up", "slow_response", "low_credit"],
-        ["high_follow_up", "fast_response", "high_credit"],
+        ["standard"],
+        ["standard"],
+        ["follow_up_low", "response_slow", "credit_low"],
+        ["follow_up_high", "response_fast", "credit_high"],
     ]
 
 
