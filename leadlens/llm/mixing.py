@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlens.llm.rows import keyed, running_total, words_of
+from leadlens.llm.rows import fields, keyed, numbered, running_total, words_of
 from leadlens.session import cut_lineage
 
 BLOCK_WORDS = 1024
@@ -108,10 +108,13 @@ def deal_places(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks
     return places.select("source", "pass", block.alias("block"), words.alias("words"), F.floor(spot / shard_blocks).alias("shard"))
 
 
-def lay_out(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """``row_id``, ``doc_id``, ``source``, ``size`` (words) and ``start``, the words before the document in its source."""
-    body = F.coalesce(F.col(text), F.lit(""))
-    sized = cut_lineage(keyed(docs, doc_id=doc_id, source=source, size=F.size(words_of(body)).cast("long"), order=F.xxhash64(F.col(doc_id), body)))
+def lay_out(rows: DataFrame) -> DataFrame:
+    """``row_id``, ``doc_id``, ``source``, ``size`` (words) and ``start``, the words before the document in its source.
+
+    ``rows`` has row_id, doc_id, source and text.
+    """
+    body = F.coalesce("text", F.lit(""))
+    sized = cut_lineage(rows.select("row_id", "doc_id", "source", F.size(words_of(body)).cast("long").alias("size"), F.xxhash64("doc_id", body).alias("order")))
     return running_total(sized, ["source"], ["order", "doc_id", "size", "row_id"], F.col("size"), "start").drop("order")
 
 
@@ -129,9 +132,9 @@ def taken_ranges(laid: DataFrame, places: DataFrame, block_words: int = BLOCK_WO
     return ranges.where(F.col("to") > F.col("from"))
 
 
-def plan_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
+def plan_mix(rows: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """Documents with ``size``, ``source_size`` and ``target``, and the ranges that the mix takes of them."""
-    laid = cut_lineage(lay_out(docs, doc_id, text, source))
+    laid = cut_lineage(lay_out(rows))
     targets = source_targets(laid.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = cut_lineage(targets)
     ranges = taken_ranges(laid, deal_places(targets, block_words), block_words)
@@ -139,23 +142,23 @@ def plan_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
     return laid.join(named, F.col("source").eqNullSafe(F.col("of"))).drop("of", "start"), ranges
 
 
-def measure_mix(docs: DataFrame, **names) -> DataFrame:
+def measure_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", block_words: int = BLOCK_WORDS) -> DataFrame:
     """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken`` of every document."""
-    sized, ranges = plan_mix(docs, **names)
+    sized, ranges = plan_mix(keyed(docs, doc_id=doc_id, text=text, source=source), block_words)
     taken = ranges.groupBy("row_id").agg(F.sum(F.col("to") - F.col("from")).alias("taken"))
     return sized.join(taken, "row_id", "left").select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
-def mix(docs: DataFrame, text: str = "text", length: str = "n_chars", **names) -> DataFrame:
+def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", length: str = "n_chars", block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` as the mix takes them: a row per pass, with the words taken in that pass.
 
     A document taken whole keeps its text as it is; of others the words taken
     are joined by spaces, and ``length`` is brought up to date where it exists.
     """
-    sized, ranges = plan_mix(docs, text=text, **names)
+    rows = numbered(docs)
+    sized, ranges = plan_mix(fields(rows, doc_id=doc_id, text=text, source=source), block_words)
     passes = ranges.groupBy("row_id", "pass").agg(F.array_sort(F.collect_list(F.struct("from", "to"))).alias("ranges"), F.sum(F.col("to") - F.col("from")).alias("taken"))
     passes = passes.join(sized.select("row_id", "size"), "row_id")
-    row = docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("doc"))
     body = F.col(f"doc.`{text}`")
 
     def cut(words: Column) -> Column:
@@ -163,6 +166,6 @@ def mix(docs: DataFrame, text: str = "text", length: str = "n_chars", **names) -
         return F.array_join(F.flatten(parts), " ")
 
     part = F.get(F.transform(F.array(words_of(body)), lambda w: cut(w)), F.lit(0))
-    mixed = row.join(passes, "row_id").withColumn("text", F.when(F.col("taken") == F.col("size"), body).otherwise(part))
+    mixed = rows.join(passes, "row_id").withColumn("text", F.when(F.col("taken") == F.col("size"), body).otherwise(part))
     new = {text: F.col("text"), length: F.length("text").cast(dict(docs.dtypes).get(length, "long"))}
     return mixed.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])

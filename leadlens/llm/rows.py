@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadlens.session import scratch_path
+
 #: A word is a run of characters other than these ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -32,12 +34,29 @@ def keyed(docs: DataFrame, **columns: Column | str) -> DataFrame:
     """``row_id`` plus the named columns of ``docs``.
 
     Ids may repeat or be null in a corpus, so operators that bring results
-    back to rows use ``row_id``.  It is stable as long as ``docs`` is a scan
-    of a stored table; callers that use it twice store the result first.
+    back to rows use ``row_id``.  It holds for one scan only: callers that use
+    it twice store the result first.
     """
     return docs.select(F.monotonically_increasing_id().alias("row_id"), *[F.expr(f"`{c}`").alias(n) if isinstance(c, str) else c.alias(n) for n, c in columns.items()])
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """A stored copy of ``docs``: ``row_id``, and the whole row as ``doc``.
+
+    Spark cuts a scan into partitions by the executors at hand, so ids given
+    in two scans need not agree once an executor is lost.  Operators that
+    bring results back to whole rows read both from this copy.
+    """
+    path = scratch_path(docs.sparkSession, "rows")
+    docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("doc")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def fields(rows: DataFrame, **columns: str) -> DataFrame:
+    """``row_id`` plus the named columns of the rows that ``numbered`` stored."""
+    return rows.select("row_id", *[F.col("doc").getField(c).alias(n) for n, c in columns.items()])
+
+
 def running_total(df: DataFrame, group: list[str], order: list[str], value: Column, name: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows before this one in its group.
 

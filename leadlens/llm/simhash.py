@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.llm.rows import keyed
+from leadlens.llm.rows import fields, keyed, numbered
 from leadlens.session import cut_lineage
 
 SHINGLE, SEED, MAX_BITS = 3, 42, 3
@@ -133,7 +133,11 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     ``first_id`` is the smallest id of the group (null only if all are), and
     ``first_row`` the row that has it.
     """
-    rows = cut_lineage(keyed(docs, doc_id=doc_id, print=fingerprint(F.col(text), shingle)))
+    return group_prints(cut_lineage(keyed(docs, doc_id=doc_id, print=fingerprint(F.col(text), shingle))), max_bits)
+
+
+def group_prints(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """The groups of a stored table of ``row_id``, ``doc_id`` and ``print``."""
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_id"))
     prints = cut_lineage(rows.groupBy("print").agg(first.alias("first")))
     roots = components(find_links(prints.select("print"), max_bits))
@@ -145,6 +149,7 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 def keep_one(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of near copies, the one with the smallest id."""
-    dropped = group_near_copies(docs, doc_id, text).where("row_id != first_row").select("row_id")
-    row = docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("doc"))
-    return row.join(dropped, "row_id", "left_anti").select("doc.*")
+    rows = numbered(docs)
+    prints = cut_lineage(fields(rows, doc_id=doc_id, text=text).select("row_id", "doc_id", fingerprint(F.col("text")).alias("print")))
+    dropped = group_prints(prints).where("row_id != first_row").select("row_id")
+    return rows.join(dropped, "row_id", "left_anti").select("doc.*")

@@ -3,6 +3,7 @@
 import os
 
 import corpus_pipeline
+from leadlens.llm import mixing, simhash
 
 
 def prose(i, n=60):
@@ -30,3 +31,20 @@ def test_documents_go_through_all_stages(spark, tmp_path):
     assert left[3] == left[4]
     assert docs.where("not exact").count() == 0
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == docs.count()
+
+
+def test_rows_stay_themselves_when_scans_are_cut_anew(spark, tmp_path):
+    rows = [(i, prose(i // 2), "s", 0) for i in range(60)]
+    path = os.path.join(tmp_path, "documents.parquet")
+    spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long").repartition(6, "doc_id").write.parquet(path)
+    kept, mixed = simhash.keep_one(spark.read.parquet(path)), mixing.mix(spark.read.parquet(path), block_words=16)
+    # With fewer executors than before, a scan has fewer partitions.
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert sorted(r.doc_id for r in kept.collect()) == [*range(0, 60, 2)]
+        words = [w for r in mixed.collect() for w in r.text.split()]
+        assert sorted(words) == sorted(w for r in rows for w in r[1].split())
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+        spark.conf.unset("spark.sql.files.minPartitionNum")
