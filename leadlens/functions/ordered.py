@@ -1,8 +1,7 @@
 """Running totals and exact quantiles without a single-task global window.
 
 A window with no partition key runs in one task.  Instead, rows are cut into
-buckets that are contiguous in the sort order (bounds from an approximate
-quantile pass, or the top bits of a uniform hash).  Per-bucket totals form a
+buckets that are contiguous in the sort order.  Per-bucket totals form a
 small table whose prefix sums are broadcast back as offsets, and the running
 sum inside each bucket is an ordinary partitioned window.  The broadcast
 table has at most ``groups x buckets`` rows.
@@ -15,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+from leadlens.session import cut_lineage
+
 BUCKET = "__bucket"
 
 
@@ -23,50 +23,15 @@ def _cols(xs) -> list:
     return [xs] if isinstance(xs, (str, Column)) else list(xs)
 
 
-def bucket_of(key: Column, bounds: Sequence[float]) -> Column:
-    """Number of ``bounds`` at or below ``key``, as a balanced CASE tree.
+def in_ranges(df: DataFrame, key: str, group_cols: Sequence[str] = ()) -> DataFrame:
+    """``df``, stored in ranges of ``key`` within the groups, with the number of each row's range as ``__bucket``.
 
-    Each row does about log2(len(bounds)) comparisons inside generated code.
+    The number never falls as ``key`` rises, and equal keys share a range.
+    Spark draws the ranges as it does for a sort: there are as many as shuffle
+    partitions, or fewer for a small table, so tasks keep their size when the
+    table and the cluster grow.
     """
-    b = sorted(set(float(x) for x in bounds))
-
-    def rec(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < F.lit(b[mid]), rec(lo, mid)).otherwise(rec(mid + 1, hi))
-
-    return rec(0, len(b))
-
-
-def quantile_buckets(
-    df: DataFrame,
-    key: str,
-    group_cols: Sequence[str] = (),
-    n_buckets: int = DEFAULT_BUCKETS,
-    accuracy: int = 10000,
-) -> DataFrame:
-    """Add ``__bucket``: non-decreasing in ``key`` within each group.
-
-    Bounds come from one approximate-quantile pass; they are small
-    (groups x buckets numbers) and become literals of the bucket expression.
-    ``key`` must be numeric and non-null.
-    """
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    group_cols = list(group_cols)
-    k = F.col(key).cast("double")
-    bounds_expr = F.percentile_approx(k, probs, accuracy).alias("b")
-    if not group_cols:
-        row = df.agg(bounds_expr).first()
-        return df.withColumn(BUCKET, bucket_of(k, row["b"] or []))
-    rows = df.groupBy(*group_cols).agg(bounds_expr).collect()
-    expr = F.lit(0)
-    for r in rows:
-        match = F.lit(True)
-        for g in group_cols:
-            match = match & F.col(g).eqNullSafe(F.lit(r[g]))
-        expr = F.when(match, bucket_of(k, r["b"] or [])).otherwise(expr)
-    return df.withColumn(BUCKET, expr)
+    return cut_lineage(df.repartitionByRange(*group_cols, key).withColumn(BUCKET, F.spark_partition_id()))
 
 
 def running_totals(

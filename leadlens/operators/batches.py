@@ -27,8 +27,12 @@ CSV_SUFFIX = ".csv"
 
 
 def readable(batches: DataFrame) -> DataFrame:
-    """Lines of files whose name ends in '.csv' (case-sensitive), each delivery once."""
-    return batches.where(F.col("file_name").endswith(CSV_SUFFIX)).dropDuplicates(list(KEY))
+    """Lines of files whose name ends in '.csv' (case-sensitive), each delivery once.
+
+    Rows equal in the key are full copies, so whole rows are compared: that
+    hashes them, where keeping the first row of each key would sort them.
+    """
+    return batches.where(F.col("file_name").endswith(CSV_SUFFIX)).distinct()
 
 
 def skipped_files(batches: DataFrame) -> DataFrame:
@@ -127,9 +131,8 @@ def quality_report(batches: DataFrame, leads: DataFrame) -> DataFrame:
     """Per feature column: cells named by the header, missing, padded,
     unparsable (numeric) and unseen (categorical, exact text) counts.
 
-    Unseen values are found with one join of the long cell table against
-    the (column, value) domain of leads, a table bounded by the category
-    domains.
+    Cells are counted per column and text before the join with the values
+    of leads, so a column's many equal or empty cells reach it as one row.
     """
     from leadlens.functions.parsing import integral_value
 
@@ -171,14 +174,18 @@ def quality_report(batches: DataFrame, leads: DataFrame) -> DataFrame:
     from leadlens.operators.profile import category_domains
 
     domain = category_domains(leads).select("column_name", F.col("value").alias("text"), F.lit(True).alias("seen"))
-    flagged = long.join(domain, ["column_name", "text"], "left")
     present = ~F.col("missing")
-    counts = flagged.groupBy("column_name").agg(
+    per_text = long.groupBy("column_name", "text").agg(
         F.count(F.lit(1)).alias("cells"),
         F.count_if(F.col("missing")).alias("missing"),
         F.count_if(present & F.col("padded")).alias("padded"),
         F.count_if(present & F.col("bad")).alias("unparsable"),
-        F.count_if(present & F.col("text").isNotNull() & F.col("seen").isNull()).alias("unseen"),
+        F.count_if(present & F.col("text").isNotNull()).alias("shown"),
+    )
+    flagged = per_text.join(domain, ["column_name", "text"], "left")
+    counts = flagged.groupBy("column_name").agg(
+        *[F.sum(c).alias(c) for c in ("cells", "missing", "padded", "unparsable")],
+        F.sum(F.when(F.col("seen").isNull(), F.col("shown"))).alias("unseen"),
     )
     spark = batches.sparkSession
     all_cols = spark.createDataFrame([(c,) for c in FEATURES], "column_name string")

@@ -5,14 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.functions.ordered import BUCKET, quantile_buckets, running_totals
+from leadlens.functions.ordered import BUCKET, in_ranges, running_totals
 from leadlens.functions.parsing import names_column
 from leadlens.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from leadlens.session import cut_lineage
 
-#: Distinct values that one task orders.
-VALUES_PER_BUCKET = 500_000
-
 
 def _cells(df: DataFrame, columns: tuple, kind: str, *keep) -> DataFrame:
     """Long table of the present cells of some columns."""
@@ -47,10 +44,8 @@ def numeric_drift(incoming: DataFrame, leads: DataFrame, columns: tuple = NUMERI
     Between two incoming values only the share of leads moves, and it only
     grows, so the greatest distance lies at an incoming value or just before one.
     """
-    counts = cut_lineage(_value_counts(incoming, leads, columns, "double"))
-    buckets = 2 + counts.count() // VALUES_PER_BUCKET
-    cut = quantile_buckets(counts, "value", ["column_name"], buckets)
-    of_leads = running_totals(cut, "value", ["base"], ["column_name"])
+    counts = in_ranges(_value_counts(incoming, leads, columns, "double"), "value", ["column_name"])
+    of_leads = running_totals(counts, "value", ["base"], ["column_name"])
     monthly = of_leads.select("column_name", "value", BUCKET, "base", "cum_base", F.inline("months"))
     both = _with_sizes(running_totals(monthly, "value", ["n"], ["column_name", "month"]), counts)
     at = F.abs(F.col("cum_n") / F.col("n_month") - F.col("cum_base") / F.col("n_base"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.features import present
-from leadlens.functions.ordered import BUCKET, exact_quantiles, quantile_buckets, running_totals
+from leadlens.functions.ordered import BUCKET, exact_quantiles, in_ranges, running_totals
 from leadlens.functions.rules import predicted_class
 from leadlens.operators.runs import candidate_rank
 from leadlens.schema import TIERS
@@ -111,13 +111,10 @@ def score_groups(pairs: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
 
     Adds ``pos, neg, cum_pos, cum_neg`` (inclusive, ascending by score).
     """
-    from leadlens.session import cut_lineage
-
     g = pairs.groupBy(*group_cols, "score").agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
     )
-    g = quantile_buckets(cut_lineage(g), "score", group_cols)
-    return running_totals(g, ["score"], ["pos", "neg"], group_cols)
+    return running_totals(in_ranges(g, "score", group_cols), ["score"], ["pos", "neg"], group_cols)
 
 
 def roc_auc(pairs: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -197,13 +194,10 @@ def roc_curve(pairs: DataFrame, drop_intermediate: bool = True) -> DataFrame:
     difference of the cumulative FP or TP count is non-zero, i.e. its
     score's (pos, neg) counts differ from those of the next lower score.
     """
-    from leadlens.session import cut_lineage
-
     g = pairs.groupBy("score").agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
     )
-    g = quantile_buckets(cut_lineage(g), "score")
-    g = _previous_in_order(g, [], ["pos", "neg"])
+    g = _previous_in_order(in_ranges(g, "score"), [], ["pos", "neg"])
     lowest = F.col("prev_pos").isNull()
     bend = (F.col("prev_pos") != F.col("pos")) | (F.col("prev_neg") != F.col("neg"))
     keep = (lowest | bend) if drop_intermediate else F.lit(True)

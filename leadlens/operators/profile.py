@@ -155,30 +155,21 @@ def box_stats(df: DataFrame, features: Sequence[str] = BOX_FEATURES, by: str = L
 def correlations(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pairwise-complete Pearson r for every unordered pair, in one pass.
 
-    ``regr_*`` aggregates skip rows where either side is null and merge
-    stably; a constant side gives a zero sum of squares and so a null r.
+    Rows where either side is missing do not count.  A constant side has no
+    spread, and so a null r.  Each task sums up its own rows, so one row per
+    pair and task is shuffled.
     """
     clean = df.select(*[_clean(df, c).cast("double").alias(c) for c in columns])
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        aggs += [
-            F.regr_count(F.col(b), F.col(a)).alias(f"n{k}"),
-            F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy{k}"),
-            F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx{k}"),
-            F.regr_syy(F.col(b), F.col(a)).alias(f"syy{k}"),
-        ]
-    sums = clean.agg(*aggs)
-
-    def r(k):
-        den = F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}"))
-        return F.when((F.col(f"n{k}") >= 2) & (den > 0), F.col(f"sxy{k}") / den)
-
-    rows = [
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"n{k}").alias("n"), r(k).alias("r"))
-        for k, (a, b) in enumerate(pairs)
-    ]
-    return sums.select(F.inline(F.array(*rows)))
+    cells = F.array(*[F.struct(F.lit(k).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b")) for k, (a, b) in enumerate(pairs)])
+    sums = clean.select(F.inline(cells)).groupBy("pair").agg(
+        F.regr_count("b", "a").alias("n"), F.regr_sxy("b", "a").alias("sxy"), F.regr_sxx("b", "a").alias("sxx"), F.regr_syy("b", "a").alias("syy")
+    )
+    spread = F.sqrt(F.col("sxx") * F.col("syy"))
+    names = df.sparkSession.createDataFrame([(k, a, b) for k, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string")
+    return names.join(sums, "pair", "left").select(
+        "col_a", "col_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), F.when((F.col("n") >= 2) & (spread > 0), F.col("sxy") / spread).alias("r")
+    )
 
 
 def categorical_long(df: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES, keep: Sequence[str] = ()) -> DataFrame:

@@ -92,18 +92,18 @@ def score_batch_lines(spark: SparkSession, accepted: DataFrame, model_path: str)
 
 
 def saved_champion(spark: SparkSession, tables_dir: str) -> str:
-    """Path of a logistic champion fitted on the folder's leads and saved.
+    """Path of the champion trained on the folder's leads.
 
-    The champion is saved under the shared folder, keyed by the table
-    folder, and reused by later calls in the same shared folder: scoring
-    jobs over one table set share one fit.
+    It is saved under the shared folder and reused by later scoring jobs
+    until the lead table changes; then the next job trains a new one.
     """
     import hashlib
 
     from leadlens.plans.training import train_champion
     from leadlens.session import shared_dir
 
-    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    version = tables.version_of(spark, tables_dir, "leads")
+    key = hashlib.sha1(f"{tables_dir.rstrip('/')} {version}".encode()).hexdigest()[:16]
     out = os.path.join(shared_dir(spark), "champions", key)
     model = os.path.join(out, "model")
     try:

@@ -22,6 +22,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return with_session_timestamps(df)
 
 
+def version_of(spark: SparkSession, tables_dir: str, name: str) -> int:
+    """A number that changes with the files of a stored table; no column is read for it."""
+    path = os.path.join(tables_dir, f"{name}.parquet")
+    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0
+
+
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing was written there yet.
 
