@@ -5,7 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from leadlens.functions.ordered import exact_quantiles
+from leadlens.functions.ordered import BUCKET, exact_quantiles, in_ranges
 from leadlens.operators import browse, evaluation, profile, sampling, scores
 from leadlens.operators.profile import numeric_long
 from leadlens.plans import reports
@@ -212,3 +212,33 @@ def test_current_score_table_upserts_are_replay_safe(spark, sf001, tmp_path):
     last = current_scores.upsert(spark, path, stored.where(F.col("run_id") == run_ids[-1]))
     assert current_scores.latest_version(spark, path) == len(run_ids)
     assert _same(last, scores.merge_latest_scores(stored))
+
+
+def test_ranges_follow_the_order_and_the_shuffle_partitions(spark):
+    rows = spark.range(3000).select((F.col("id") % 3).alias("g"), F.floor(F.col("id") / 7).cast("double").alias("v"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = in_ranges(rows, "v", ["g"]).select("g", "v", BUCKET).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({r[BUCKET] for r in found}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = [r[BUCKET] for r in sorted(found)]
+    assert ordered == sorted(ordered)
+    assert len({(r.g, r.v) for r in found}) == len({tuple(r) for r in found})
+
+
+def test_constant_and_empty_columns_have_no_correlation(spark):
+    rows = spark.createDataFrame([(1.0, 2.0, 4.0, None), (1.0, 3.0, 6.0, None), (1.0, 4.0, 8.0, 5.0)], "a double, b double, c double, d double")
+    found = {(r.col_a, r.col_b): (r.n, r.r) for r in profile.correlations(rows, ["a", "b", "c", "d"]).collect()}
+    assert found[("a", "b")] == (3, None) and found[("b", "d")] == (1, None)
+    assert found[("b", "c")][0] == 3 and abs(found[("b", "c")][1] - 1) < 1e-12
+    assert {(r.n, r.r) for r in profile.correlations(rows.limit(0), ["a", "b"]).collect()} == {(0, None)}
+
+
+def test_a_table_has_a_new_version_after_a_write(spark, tmp_path):
+    path = str(tmp_path / "leads.parquet")
+    spark.range(3).write.parquet(path)
+    before = tables.version_of(spark, str(tmp_path), "leads")
+    assert tables.version_of(spark, str(tmp_path), "leads") == before
+    spark.range(3).write.mode("append").parquet(path)
+    assert tables.version_of(spark, str(tmp_path), "leads") != before
