@@ -27,7 +27,7 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure every document, and judge it by the rules and by its host's record."""
     docs = read_documents(spark, tables_dir).select("doc_id", "source", "text")
-    measured = cut_lineage(quality.measure(docs).select("doc_id", "source", *quality.MEASURES))
+    measured = cut_lineage(quality.measure(docs).select("doc_id", "source", "n_lines", *quality.MEASURES))
     judged = quality.judge(measured, quality.host_verdicts(measured, "source"), "source")
     return judged.select("doc_id", *quality.MEASURES, "base_failed", "kept", "host_rate")
 
