@@ -5,8 +5,8 @@ are counted over the whole corpus by distinct repositories and owners.  A
 value that many owners have is an example that people copy; one that stays
 with one or two owners looks like a live credential.
 
-Assignments, access keys and long hexadecimal strings are always reported.
-Further kinds are reported where the value looks live.
+Candidates of every kind are reported and masked; the counts only tell live
+credentials from examples.
 
 A null text counts as empty.  A null owner or repository counts as one owner
 or repository.  An empty table gives an empty result.
@@ -21,18 +21,18 @@ from leadlens.llm.rows import keyed
 from leadlens.session import cut_lineage
 
 #: Kinds in order of report: name, pattern, group with the value, least length of the value.
-ALWAYS = (
+GENERAL = (
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
 #: Public prefixes of providers' keys, signed web tokens and private key blocks.
-IF_LIVE = (
+ISSUED = (
     ("provider", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35})", 0, 1),
     ("jwt", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 1),
     ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----", 0, 1),
 )
-KINDS = ALWAYS + IF_LIVE
+KINDS = GENERAL + ISSUED
 
 #: A value that more owners than this have is a copied example.
 LIVE_OWNERS = 2
@@ -81,7 +81,7 @@ def ownership(found: DataFrame) -> DataFrame:
 
 
 def judge(found: DataFrame) -> DataFrame:
-    """Rows of ``found`` with spans that carry ``live`` and ``n_owners``; spans of further kinds stay only if live.
+    """Rows of ``found`` with spans that carry ``live``, ``n_owners`` and ``n_repos``.
 
     ``found`` has row_id, owner, repo and spans, and must be a stored table.
     """
@@ -89,8 +89,7 @@ def judge(found: DataFrame) -> DataFrame:
     each = some.select("row_id", F.inline("spans"))
     known = each.join(ownership(some), "value", "left")
     span = F.struct("start", "end", "rank", (F.col("n_owners") <= LIVE_OWNERS).alias("live"), "n_owners", "n_repos")
-    reported = (F.col("rank") < len(ALWAYS)) | (F.col("n_owners") <= LIVE_OWNERS)
-    spans = known.where(reported).groupBy("row_id").agg(F.array_sort(F.collect_list(span)).alias("judged"))
+    spans = known.groupBy("row_id").agg(F.array_sort(F.collect_list(span)).alias("judged"))
     empty = F.array().cast(spans.schema["judged"].dataType)
     return found.join(spans, "row_id", "left").select(*[c for c in found.columns if c != "spans"], F.coalesce("judged", empty).alias("spans"))
 

@@ -56,7 +56,7 @@ def label_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials of every document; sources are the owners, documents the repositories."""
     found = credentials.find_credentials(read_documents(spark, tables_dir))
-    always = [k[0] for k in credentials.ALWAYS]
+    general = [k[0] for k in credentials.GENERAL]
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
@@ -66,8 +66,8 @@ def scan_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return found.select(
         "doc_id",
-        *[number(kind) for kind in always],
-        F.sha2(listed(F.filter("spans", lambda s: s.kind.isin(always))), 256).alias("base_sha256"),
+        *[number(kind) for kind in general],
+        F.sha2(listed(F.filter("spans", lambda s: s.kind.isin(general))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda s: s.live)).cast("long").alias("n_live"),
     )
