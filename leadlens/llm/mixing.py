@@ -10,6 +10,10 @@ permutation, a new one for each pass over the source, and the blocks are
 joined by number.  So no block comes a second time before all came once, and
 the last block of a source is cut where its target is met.
 
+A document goes to the place of the first block taken from it, in each pass
+anew, and is not torn apart.  The mix is stored in the order of its places, so
+a shard is a run of rows, and repeats of a document lie far apart.
+
 A null or empty text has no words and nothing is taken from it.  Documents
 without a source form a source of their own.  The same rows give the same mix
 in any order.  An empty table gives an empty result.
@@ -84,7 +88,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 
 def deal_places(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS) -> DataFrame:
-    """Every place of the mix: ``source``, ``pass``, ``block``, ``words`` (taken from the block's start), ``shard``."""
+    """Every place of the mix: ``source``, ``pass``, ``block``, ``words`` (taken from the block's start), ``place``, ``n_places`` (of the mix), ``shard``."""
     size, want = F.col("source_size"), F.round("target").cast("long")
     blocks = F.ceil(size / block_words)
     rest = want - F.col("passes") * size
@@ -105,7 +109,8 @@ def deal_places(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks
     end = F.when(F.col("pass") < F.col("passes"), size).otherwise(F.col("rest"))
     words = F.least(F.lit(block_words).cast("long"), end - F.col("turn") * block_words)
     spot = permute(F.col("before") + F.col("place"), F.col("all"), F.lit(SEED))
-    return places.select("source", "pass", block.alias("block"), words.alias("words"), F.floor(spot / shard_blocks).alias("shard"))
+    dealt = places.select("source", "pass", block.alias("block"), words.alias("words"), spot.alias("place"), F.col("all").alias("n_places"))
+    return dealt.withColumn("shard", F.floor(F.col("place") / shard_blocks))
 
 
 def lay_out(rows: DataFrame) -> DataFrame:
@@ -119,7 +124,7 @@ def lay_out(rows: DataFrame) -> DataFrame:
 
 
 def taken_ranges(laid: DataFrame, places: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """What the places of the mix take from each document: ``row_id``, ``pass``, ``from``, ``to`` (words of the document)."""
+    """What the places of the mix take from each document: ``row_id``, ``pass``, ``from``, ``to`` (words of the document), and where it goes."""
     first, last = F.expr(f"start div {block_words}"), F.expr(f"(start + size - 1) div {block_words}")
     pieces = laid.where("size > 0").select("row_id", F.col("source").alias("of"), "start", "size", F.explode(F.sequence(first, last)).alias("piece"))
     begin = F.col("block") * block_words
@@ -128,36 +133,41 @@ def taken_ranges(laid: DataFrame, places: DataFrame, block_words: int = BLOCK_WO
         "pass",
         (F.greatest(F.col("start"), begin) - F.col("start")).alias("from"),
         (F.least(F.col("start") + F.col("size"), begin + F.col("words")) - F.col("start")).alias("to"),
+        "start",
+        "place",
+        "n_places",
+        "shard",
     )
     return ranges.where(F.col("to") > F.col("from"))
 
 
-def plan_mix(rows: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
+def plan_mix(rows: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS) -> tuple[DataFrame, DataFrame]:
     """Documents with ``size``, ``source_size`` and ``target``, and the ranges that the mix takes of them."""
     laid = cut_lineage(lay_out(rows))
     targets = source_targets(laid.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = cut_lineage(targets)
-    ranges = taken_ranges(laid, deal_places(targets, block_words), block_words)
+    ranges = taken_ranges(laid, deal_places(targets, block_words, shard_blocks), block_words)
     named = targets.withColumnRenamed("source", "of")
     return laid.join(named, F.col("source").eqNullSafe(F.col("of"))).drop("of", "start"), ranges
 
 
-def measure_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken`` of every document."""
-    sized, ranges = plan_mix(keyed(docs, doc_id=doc_id, text=text, source=source), block_words)
-    taken = ranges.groupBy("row_id").agg(F.sum(F.col("to") - F.col("from")).alias("taken"))
-    return sized.join(taken, "row_id", "left").select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+def measure_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS) -> DataFrame:
+    """``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken`` and ``shards`` (one for each pass) of every document."""
+    sized, ranges = plan_mix(keyed(docs, doc_id=doc_id, text=text, source=source), block_words, shard_blocks)
+    passes = ranges.groupBy("row_id", "pass").agg(F.sum(F.col("to") - F.col("from")).alias("taken"), F.min_by("shard", "from").alias("shard"))
+    taken = passes.groupBy("row_id").agg(F.sum("taken").alias("taken"), F.array_sort(F.collect_list("shard")).alias("shards"))
+    return sized.join(taken, "row_id", "left").select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), F.coalesce("shards", F.array().cast("array<long>")).alias("shards"))
 
 
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", length: str = "n_chars", block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``docs`` as the mix takes them: a row per pass, with the words taken in that pass.
+    """``docs`` as the mix takes them, in its order: a row per pass, with the words taken in that pass.
 
     A document taken whole keeps its text as it is; of others the words taken
     are joined by spaces, and ``length`` is brought up to date where it exists.
     """
     rows = numbered(docs)
     sized, ranges = plan_mix(fields(rows, doc_id=doc_id, text=text, source=source), block_words)
-    passes = ranges.groupBy("row_id", "pass").agg(F.array_sort(F.collect_list(F.struct("from", "to"))).alias("ranges"), F.sum(F.col("to") - F.col("from")).alias("taken"))
+    passes = ranges.groupBy("row_id", "pass").agg(F.array_sort(F.collect_list(F.struct("from", "to"))).alias("ranges"), F.sum(F.col("to") - F.col("from")).alias("taken"), F.min_by(F.struct("place", "start", "n_places"), "from").alias("at"))
     passes = passes.join(sized.select("row_id", "size"), "row_id")
     body = F.col(f"doc.`{text}`")
 
@@ -168,4 +178,8 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     part = F.get(F.transform(F.array(words_of(body)), lambda w: cut(w)), F.lit(0))
     mixed = rows.join(passes, "row_id").withColumn("text", F.when(F.col("taken") == F.col("size"), body).otherwise(part))
     new = {text: F.col("text"), length: F.length("text").cast(dict(docs.dtypes).get(length, "long"))}
-    return mixed.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
+    placed = mixed.select(F.struct(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns]).alias("doc"), "at")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The places are spread evenly, so the parts of the order are known without sampling the texts.
+    part = F.floor(F.col("at.place") * parts / F.col("at.n_places")).cast("int")
+    return placed.repartitionById(parts, part).sortWithinPartitions("at.place", "at.start").select("doc.*")

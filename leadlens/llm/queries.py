@@ -114,8 +114,8 @@ def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words that a mix by source weights takes of every document."""
-    return mixing.measure_mix(read_documents(spark, tables_dir)).select("doc_id", "size", "source_size", "target", "taken")
+    """Words that a mix by source weights takes of every document, and the shards that get them."""
+    return mixing.measure_mix(read_documents(spark, tables_dir)).select("doc_id", "size", "source_size", "target", "taken", F.array_join(F.col("shards").cast("array<string>"), ",").alias("shards"))
 
 
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,6 +83,22 @@ def test_shards_get_blocks_of_all_sources(spark):
     assert all(150 < r.a < 350 and r.a + r.b == 1000 for r in shards)
 
 
+def test_repeats_are_spread_over_the_mix_and_its_shards(spark):
+    # Made-up texts; the small source is taken three times.
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(20)), "b" if i < 40 else "a", 0) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    order = [r.doc_id for r in mixing.mix(docs, block_words=20).collect()]
+    assert all(order.count(i) == 3 for i in range(40))
+    assert sum(a == b for a, b in zip(order, order[1:])) < 5
+    shards = {r.doc_id: r.shards for r in mixing.measure_mix(docs, block_words=20, shard_blocks=50).collect()}
+    assert {s for found in shards.values() for s in found} == set(range(8))
+    assert sum(len(set(shards[i])) > 1 for i in range(40)) > 30
+    seen = {}
+    for at, i in enumerate(order):
+        seen.setdefault(i, []).append(at // 50)
+    assert seen == {i: found for i, found in shards.items() if found}
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     docs = documents(spark)[0].limit(0)
     assert mixing.measure_mix(docs).count() == 0
