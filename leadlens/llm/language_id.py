@@ -20,12 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER = 4
-#: Most runs kept of a language, the frequent ones first: the models' size limit.
-MAX_RUNS = 200_000
 #: Share of a language's own labelled texts whose cross-entropy is within its limit.
 WITHIN_LIMIT = 0.999
 UNKNOWN = "und"
@@ -58,7 +56,7 @@ def run_keys(text: str) -> Iterator[np.ndarray]:
 
 
 def count_runs(texts: DataFrame) -> DataFrame:
-    """``lang``, ``run`` and ``n`` of the labelled texts (text, lang), at most ``MAX_RUNS`` rows a language.
+    """``lang``, ``run`` and ``n`` of the labelled texts (text, lang): every run, however rare.
 
     Every task sums up its own runs first, so what is shuffled depends on the
     alphabet and not on the length of the texts.
@@ -81,8 +79,7 @@ def count_runs(texts: DataFrame) -> DataFrame:
             yield summed(lang)
 
     counted = texts.select("text", "lang").where("text is not null and lang is not null").mapInArrow(tally, "lang string, run long, n long")
-    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "run")
-    return counted.groupBy("lang", "run").agg(F.sum("n").alias("n")).withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= MAX_RUNS).drop("rank")
+    return counted.groupBy("lang", "run").agg(F.sum("n").alias("n"))
 
 
 class Models:
@@ -152,13 +149,18 @@ class Models:
 
 
 def learn(texts: DataFrame) -> Models:
-    """Models of the languages in ``texts`` (text, lang)."""
+    """Models of the languages in ``texts`` (text, lang).
+
+    The counts of all runs must fit into the memory of the driver, and the
+    models into that of each Python worker.
+    """
     table = count_runs(texts).toArrow()
-    langs = np.array(table["lang"].to_pylist(), object)
+    langs = table["lang"].combine_chunks().dictionary_encode()
+    which = langs.indices.to_numpy()
     runs, n = table["run"].to_numpy().view("u8"), table["n"].to_numpy()
     counts = {}
-    for lang in set(langs):
-        own = langs == lang
+    for i, lang in enumerate(langs.dictionary.to_pylist()):
+        own = which == i
         order = np.argsort(runs[own])
         counts[lang] = (runs[own][order], n[own][order])
     return Models(counts)

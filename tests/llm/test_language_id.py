@@ -52,6 +52,15 @@ def test_a_text_in_parts_has_the_same_runs(monkeypatch):
     assert (np.concatenate(list(language_id.run_keys(sample))) == whole).all()
 
 
+def test_rare_runs_of_a_script_with_many_characters_are_kept(spark):
+    draw = random.Random(1)
+    sample = "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(250_000))
+    runs = np.unique(np.concatenate(list(language_id.run_keys(sample))))
+    assert len(runs) > 240_000
+    known = language_id.learn(spark.createDataFrame([(sample, "zz"), (text("aa", 60, 1), "aa")], "text string, lang string"))
+    assert np.isin(runs, known.runs).all()
+
+
 def test_accuracy_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     found = queries.identify_languages(spark, folder)
