@@ -2,8 +2,9 @@
 
 Candidates are found by pattern.  The value of each is hashed, and the hashes
 are counted over the whole corpus by distinct repositories and owners.  A
-value that many owners have is an example that people copy; one that stays
-with one or two owners looks like a live credential.
+value that many owners have is an example that people copy, and so is one that
+fills many repositories of a single owner; one that stays in a few places of
+one or two owners looks like a live credential.
 
 Candidates of every kind are reported and masked; the counts only tell live
 credentials from examples.
@@ -36,6 +37,8 @@ KINDS = GENERAL + ISSUED
 
 #: A value that more owners than this have is a copied example.
 LIVE_OWNERS = 2
+#: So is a value that lies in more repositories than this for each of its owners.
+LIVE_REPOS = 10
 
 EXAMPLE, LIVE = "<EXAMPLE>", "<SECRET>"
 
@@ -88,7 +91,8 @@ def judge(found: DataFrame) -> DataFrame:
     some = found.where(F.size("spans") > 0)
     each = some.select("row_id", F.inline("spans"))
     known = each.join(ownership(some), "value", "left")
-    span = F.struct("start", "end", "rank", (F.col("n_owners") <= LIVE_OWNERS).alias("live"), "n_owners", "n_repos")
+    live = (F.col("n_owners") <= LIVE_OWNERS) & (F.col("n_repos") <= LIVE_REPOS * F.col("n_owners"))
+    span = F.struct("start", "end", "rank", live.alias("live"), "n_owners", "n_repos")
     spans = known.groupBy("row_id").agg(F.array_sort(F.collect_list(span)).alias("judged"))
     empty = F.array().cast(spans.schema["judged"].dataType)
     return found.join(spans, "row_id", "left").select(*[c for c in found.columns if c != "spans"], F.coalesce("judged", empty).alias("spans"))
