@@ -59,11 +59,7 @@ def prediction_label(pred="prediction") -> Column:
 
 # Display colour and recommended action per tier.
 TIER_COLOURS = {HIGH: "purple", MEDIUM: "yellow", LOW: "blue"}
-TIER_ACTIONS = {
-    HIGH: "Hand to a senior rep now: respond within 2 hours and offer a product demo.",
-    MEDIUM: "Follow up steadily by email and phone, send the brochure and book a needs analysis.",
-    LOW: "Put into the automated nurture campaign and watch for digital engagement first.",
-}
+TIER_ACTIONS = {HIGH: "Call today.", MEDIUM: "Keep in touch this month.", LOW: "No call needed yet."}
 
 
 def _lookup(mapping: dict[str, str], key: Column) -> Column:
