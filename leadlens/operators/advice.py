@@ -8,7 +8,6 @@ key-factor reasons read from the filled inputs.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +20,19 @@ from leadlens.functions.rules import (
     tier_recommendation,
 )
 from leadlens.operators.encoding import Profile, prepare
-from leadlens.schema import DERIVED_FEATURES, FEATURES
+from leadlens.operators.models import conversion_probability
+from leadlens.schema import DERIVED_FEATURES, FEATURES, feature_type
 
 
 def advise(df: DataFrame, pipeline, profile: Profile, key: str = "lead_id") -> DataFrame:
-    """Score, class, tier, colour, recommendation, key factors and inputs used."""
-    prepared = prepare(df, profile)
+    """Score, class, tier, colour, recommendation, key factors and inputs used.
+
+    A feature column that the table lacks is filled like an empty one.
+    """
+    absent = {c: F.lit(None).cast(feature_type(c)) for c in FEATURES if c not in df.columns}
+    prepared = prepare(df.withColumns(absent) if absent else df, profile)
     scored = pipeline.transform(prepared)
-    score = vector_to_array("probability")[1]
+    score = conversion_probability(scored)
     codes = key_factor_codes()
     return scored.select(
         key,

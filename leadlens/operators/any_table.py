@@ -27,7 +27,7 @@ def fit_coefficients(df: DataFrame, ids: Sequence[str], label: str) -> DataFrame
     encoder = fit_encoder(filled, spec.numeric, spec.categorical)
     encoded = encoder.pipeline(df.sparkSession).transform(filled)
     rows = encoded.select(F.col(label).cast("double").alias(LABEL), "features").persist(StorageLevel.MEMORY_AND_DISK)
-    fitted = models.logistic(rows.count()).fit(rows)
+    fitted = models.fit_logistic(rows)
     rows.unpersist()
     roles = {name: "numeric" if kind == "numeric" else "categorical" for name, _, kind in encoder.slots}
     values = zip(encoder.names, fitted.coefficients.toArray())

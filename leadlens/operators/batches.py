@@ -17,7 +17,7 @@ from leadlens.functions.features import derived_feature_columns
 from leadlens.functions.parsing import categorical_cell, names_column, strip_blanks
 from leadlens.functions.rules import predicted_class, priority_tier_batch
 from leadlens.operators.encoding import Encoder, Profile
-from leadlens.operators.models import weighted_score
+from leadlens.operators.models import conversion_probability, weighted_score
 from leadlens.schema import CATEGORICAL_FEATURES, DERIVED_FEATURES, DOUBLE_FEATURES, FEATURES, NUMERIC_FEATURES, TIERS
 
 KEY = ("file_name", "line_no", "received_at")
@@ -238,10 +238,8 @@ def score_completed(completed: DataFrame, pipeline, profile: Profile) -> DataFra
     complete = F.lit(True)
     for c in required:
         complete = complete & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
-    from pyspark.ml.functions import vector_to_array
-
     scored = pipeline.transform(derived.withColumn("__complete", complete))
-    score = F.when(F.col("__complete"), vector_to_array("probability")[1])
+    score = F.when(F.col("__complete"), conversion_probability(scored))
     return scored.withColumns(
         {"lead_score": score}
     ).withColumns(
@@ -260,11 +258,6 @@ def score_with_weights(completed: DataFrame, profile: Profile, encoder: Encoder,
     return scored.withColumns({"predicted_conversion": predicted_class("lead_score"), "lead_category": priority_tier_batch("lead_score")})
 
 
-def whole_numbers(scored: DataFrame) -> DataFrame:
-    """Integer features as bigint again; a default between two integers is rounded half up."""
-    return scored.withColumns({c: F.round(c).cast("bigint") for c in NUMERIC_FEATURES if c not in DOUBLE_FEATURES})
-
-
 SCORED_BATCH_COLUMNS = (
     ("file_name", "line_no", "received_at", "lead_id")
     + FEATURES
@@ -332,7 +325,8 @@ def export_deliveries(scored: DataFrame, path: str, number: str = "line_no") ->
         )
         .repartitionByRange(*key)
         .sortWithinPartitions(*key)
-        .write.partitionBy("received", "export")
+        .write.mode("overwrite")
+        .partitionBy("received", "export")
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,22 +39,43 @@ class Preset:
 PRESETS = {"full": Preset(50, 10, 50, 4), "quick": Preset(25, 8, 25, 3)}
 
 
-def logistic(n_train: int) -> LogisticRegression:
-    """L2 logistic regression with C = 1 and a free intercept.
+#: The most features that a least-squares step can take; beyond it the slower gradient method is used.
+LEAST_SQUARES_FEATURES = 4096
 
-    MLlib minimises mean loss + regParam/2 |w|^2, so regParam = 1/n gives
-    sum loss + 1/2 |w|^2.  Inputs are already standardised, so MLlib's own
-    standardisation is off and the penalty applies to these coefficients.
+
+def fit_logistic(data: DataFrame, loss_weight: float = 1.0, precision: float = 1e-4):
+    """L2 logistic regression: the least |w|^2 / 2 + ``loss_weight`` x (sum of log losses), the intercept free.
+
+    Fitted by reweighted least squares, a few passes over the rows.  There the
+    penalty counts relative to the summed row weights p(1 - p), which depend on
+    the fit itself, so it is set anew and fitted again until that sum changes by
+    no more than ``precision``.  Inputs are already standardised.
     """
+    share = data.agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("p")).first()
+    if len(data.select("features").first()["features"] if share["n"] else []) > LEAST_SQUARES_FEATURES or share["p"] in (None, 0.0, 1.0):
+        return _gradient_logistic(max(share["n"], 1) * loss_weight).fit(data)
+    curvature = share["n"] * share["p"] * (1 - share["p"])
+    while True:
+        fitted = GeneralizedLinearRegression(
+            featuresCol="features",
+            labelCol=LABEL,
+            family="binomial",
+            link="logit",
+            regParam=1.0 / (loss_weight * curvature),
+            maxIter=50,
+            tol=1e-9,
+        ).fit(data)
+        p = F.col("prediction")
+        found = fitted.transform(data).agg(F.sum(p * (1 - p)).alias("sum")).first()["sum"]
+        if abs(found - curvature) <= precision * curvature:
+            return fitted
+        curvature = found
+
+
+def _gradient_logistic(weight: float) -> LogisticRegression:
+    """The same model by gradients.  MLlib minimises mean loss + regParam/2 |w|^2."""
     return LogisticRegression(
-        featuresCol="features",
-        labelCol=LABEL,
-        maxIter=1000,
-        regParam=1.0 / max(n_train, 1),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        tol=1e-12,
+        featuresCol="features", labelCol=LABEL, maxIter=1000, regParam=1.0 / weight, elasticNetParam=0.0, standardization=False, tol=1e-12
     )
 
 
@@ -93,13 +115,24 @@ def boosted(preset: Preset) -> GBTClassifier:
     )
 
 
-def candidates(n_train: int, preset: str = "full") -> dict[str, Callable[[], object]]:
-    """The three candidates in tie-breaking order."""
+NEURAL_NETWORK = "Neural Network"
+
+
+def fit_network(data: DataFrame):
+    """Feed-forward network with one hidden layer of sixteen units."""
+    width = len(data.select("features").first()["features"])
+    network = MultilayerPerceptronClassifier(featuresCol="features", labelCol=LABEL, layers=[width, 16, 2], maxIter=60, seed=SEED)
+    return network.fit(data)
+
+
+def candidates(preset: str = "full") -> dict[str, Callable[[DataFrame], object]]:
+    """How to fit each candidate; the first three, in tie-breaking order, are the usual ones."""
     p = PRESETS[preset]
     return {
-        CANDIDATE_ORDER[0]: lambda: logistic(n_train),
-        CANDIDATE_ORDER[1]: lambda: forest(p),
-        CANDIDATE_ORDER[2]: lambda: boosted(p),
+        CANDIDATE_ORDER[0]: fit_logistic,
+        CANDIDATE_ORDER[1]: lambda data: forest(p).fit(data),
+        CANDIDATE_ORDER[2]: lambda data: boosted(p).fit(data),
+        NEURAL_NETWORK: fit_network,
     }
 
 
@@ -134,9 +167,14 @@ def fit_encoding(train: DataFrame, profile: Profile | None = None) -> FittedEnco
     return FittedEncoding(profile, enc, enc.pipeline(train.sparkSession))
 
 
+def conversion_probability(predictions: DataFrame) -> Column:
+    """Probability of class 1 in the output of any candidate; a regression gives it as its prediction."""
+    return vector_to_array("probability")[1] if "probability" in predictions.columns else F.col("prediction")
+
+
 def score_columns(predictions: DataFrame) -> dict:
     """``lead_score`` (probability of class 1) and ``prediction`` (score > 0.5)."""
-    score = vector_to_array("probability")[1]
+    score = conversion_probability(predictions)
     return {"lead_score": score, "prediction": predicted_class(score)}
 
 
@@ -151,9 +189,8 @@ def fit_candidates(
 ) -> dict[str, object]:
     """Fit the chosen candidates on one persisted feature table."""
     data = with_label_double(train_features.select("lead_id", LABEL, "features")).persist(StorageLevel.MEMORY_AND_DISK)
-    n = data.count()
-    makers = candidates(n, preset)
-    fitted = {name: makers[name]().fit(data) for name in (names or list(makers))}
+    fit = candidates(preset)
+    fitted = {name: fit[name](data) for name in (names or CANDIDATE_ORDER)}
     data.unpersist()
     return fitted
 
@@ -182,6 +219,17 @@ def linear_importance(model, names: Sequence[str]) -> DataFrame:
     return importance_table(SparkSession.active(), names, [abs(x) for x in model.coefficients.toArray()])
 
 
+def feature_importance(model, names: Sequence[str]) -> DataFrame:
+    """Importances as the model offers them: by impurity, else by coefficient, else equal shares."""
+    if hasattr(model, "featureImportances"):
+        return forest_importance(model, names)
+    if hasattr(model, "coefficients"):
+        return linear_importance(model, names)
+    from pyspark.sql import SparkSession
+
+    return importance_table(SparkSession.active(), names, [1 / len(names)] * len(names))
+
+
 def coefficient_table(model, names: Sequence[str]) -> DataFrame:
     from pyspark.sql import SparkSession
 

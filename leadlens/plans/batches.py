@@ -14,6 +14,7 @@ from leadlens.operators.drift import feature_drift
 from leadlens.operators.encoding import Profile, fit_feature_encoding
 from leadlens.operators.profile import fit_scoring_profile
 from leadlens.plans.modeling import EXAMPLE_INTERCEPT, EXAMPLE_WEIGHTS
+from leadlens.plans.training import champion_dir
 from leadlens.session import scratch_path
 from leadlens.sources import artifacts, tables
 from leadlens.sources.csv_files import lines_of_files
@@ -88,33 +89,19 @@ def score_batch_lines(spark: SparkSession, accepted: DataFrame, model_path: str)
     """Score accepted lines (with their header) with the champion saved at ``model_path``."""
     pipeline, prof, _ = artifacts.load_model(spark, model_path)
     done = batches.complete_columns(accepted, prof)
-    return batches.whole_numbers(batches.score_completed(done, pipeline, prof))
+    return batches.score_completed(done, pipeline, prof)
 
 
 def saved_champion(spark: SparkSession, tables_dir: str) -> str:
-    """Path of the champion trained on the folder's leads.
-
-    It is saved under the shared folder and reused by later scoring jobs
-    until the lead table changes; then the next job trains a new one.
-    """
-    import hashlib
-
-    from leadlens.plans.training import train_champion
-    from leadlens.session import shared_dir
-
-    version = tables.version_of(spark, tables_dir, "leads")
-    key = hashlib.sha1(f"{tables_dir.rstrip('/')} {version}".encode()).hexdigest()[:16]
-    out = os.path.join(shared_dir(spark), "champions", key)
-    model = os.path.join(out, "model")
-    try:
-        artifacts.load_model(spark, model)
-        return model
-    except artifacts.ModelNotFoundError:
-        return train_champion(spark, tables.leads(spark, tables_dir), out)
+    """Path of the champion that the last training on the leads of ``tables_dir`` saved."""
+    return os.path.join(champion_dir(spark, tables_dir), "model")
 
 
 def score_lead_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every accepted bulk line with a saved champion; write the per-file export."""
+    """Score every accepted bulk line with the saved champion, and write the per-file export.
+
+    Fails if no training has saved one.
+    """
     model_path = saved_champion(spark, tables_dir)
     accepted = batches.ingest(tables.lead_batches(spark, tables_dir), keep_header=True)
     scored_path = scratch_path(spark, "scored_batches")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leadlens.operators import encoding, models, sampling
 from leadlens.schema import CANDIDATE_ORDER, CATEGORICAL_FEATURES, ID_COLUMNS, LABEL, NUMERIC_FEATURES
-from leadlens.session import cut_lineage, scratch_path
+from leadlens.session import scratch_path
 from leadlens.sources import current_scores, tables
 
 
@@ -145,19 +145,17 @@ def predict_lead_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_lead_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score the leads that have no current score, and add them to the current-score table.
+    """Score the leads that have no current score, and add them to the stored current-score table.
 
     A lead with several rows gets its highest score.  Scores that exist stay
-    as they are, so a second run on the completed table finds nothing to do.
+    as they are, so a second run finds nothing to do.  A backfilled score has
+    no run and no time: it stands in until a scoring run scores the lead.
     """
     leads = _leads(spark, tables_dir)
-    table = scratch_path(spark, "current_scores")
+    table = current_scores.path_for(spark, tables_dir)
     current = current_scores.upsert(spark, table, tables.lead_scores(spark, tables_dir))
-    new = cut_lineage(score_unscored(leads, current))
-    current_scores.upsert(spark, table, new)
-    return current.select("lead_id", "lead_score", F.lit(0).alias("backfilled")).unionByName(
-        new.select("lead_id", "lead_score", F.lit(1).alias("backfilled"))
-    )
+    current = current_scores.upsert(spark, table, score_unscored(leads, current))
+    return current.select("lead_id", "lead_score", F.when(F.col("run_id").isNull(), 1).otherwise(0).alias("backfilled"))
 
 
 def score_unscored(leads: DataFrame, current: DataFrame) -> DataFrame:
@@ -170,5 +168,5 @@ def score_unscored(leads: DataFrame, current: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("run_id"),
         F.lit("Example weights").alias("model_name"),
         "lead_score",
-        F.current_timestamp().alias("scored_at"),
+        F.lit(None).cast("timestamp").alias("scored_at"),
     )

@@ -6,11 +6,16 @@ over ``<tables_dir>/<table>.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.operators import browse, conversion, evaluation, profile, runs, scores
+from leadlens.session import is_complete, lasting_path, scratch_path
+from leadlens.sources import current_scores as stored_scores
 from leadlens.sources import tables
+from leadlens.sources.artifacts import PROFILE
 
 # Lead profiling ---------------------------------------------------------
 
@@ -48,11 +53,9 @@ def schema_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_scoring_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the scoring profile and store it under the shared folder for later scoring."""
-    from leadlens.session import scratch_path
-
-    path = scratch_path(spark, "profile")
-    profile.fit_scoring_profile(tables.leads(spark, tables_dir)).coalesce(1).write.parquet(path)
+    """Fit the scoring profile and store it beside the champion, for later scoring."""
+    path = os.path.join(lasting_path(spark, tables_dir, "training"), "model", PROFILE)
+    profile.fit_scoring_profile(tables.leads(spark, tables_dir)).coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -96,29 +99,31 @@ def current_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_latest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert every stored score into a fresh current-score table and read it."""
-    from leadlens.session import scratch_path
-    from leadlens.sources import current_scores as table
+    """Bring the stored current-score table up to date with every stored score.
 
-    return table.upsert(spark, scratch_path(spark, "current_scores"), tables.lead_scores(spark, tables_dir))
+    Returns the leads that a scoring run has scored; scores from
+    backfilling, which belong to no run, stay in the table.
+    """
+    table = stored_scores.upsert(spark, stored_scores.path_for(spark, tables_dir), tables.lead_scores(spark, tables_dir))
+    return table.where(F.col("run_id").isNotNull())
 
 
-def scored_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scored view as a lazy plan (leads left-joined to current scores)."""
-    return scores.attach_scores(tables.leads(spark, tables_dir), current_scores(spark, tables_dir))
+def build_scored_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the scored view (leads left-joined to current scores) and read it back."""
+    path = _view_path(spark, tables_dir)
+    view = scores.attach_scores(tables.leads(spark, tables_dir), current_scores(spark, tables_dir))
+    view.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
-def build_scored_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Materialise the scored view under the shared folder and read it back.
+def _view_path(spark: SparkSession, tables_dir: str) -> str:
+    return os.path.join(lasting_path(spark, tables_dir, "scored_view"), tables.version_of(spark, tables_dir, "leads", "lead_scores"))
 
-    Browsing and dashboards then scan a stored table instead of re-running
-    the join, and the lineage is cut.
-    """
-    from leadlens.session import scratch_path
 
-    path = scratch_path(spark, "scored_view")
-    scored_view(spark, tables_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def scored_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored scored view; it is built first if leads or scores have changed since."""
+    path = _view_path(spark, tables_dir)
+    return spark.read.parquet(path) if is_complete(spark, path) else build_scored_view(spark, tables_dir)
 
 
 def scored_view_without_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,8 +254,6 @@ def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank every run's leaderboard and importances and write them, one
     ordered file per report and run, under the shared folder."""
-    from leadlens.session import scratch_path
-
     reports = runs.run_reports(tables.model_runs(spark, tables_dir), tables.feature_importances(spark, tables_dir))
     runs.write_run_reports(reports, scratch_path(spark, "run_reports"))
     return reports

@@ -21,9 +21,9 @@ from leadlens.functions.rules import predicted_class, priority_tier_batch
 from leadlens.operators import evaluation, models, profile, sampling
 from leadlens.operators.encoding import Profile, prepare
 from leadlens.schema import CANDIDATE_ORDER, LABEL
-from leadlens.session import cut_lineage, scratch_path
+from leadlens.session import lasting_path, scratch_path
 from leadlens.sources import artifacts, tables
-from leadlens.sources.csv_files import file_headers, read_leads_csv
+from leadlens.sources.csv_files import read_leads_csv
 
 
 @dataclass
@@ -56,10 +56,8 @@ def holdout_predictions(fitted: dict, test_features: DataFrame) -> DataFrame:
 
 def score_leads(pipeline: PipelineModel, prof, leads: DataFrame) -> DataFrame:
     """Champion scores for every lead row: probability, class and batch tier."""
-    from pyspark.ml.functions import vector_to_array
-
     scored = pipeline.transform(prepare(leads, prof))
-    score = vector_to_array("probability")[1]
+    score = models.conversion_probability(scored)
     return scored.select(
         "lead_id",
         score.alias("lead_score"),
@@ -104,11 +102,7 @@ def run_training(
     artifacts.write_ranked(board_df, os.path.join(out_dir, "model_results"), [F.desc_nulls_last("roc_auc")])
 
     explain_name = CANDIDATE_ORDER[1] if CANDIDATE_ORDER[1] in fitted else champion
-    if explain_name == CANDIDATE_ORDER[1] or hasattr(fitted[explain_name], "featureImportances"):
-        importance = models.forest_importance(fitted[explain_name], enc.encoder.names)
-    else:
-        importance = models.linear_importance(fitted[explain_name], enc.encoder.names)
-    importance = importance.withColumn("source_model", F.lit(explain_name))
+    importance = models.feature_importance(fitted[explain_name], enc.encoder.names).withColumn("source_model", F.lit(explain_name))
     artifacts.write_ranked(importance, os.path.join(out_dir, "feature_importance"), ["rank"])
 
     pipeline = PipelineModel(stages=list(enc.pipeline.stages) + [fitted[champion]])
@@ -120,10 +114,25 @@ def run_training(
     return TrainingResult(champion, board_df, importance, spark.read.parquet(scores_path), model_path, out_dir)
 
 
+def champion_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the last training on the leads of ``tables_dir`` keeps its champion, reports and scores."""
+    return lasting_path(spark, tables_dir, "training")
+
+
 def train_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full training job on leads; returns the scores written for every lead row."""
-    out = scratch_path(spark, "training")
-    return run_training(spark, tables.leads(spark, tables_dir), out).scores
+    """Full training job on leads; replaces the champion and the scores of every lead row, and returns the scores."""
+    return run_training(spark, tables.leads(spark, tables_dir), champion_dir(spark, tables_dir)).scores
+
+
+def train_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train a neural network as the only candidate, publish it as champion, and return its importances.
+
+    A network has neither impurities nor coefficients, so all features share alike.
+    """
+    out = lasting_path(spark, tables_dir, "network")
+    result = run_training(spark, tables.leads(spark, tables_dir), out, candidates=(models.NEURAL_NETWORK,))
+    auc = result.leaderboard.first()["roc_auc"]
+    return result.importance.select("feature", "importance", F.lit(result.champion).alias("model"), F.lit(auc).alias("roc_auc"))
 
 
 def publish_run(spark: SparkSession, result: TrainingResult, tables_dir: str) -> int:
@@ -157,10 +166,7 @@ def retrain_and_publish(spark: SparkSession, leads_csv: str, tables_dir: str, ou
     stored: metrics, rank and champion of the candidates, and the number of
     scores written.
     """
-    for header in file_headers(spark, leads_csv):
-        if LABEL not in [name.strip('"') for name in header.split(",")]:
-            raise ValueError(f"cannot train: a file in {leads_csv} has no '{LABEL}' column")
-    leads = cut_lineage(read_leads_csv(spark, leads_csv))
+    leads = read_leads_csv(spark, leads_csv, required=[LABEL])
     run_id = publish_run(spark, run_training(spark, leads, out_dir), tables_dir)
     runs = tables.model_runs(spark, tables_dir).where(F.col("run_id") == run_id)
     written = tables.lead_scores(spark, tables_dir).where(F.col("run_id") == run_id).count()
@@ -177,11 +183,6 @@ def retrain_and_publish(spark: SparkSession, leads_csv: str, tables_dir: str, ou
     )
 
 
-def train_champion(spark: SparkSession, leads: DataFrame, out_dir: str, candidates=CANDIDATE_ORDER) -> str:
-    """Fit the candidates, save the best on the holdout, and return its model path."""
-    return run_training(spark, leads, out_dir, "quick", tuple(candidates)).model_path
-
-
 def quick_notebook_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exploratory run as one long table ``(section, item, metric, value)``.
 

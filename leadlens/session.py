@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -39,6 +40,29 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def lasting_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The path under the shared folder where jobs on one tables folder keep ``name`` from run to run."""
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "stored", key, name)
+
+
+def _file_system(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job has written ``path`` to its end."""
+    files, place = _file_system(spark, os.path.join(path, "_SUCCESS"))
+    return files.exists(place)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job itself made in this run."""
+    files, place = _file_system(spark, path)
+    files.delete(place, True)
+
+
 def cut_lineage(df):
     """Write ``df`` to the shared checkpoint folder and read it back.
 

@@ -1,58 +1,29 @@
-"""A current-score table keyed by lead_id, updated by upserts.
-
-Each upsert writes a complete new version under ``<path>/version=<n>``;
-readers take the highest version.  A version is written by one Spark job,
-so a failed upsert leaves the previous version current.  Merging is a
-``max`` per lead (see :func:`leadlens.operators.scores.upsert_scores`), so
-replaying an upsert changes nothing.
-"""
+"""The stored table of current scores: one row per lead, the newest numeric score winning."""
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from leadlens.operators.scores import merge_latest_scores, upsert_scores
+from leadlens.functions.features import present
+from leadlens.session import lasting_path
+from leadlens.sources import keyed_table
 
+COLUMNS = ("lead_id", "run_id", "model_name", "lead_score", "scored_at")
+NEWEST = ("scored_at", "run_id", "lead_score")
 
-def _versions(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
 
-
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    table = _versions(spark, path)
-    if table is None:
-        return None
-    row = table.select(F.max("version").alias("v")).first()
-    return None if row is None else row["v"]
+def path_for(spark: SparkSession, tables_dir: str) -> str:
+    """Where the current scores of the leads in ``tables_dir`` are kept."""
+    return lasting_path(spark, tables_dir, "current_scores")
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    v = latest_version(spark, path)
-    if v is None:
-        return None
-    return spark.read.parquet(os.path.join(path, f"version={v}"))
+    return keyed_table.read(spark, path)
 
 
 def upsert(spark: SparkSession, path: str, new_scores: DataFrame) -> DataFrame:
-    """Merge new score rows into the table and return the new current version."""
-    v = latest_version(spark, path)
-    current = read_current(spark, path)
-    merged = merge_latest_scores(new_scores) if current is None else upsert_scores(current, new_scores)
-    number = 0 if v is None else v + 1
-    while True:
-        target = os.path.join(path, f"version={number}")
-        try:
-            merged.write.parquet(target)
-            return spark.read.parquet(target)
-        except AnalysisException as fault:
-            # A run that stopped half-way left an unfinished version there: take the next number.
-            if fault.getCondition() != "PATH_ALREADY_EXISTS":
-                raise
-            number += 1
+    """Merge new score rows into the table and return it; null and NaN scores are ignored.
+
+    A score without a time stands in until any run scores the lead.
+    """
+    return keyed_table.upsert(spark, path, new_scores.where(present("lead_score")).select(*COLUMNS), "lead_id", NEWEST)

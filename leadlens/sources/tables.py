@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("leads", "lead_batches", "lead_files", "lead_scores", "model_runs", "feature_importances")
+TABLES = ("leads", "lead_batches", "lead_files", "lead_requests", "lead_scores", "model_runs", "feature_importances")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,21 +22,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return with_session_timestamps(df)
 
 
-def version_of(spark: SparkSession, tables_dir: str, name: str) -> int:
-    """A number that changes with the files of a stored table; no column is read for it."""
-    path = os.path.join(tables_dir, f"{name}.parquet")
-    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    return files.agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0
+def version_of(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    """A text that changes with the files of the named tables; they are listed, not read."""
+    paths = [os.path.join(tables_dir, f"{name}.parquet") for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    row = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("v")).first()
+    return f"{(row['v'] or 0) & (2**64 - 1):016x}"
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing was written there yet.
 
     Any other fault is raised: taking a storage error for an empty table would
-    repeat work that is already recorded.
+    repeat or lose work that is already recorded.
     """
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as fault:
         if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
@@ -70,6 +71,10 @@ def lead_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "lead_files")
 
 
+def lead_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "lead_requests")
+
+
 def lead_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "lead_scores")
 

@@ -3,15 +3,38 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from leadlens.functions.rules import FACTOR_TEXT, TIER_ACTIONS, TIER_COLOURS
 from leadlens.operators import runs
-from leadlens.plans import batches
+from leadlens.operators.advice import advise
+from leadlens.plans import batches, training
+from leadlens.schema import CANDIDATE_ORDER
 from leadlens.sources import tables
+from leadlens.sources.artifacts import ModelNotFoundError, load_model
 
 
-def test_advice_follows_the_one_lead_rules(spark, sf001):
+@pytest.fixture(scope="module")
+def champion(spark, sf001):
+    """A champion saved where scoring jobs look for it."""
+    leads = tables.leads(spark, sf001)
+    return training.run_training(spark, leads, training.champion_dir(spark, sf001), "quick", (CANDIDATE_ORDER[0],))
+
+
+def test_bulk_scoring_without_a_saved_champion_fails(spark, odd):
+    with pytest.raises(ModelNotFoundError):
+        batches.score_lead_batches(spark, odd)
+
+
+def test_advice_for_a_table_that_lacks_columns(spark, sf001, champion):
+    pipeline, profile, _ = load_model(spark, champion.model_path)
+    row = advise(tables.leads(spark, sf001).select("lead_id", "customer_credit_score").limit(1), pipeline, profile).first()
+    assert 0 < row["lead_score"] < 1
+    assert row["input_used"]["deal_value_usd"] == profile.numeric_defaults["deal_value_usd"]
+
+
+def test_advice_follows_the_one_lead_rules(spark, sf001, champion):
     advice = batches.lead_advice(spark, sf001)
     rows = advice.collect()
     assert len(rows) == tables.leads(spark, sf001).count()
@@ -55,10 +78,10 @@ def test_run_reports_are_one_ordered_file_per_report_and_run(spark, sf001, tmp_p
         assert positions == sorted(positions) == list(range(1, len(positions) + 1))
 
 
-def test_bulk_scores_follow_the_batch_rules(spark, sf001):
+def test_bulk_scores_follow_the_batch_rules(spark, sf001, champion):
     from leadlens.operators.encoding import Profile
     from leadlens.operators.profile import fit_scoring_profile
-    from leadlens.schema import DOUBLE_FEATURES, NUMERIC_FEATURES
+    from leadlens.schema import NUMERIC_FEATURES
 
     scored = batches.score_lead_batches(spark, sf001).cache()
     accepted = batches.batches.ingest(tables.lead_batches(spark, sf001))
@@ -84,8 +107,6 @@ def test_bulk_scores_follow_the_batch_rules(spark, sf001):
         lacks = ~F.array_contains(F.split("header", ","), c)
         if c == "lead_source":
             want = F.lit(prof.categorical_defaults[c])
-        elif c in DOUBLE_FEATURES:
-            want = F.lit(prof.numeric_defaults[c])
         else:
-            want = F.round(F.lit(prof.numeric_defaults[c])).cast("bigint")
+            want = F.lit(float(prof.numeric_defaults[c]))
         assert joined.where(lacks & ~F.col(c).eqNullSafe(want)).count() == 0

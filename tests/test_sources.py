@@ -1,8 +1,11 @@
 """CSV round trip and saved-artifact readers."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
-from leadlens.sources import artifacts, tables
+from leadlens.sources import artifacts, current_scores, keyed_table, tables
 from leadlens.sources.csv_files import read_lead_files, read_leads_csv, write_csv
 
 
@@ -52,17 +55,83 @@ def test_files_with_different_headers_bind_by_name(spark, tmp_path):
     assert (rows["L2"]["customer_age"], rows["L2"]["lead_source"], rows["L2"]["file_name"]) == (None, "Branch Visit", "b.csv")
 
 
-def test_a_stopped_upsert_does_not_block_the_next(spark, sf001, tmp_path):
+def _scores(spark, *rows):
+    return spark.createDataFrame(rows, "lead_id string, run_id long, model_name string, lead_score double, scored_at timestamp")
+
+
+AT = dt.datetime(2025, 8, 1)
+
+
+def _current(spark, path):
+    return {r["lead_id"]: r["lead_score"] for r in current_scores.read_current(spark, path).collect()}
+
+
+def test_no_fault_during_an_update_loses_a_score(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "current")
+    current_scores.upsert(spark, table, _scores(spark, ("a", 1, "m", 0.1, AT), ("b", 1, "m", 0.2, AT)))
+    new = _scores(spark, ("a", 2, "m", 0.9, AT + dt.timedelta(1)), ("c", 2, "m", 0.3, AT), ("d", 2, "m", float("nan"), AT))
+
+    class Fault(Exception):
+        pass
+
+    def failing(function, at):
+        calls = []
+
+        def call(*args):
+            calls.append(1)
+            if len(calls) == at:
+                raise Fault
+            return function(*args)
+
+        return call
+
+    before, after = {"a": 0.1, "b": 0.2}, {"a": 0.9, "b": 0.2, "c": 0.3}
+    for name, at, want in (("read_if_present", 1, before), ("read_if_present", 2, before), ("_name_pending", 1, before), ("_copy_over", 1, after)):
+        with monkeypatch.context() as m:
+            m.setattr(keyed_table, name, failing(getattr(keyed_table, name), at))
+            with pytest.raises(Fault):
+                current_scores.upsert(spark, table, new)
+        assert _current(spark, table) == want
+    current_scores.upsert(spark, table, new)
+    assert _current(spark, table) == after
+
+
+def test_an_update_rewrites_only_the_partitions_of_its_keys(spark, tmp_path):
     import os
 
-    from leadlens.sources import current_scores, tables
+    table = str(tmp_path / "current")
+    current_scores.upsert(spark, table, _scores(spark, *[(f"L{i}", 1, "m", 0.5, AT) for i in range(200)]))
+    files = {p: os.stat(p).st_mtime_ns for p in map(str, (tmp_path / "current" / "rows").glob("bucket=*/*.parquet"))}
+    current_scores.upsert(spark, table, _scores(spark, ("L1", 2, "m", 0.6, AT)))
+    kept = [p for p, at in files.items() if os.path.exists(p) and os.stat(p).st_mtime_ns == at]
+    assert len(files) - len(kept) == 1
+    assert len(_current(spark, table)) == 200 and _current(spark, table)["L1"] == 0.6
+
 
+def test_an_update_without_rows_changes_nothing(spark, tmp_path):
     table = str(tmp_path / "current")
-    some = tables.lead_scores(spark, sf001).limit(50)
-    n = current_scores.upsert(spark, table, some).count()
-    os.makedirs(os.path.join(table, "version=1"))
-    assert current_scores.upsert(spark, table, some).count() == n
-    assert current_scores.read_current(spark, table).count() == n
+    assert current_scores.upsert(spark, table, _scores(spark, (None, 1, "m", 0.1, AT))).count() == 0
+    current_scores.upsert(spark, table, _scores(spark, ("a", 1, "m", 0.1, AT)))
+    assert current_scores.upsert(spark, table, _scores(spark, ("b", 1, "m", None, AT))).count() == 1
+
+
+def test_a_damaged_model_is_not_taken_for_a_missing_one(spark, tmp_path):
+    with pytest.raises(artifacts.ModelNotFoundError):
+        artifacts.load_model(spark, str(tmp_path))
+    (tmp_path / "pipeline" / "metadata").mkdir(parents=True)
+    (tmp_path / "profile").mkdir()
+    with pytest.raises(Exception) as fault:
+        artifacts.load_model(spark, str(tmp_path))
+    assert not isinstance(fault.value, artifacts.ModelNotFoundError)
+
+
+def test_bare_quotes_and_commas_in_header_names(spark, tmp_path):
+    # Made-up file for the test: a quote inside an unquoted cell, a comma in a header name, a line break in a cell.
+    (tmp_path / "a.csv").write_text('lead_id,"size, inches",customer_age,notes\nL1,1,30,6" screen\nL2,2,40,"two\nlines"\nL3,3,50,7" screen\nL4,4,60,"a ""b"""\n')
+    rows = {r["lead_id"]: r for r in read_lead_files(spark, str(tmp_path)).collect()}
+    assert [rows[f"L{i}"]["customer_age"] for i in range(1, 5)] == [30, 40, 50, 60]
+    assert [rows[f"L{i}"]["notes"] for i in range(1, 5)] == ['6" screen', "two\nlines", '7" screen', 'a "b"']
+    assert rows["L1"]["size, inches"] == "1"
 
 
 def test_written_reports_can_be_read_back(spark, tmp_path):
