@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm import byte_bpe, credentials, language_id, licenses, mixing, nearest, quality, sharding, simhash, token_counts
+from leadlens.llm import (
+    byte_bpe,
+    class_model,
+    credentials,
+    language_id,
+    licenses,
+    mixing,
+    nearest,
+    phrases,
+    prefix_trie,
+    quality,
+    sharding,
+    simhash,
+    token_counts,
+)
 from leadlens.llm.rows import read_documents
 from leadlens.session import cut_lineage
 
@@ -131,3 +145,28 @@ def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
     vectors = spark.read.parquet(os.path.join(tables_dir, "embeddings.parquet"))
     return nearest.find_nearest(vectors, vectors.where("vec_id % 100 = 0"), 10)
+
+
+def _remainder(key: Column, parts: int) -> Column:
+    """A key's part: the checksum of its decimal text, modulo the number of parts."""
+    return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % parts
+
+
+def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every text by words and by word classes, learned from six sevenths of the documents."""
+    docs = read_documents(spark, tables_dir).select("doc_id", (_remainder(F.col("doc_id"), 7) == 2).alias("held_out"), "text")
+    model, counts = class_model.learn(docs.where("not held_out").select("text"))
+    scored = class_model.score(docs, model, counts)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of two and three words in each language."""
+    return phrases.find_collocations(read_documents(spark, tables_dir))
+
+
+def conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shared prefixes of all conversations, each starting with up to five turns of the first in its hundred."""
+    turns = spark.read.parquet(os.path.join(tables_dir, "conversations.parquet"))
+    conv = F.col("conv_id")
+    return prefix_trie.prefix_trie(turns, conv - conv % 100, _remainder(conv, 6), 5)
