@@ -8,6 +8,10 @@ subtrees.  When a trie holds too many entries, its largest subtrees leave the
 task as sorted runs.  Spark then merges the runs of a phrase, which all carry
 the same first words.
 
+Most runs of words are rare, so pairs are counted first, by hash.  A table of
+bits, of fixed size, tells which pairs can be frequent; runs with another pair
+are cut before it, as no phrase that contains it can be a candidate.
+
 Texts are cut into pieces at punctuation and line ends, A-Z are lower-cased,
 and words lie between spaces and tabs.  A null text is empty, and a null
 language is ``und``.  Texts are read in slices, so their length doesn't matter.
@@ -18,7 +22,9 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +34,12 @@ LONGEST = 3
 #: A container with more entries bursts.
 BURST = 4096
 #: Entries and words that a trie may hold before subtrees leave it.
-ENTRIES = 600_000
-WORDS = 400_000
+ENTRIES = 150_000
+WORDS = 100_000
+#: The table of frequent pairs has two to this power of bits.
+PAIR_BITS = 27
+#: Word pairs that a task holds before it passes on their counts.
+PAIRS = 3_000_000
 #: Bytes of text that are counted at once.
 SLICE = 1 << 20
 
@@ -39,21 +49,47 @@ BREAK = 0
 
 
 class _Ids(dict):
-    """Ids of words in order of first sight."""
+    """Ids of words in order of first sight, with the hash of every word."""
+
+    def __init__(self) -> None:
+        super().__init__({b"\n": BREAK})
+        self.hashes = [0]
 
     def __missing__(self, word: bytes) -> int:
         self[word] = found = len(self)
+        self.hashes.append(xxhash.xxh64_intdigest(word))
         return found
 
 
+def _slices(text: bytes) -> Iterator[list[bytes]]:
+    """The words of a folded text, about a million bytes at a time, with the breaks between pieces."""
+    at = 0
+    while at < len(text):
+        end = len(text) if at + SLICE >= len(text) else text.find(b" ", at + SLICE)
+        end = len(text) if end < 0 else end
+        yield [w for w in text[at:end].replace(b"\n", b" \n ").split(b" ") if w]
+        at = end
+
+
+def _pair_keys(ids: _Ids, sequence: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every two neighbours, and whether both are words."""
+    numbers = np.array(sequence)
+    hashes = np.array(ids.hashes, "u8")[numbers]
+    words = numbers != BREAK
+    mixed = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed >> np.uint64(1), words[:-1] & words[1:]
+
+
 class PhraseTrie:
     """Counts of runs of up to three words, with a bounded number of entries."""
 
-    def __init__(self) -> None:
+    def __init__(self, frequent: np.ndarray | None = None) -> None:
+        """``frequent``: bits of the pairs to count; without it all are."""
+        self.frequent = frequent
         self._reset()
 
     def _reset(self) -> None:
-        self.ids = _Ids({b"\n": BREAK})
+        self.ids = _Ids()
         self.nodes: dict[int, dict] = {}
         self.burst: set[int] = set()
         self.sizes: Counter = Counter()
@@ -61,13 +97,8 @@ class PhraseTrie:
 
     def add(self, text: bytes) -> Iterator[tuple[list[bytes], list[int]]]:
         """Count a text; gives the sorted runs that have to leave."""
-        at = 0
-        while at < len(text):
-            end = len(text) if at + SLICE >= len(text) else text.find(b" ", at + SLICE)
-            end = len(text) if end < 0 else end
-            words = text[at:end].replace(b"\n", b" \n ").split(b" ")
-            self._count(self.tail + [self.ids[w] for w in words if w])
-            at = end
+        for words in _slices(text):
+            self._count(self.tail + [self.ids[w] for w in words])
             if sum(self.sizes.values()) > ENTRIES or len(self.ids) > WORDS:
                 yield from self.spill(everything=len(self.ids) > WORDS)
         self._count([*self.tail, BREAK, BREAK])
@@ -76,8 +107,16 @@ class PhraseTrie:
     def _count(self, ids: list[int]) -> None:
         """Count the runs that start at all ids but the last two, which stay for the next slice."""
         self.tail = ids[-2:]
+        seconds, thirds = ids[1:], ids[2:]
+        if self.frequent is not None and len(ids) > 2:
+            keys, words = _pair_keys(self.ids, ids)
+            at = (keys & np.uint64((1 << PAIR_BITS) - 1)).astype("i8")
+            known = words & ((self.frequent[at >> 3] >> (at & 7).astype("u1")) & 1).astype(bool)
+            numbers = np.array(ids)
+            seconds = np.where(known, numbers[1:], BREAK).tolist()
+            thirds = np.where(known[:-1] & known[1:], numbers[2:], BREAK).tolist()
         nodes, burst, sizes = self.nodes, self.burst, self.sizes
-        for (first, second, third), n in Counter(zip(ids, ids[1:], ids[2:])).items():
+        for (first, second, third), n in Counter(zip(ids, seconds, thirds)).items():
             if first == BREAK:
                 continue
             if second == BREAK:
@@ -142,10 +181,53 @@ class PhraseTrie:
         return phrases, [counts[p] for p in phrases]
 
 
-def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+def frequent_pairs(docs: DataFrame, least: int, text: str = "text") -> np.ndarray:
+    """Bits of the hashes of all pairs of words that occur ``least`` times or more.
+
+    Rarer pairs may share a bit with them, but no frequent one lacks its own.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, parts, size = _Ids(), [], 0
+
+        def counted() -> pa.RecordBatch:
+            keys, n = np.unique(np.concatenate(parts), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(keys.astype("i8")), pa.array(n)], ["key", "n"])
+
+        for batch in batches:
+            tail = [BREAK]
+            for words in _slices(b"\n".join(batch.column(0).to_pylist()).translate(LOWER)):
+                sequence = tail + [ids[w] for w in words]
+                keys, inside = _pair_keys(ids, sequence)
+                parts.append(keys[inside])
+                size += len(sequence)
+                tail = sequence[-1:]
+                if len(ids) > WORDS:
+                    last = next(reversed(ids)) if tail[0] == len(ids) - 1 else list(ids)[tail[0]]
+                    ids = _Ids()
+                    tail = [ids[last]]
+                if size > PAIRS:
+                    yield counted()
+                    parts, size = [], 0
+        if parts:
+            yield counted()
+
+    texts = docs.select(F.col(text).cast("binary").alias("text")).where("text is not null")
+    frequent = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    bit = F.col("key").bitwiseAND(F.lit((1 << PAIR_BITS) - 1)) + 1
+    parts = frequent.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    table = np.zeros(1 << PAIR_BITS - 3, "u1")
+    for row in parts.toLocalIterator():  # the table in parts of 4 KB
+        bits = np.frombuffer(row["bits"], "u1")
+        table[(row["part"] - 1) * len(bits) :][: len(bits)] = bits
+    return table
+
+
+def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", frequent: np.ndarray | None = None) -> DataFrame:
     """(lang, phrase, n): how often every phrase of one to three words occurs in the texts of a language.
 
-    The empty phrase has the number of words.
+    The empty phrase has the number of words.  Given ``frequent`` pairs, only
+    phrases made of them are counted, and single words.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +256,7 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang") -> Da
                     if len(tries) >= 8:  # a table with many languages: the oldest trie makes room
                         oldest = next(iter(tries))
                         yield from rows(oldest, tries.pop(oldest).spill(everything=True))
-                    tries[name] = PhraseTrie()
+                    tries[name] = PhraseTrie(frequent)
                 yield from rows(name, tries[name].add(b"\n".join(wholes).translate(LOWER)))
         for name, trie in tries.items():
             yield from rows(name, trie.spill(everything=True))
@@ -200,7 +282,7 @@ def find_collocations(docs: DataFrame, least: int = 10, within: int = 50, top: i
     out if a longer one around it occurs at least ``within`` percent as often.
     """
     path = scratch_path(docs.sparkSession, "phrases")
-    counted = count_phrases(docs, text, lang).withColumn("k", F.when(F.col("phrase") == "", 0).otherwise(F.size(_words(F.col("phrase")))))
+    counted = count_phrases(docs, text, lang, frequent_pairs(docs, least, text)).withColumn("k", F.when(F.col("phrase") == "", 0).otherwise(F.size(_words(F.col("phrase")))))
     # Parts occur at least as often as their phrase, so rarer ones are not needed.
     counted.where((F.col("n") >= least) | (F.col("k") == 0)).write.parquet(path)
     stored = docs.sparkSession.read.parquet(path)

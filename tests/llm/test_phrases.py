@@ -67,6 +67,19 @@ def test_spilled_runs_add_up(monkeypatch):
     assert found == whole and runs > len(set(words))
 
 
+def test_bits_of_frequent_pairs_lack_none(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "WORDS", 7)
+    monkeypatch.setattr(phrases, "SLICE", 50)
+    rows = _rows()
+    table = phrases.frequent_pairs(spark.createDataFrame(rows, SCHEMA), 10)
+    ids = phrases._Ids()
+    for lang in ("en", "de", "und"):
+        for phrase in (p for _, _, p, *_ in _plain([(0, lang, r[2], "") for r in rows], within=10**9) if len(p.split(" ")) == 2):
+            key = int(phrases._pair_keys(ids, [ids[w.encode()] for w in phrase.split(" ")])[0][0]) % (1 << phrases.PAIR_BITS)
+            assert table[key >> 3] >> (key & 7) & 1
+    assert 0 < table.astype(bool).sum() < 1000
+
+
 def test_no_text_gives_no_phrase(spark):
     assert phrases.find_collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert phrases.find_collocations(spark.createDataFrame([(1, "en", None, None)], SCHEMA)).count() == 0
