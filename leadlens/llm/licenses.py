@@ -3,10 +3,11 @@
 Every pair of neighbouring words of every document is joined with the pairs
 of the known notices.  A shared pair votes for the diagonal ``place in the
 document - place in the notice``: words copied in order fall on one diagonal.
-Diagonals close to each other are merged, so a notice with a few words added
-or left out still counts as one, and a merged span is accepted if it covers
-enough of its notice.  The pairs are compared as words, not only as hashes,
-so a span is made of words that truly stand there.
+Diagonals close to each other vote together, so a notice with a few words
+added or left out still counts as one.  A span is verified by the places of
+the notice that it holds, each counted once: it needs most of them, and it is
+no longer than the notice and the added words.  The pairs are compared as
+words, not only as hashes, so a span is made of words that truly stand there.
 
 Short phrases count only whole, word for word.
 
@@ -24,7 +25,7 @@ from leadlens.llm.rows import keyed
 #: Phrases that count wherever they stand whole: phrase, label.
 PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved"))
 
-#: Wording of public license notices: label, text.
+#: Wording of public license notices, of 64 words at most: label, text.
 NOTICES = (
     ("mit", "released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
@@ -45,7 +46,7 @@ NOTICES = (
 #: Words so common that a pair of two of them is no sign of a notice.
 COMMON = ("a", "and", "any", "are", "as", "by", "can", "following", "for", "in", "is", "it", "of", "on", "or", "that", "the", "this", "to", "under", "with", "you")
 
-#: Diagonals at most so far apart belong to one span.
+#: Diagonals at most so far apart vote together.
 NEIGHBOURS = 3
 #: Least share of a notice's counted word pairs that a span must hold.
 COVERAGE = 0.8
@@ -95,22 +96,23 @@ def find_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ph
     votes = (
         pairs.join(F.broadcast(templates), same, "left")
         .groupBy("row_id", "doc_id", "n_words", "template", "label", "whole", "pairs", (F.col("at") - F.col("place")).alias("diagonal"))
-        .agg(F.count(F.lit(1)).alias("votes"), F.min("at").alias("from"), F.max("at").alias("to"))
+        .agg(F.count(F.lit(1)).alias("votes"), F.expr("bit_or(shiftleft(1L, place))").alias("held"), F.min("at").alias("from"), (F.max("at") + 1).alias("to"))
     )
 
-    # A phrase is a span of its own; other diagonals join the one before if they are close and the words are too.
-    order = Window.partitionBy("row_id", "template").orderBy("diagonal", "from")
-    apart = (
-        F.col("whole")
-        | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > NEIGHBOURS, F.lit(True))
-    )
-    spans = (
-        votes.withColumn("new", apart.cast("int"))
-        .withColumn("span", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("row_id", "doc_id", "n_words", "template", "label", "whole", "pairs", "span")
-        .agg(F.sum("votes").alias("votes"), F.min("from").alias("from"), (F.max("to") + 1).alias("to"))
-    )
-    covered = F.least(F.col("votes") / F.col("pairs"), F.lit(1.0))
-    accepted = F.col("template").isNotNull() & F.when(F.col("whole"), F.col("votes") == F.col("pairs")).otherwise(covered >= COVERAGE)
-    place = F.struct(F.col("from").alias("first_word"), F.col("to").alias("last_word"), "label", "whole", covered.alias("coverage"))
-    return spans.groupBy("row_id", "doc_id", "n_words").agg(F.sort_array(F.collect_list(F.when(accepted, place))).alias("places")).select("doc_id", F.greatest("n_words", F.lit(0)).cast("long").alias("n_words"), "places")
+    # A diagonal is joined by the next few; what they hold together is the span that starts on it.
+    next_few = Window.partitionBy("row_id", "template").orderBy("diagonal").rangeBetween(0, NEIGHBOURS)
+    held = F.bit_count(F.bit_or("held").over(next_few)) / F.col("pairs")
+    covered = F.when(F.col("whole"), F.when(F.col("votes") == F.col("pairs"), 1.0)).otherwise(F.when(held >= COVERAGE, held))
+    first, last = (F.when(F.col("whole"), F.col(c)).otherwise(f(c).over(next_few)) for c, f in (("from", F.min), ("to", F.max)))
+    spans = votes.select("row_id", "doc_id", "n_words", "template", "label", "whole", "diagonal", covered.alias("coverage"), first.alias("first_word"), last.alias("last_word"))
+
+    # One notice can be found from several neighbouring diagonals: the fullest of these spans counts.
+    order = Window.partitionBy("row_id", "template").orderBy("diagonal")
+    found = F.when(F.col("coverage").isNotNull(), F.col("diagonal"))
+    before = F.last(found, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = found.isNotNull() & (F.col("whole") | F.coalesce(F.col("diagonal") - before > NEIGHBOURS, F.lit(True)))
+    spans = spans.withColumn("new", apart.cast("int")).withColumn("notice", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    place = F.struct("first_word", "last_word", "label", "whole", "coverage")
+    fullest = F.struct("coverage", (-F.col("last_word")).alias("to"), "first_word", place.alias("place"))
+    notices_found = spans.groupBy("row_id", "doc_id", "n_words", "template", "notice").agg(F.max(F.when(F.col("coverage").isNotNull(), fullest)).alias("best"))
+    return notices_found.groupBy("row_id", "doc_id", "n_words").agg(F.sort_array(F.collect_list("best.place")).alias("places")).select("doc_id", F.greatest("n_words", F.lit(0)).cast("long").alias("n_words"), "places")

@@ -54,5 +54,19 @@ def test_notices_survive_small_edits_and_need_most_of_their_words(spark):
     assert labels == {1: {"bsd"}, 2: {"bsd"}, 3: set(), 4: set(), 5: {"mit"}}
 
 
+def test_repeated_pairs_are_no_notice(spark):
+    texts = {
+        1: "Ratings: 4.0 4.0 4.0 4.0 4.0 4.0",
+        2: "Licensed under CC BY-SA 4.0 4.0 4.0 4.0 4.0 4.0",
+        3: "open source software " * 200,
+        4: "Released under the MIT License. " * 3,
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: [(p.label, p.first_word, p.last_word) for p in r.places if not p.whole] for r in licenses.find_notices(docs).collect()}
+    assert found[1] == found[3] == []
+    assert [f[:2] for f in found[2]] == [("cc-by-sa", 0)] and found[2][0][2] < 10
+    assert found[4] == [("mit", 0, 4), ("mit", 5, 9), ("mit", 10, 14)]
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert licenses.find_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
