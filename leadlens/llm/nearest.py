@@ -37,7 +37,9 @@ class Graph:
     def __init__(self, vectors: np.ndarray) -> None:
         # Which nodes reach the upper layers must not depend on the order of arrival.
         self.order = np.random.default_rng(len(vectors)).permutation(len(vectors))
-        self.vectors = np.ascontiguousarray(vectors[self.order], "f4")
+        # Squares of vectors far from the origin would drown their differences.
+        self.centre = vectors.mean(axis=0, dtype="f8")
+        self.vectors = np.ascontiguousarray(vectors[self.order] - self.centre, "f4")
         self.squares = np.einsum("nd,nd->n", self.vectors, self.vectors)
         sizes = [len(vectors)]
         while sizes[-1] > 4 * NEIGHBOURS:
@@ -140,6 +142,7 @@ class Graph:
 
     def search(self, queries: np.ndarray, width: int) -> np.ndarray:
         """Positions in ``vectors`` of the nearest found, a row per query; -1 fills up."""
+        queries = (queries - self.centre).astype("f4")
         upper, self.layers = self.layers, self.layers[:-1]
         entry = self._enter(queries)
         self.layers = upper
@@ -160,7 +163,7 @@ class Shard:
 
     def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Query id, id and exact distance of the ``k`` nearest of each query, its own row left out."""
-        found = self.graph.search(queries.astype("f4"), max(SEARCH_WIDTH, 2 * k))
+        found = self.graph.search(queries, max(SEARCH_WIDTH, 2 * k))
         for query_id, query, at in zip(query_ids, queries, found):
             at = at[at >= 0]
             apart = np.sqrt(((self.vectors[at].astype("f8") - query.astype("f8")) ** 2).sum(axis=1))
@@ -183,16 +186,18 @@ def find_nearest(vectors: DataFrame, queries: DataFrame, k: int, vec_id: str = "
     """The ``k`` nearest vectors found for every query: ``query_id``, ``rank``, ``vec_id``, ``score`` (Euclidean distance).
 
     A row whose id equals the query's is not its neighbour.  Ties go to the
-    smaller id.  Every query visits every shard, in batches.
+    smaller id.  A query id that occurs more than once is asked once, with the
+    smallest of its vectors.  Every query visits every shard, in batches.
     """
 
     def parts(df: DataFrame, *more: Column) -> DataFrame:
-        return df.where(usable(F.col(vector)) & F.col(vec_id).isNotNull()).select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<float>").alias("vector"), F.size(vector).alias("length"), *more)
+        return df.where(usable(F.col(vector)) & F.col(vec_id).isNotNull()).select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.size(vector).alias("length"), *more)
 
     base = parts(vectors)
     shards = max(1, -(-base.count() // shard_rows))
     rows = base.withColumns({"shard": F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"), "asks": F.lit(False)})
-    asked = parts(queries, F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")).withColumn("asks", F.lit(True))
+    once = parts(queries).groupBy("id").agg(F.min("vector").alias("vector")).withColumn("length", F.size("vector"))
+    asked = once.select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"))
     dealt = rows.unionByName(asked).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "length", "asks", "id")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -45,6 +45,19 @@ def test_a_vector_that_a_third_shares(spark):
         assert [i for i, _ in got] == [i for i, _ in exact(np.arange(900), vectors, q, 10)]
 
 
+def test_vectors_far_from_the_origin(spark):
+    draw = np.random.default_rng(3)
+    vectors = (1000 + draw.normal(size=(3000, 16))).astype("f4")
+    found = search(spark, np.arange(3000), vectors, every=20, shard_rows=1500)
+    hits = sum(len({i for i, _ in got} & {i for i, _ in exact(np.arange(3000), vectors, q, 10)}) for q, got in found.items())
+    assert hits / 1500 > 0.95
+
+
+def test_a_repeated_query_is_asked_once(spark):
+    found = search(spark, [0, 0, *range(1, 40)], [[1, 0], [1, 0], *[[1, i] for i in range(1, 40)]], every=100)
+    assert [i for i, _ in found[0]] == list(range(1, 11))
+
+
 def test_odd_vectors_take_no_part(spark):
     vectors = [[1, 0], [0, 1], None, [0, 0], [float("nan"), 1], [1, None], [float("inf"), 0], [], [2, 0], [1, 0, 0], [1, 0]]
     ids = [0, 1, 2, 3, 4, 5, 6, 7, 8, 9, None]
