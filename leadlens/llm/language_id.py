@@ -11,7 +11,7 @@ The cross-entropies of the labelled texts give a limit for each language; a
 text beyond it is marked as not like anything learned.
 
 A text that is null or has no letter gets ``und``.  Labels are never read when
-a text is judged.  Models need at least one labelled text with a letter.
+a text is judged.  If no labelled text has a letter, every text gets ``und``.
 """
 
 from __future__ import annotations
@@ -87,6 +87,8 @@ class Models:
 
     def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> None:
         self.langs = sorted(counts)
+        if not counts:
+            return
         #: By length of run: sorted runs and their discounted shares; sorted contexts and the mass they leave to shorter runs.
         self.levels = [self._level(length, counts) for length in range(1, ORDER + 1)]
         self.letters = len(self.levels[0][0]) + 1
@@ -141,7 +143,7 @@ class Models:
         return total / n if letters and any(map(str.isalpha, text)) else None
 
     def judge(self, text: str | None) -> dict:
-        bits = None if text is None else self.entropies(text)
+        bits = None if text is None or not self.langs else self.entropies(text)
         if bits is None:
             return {"lang": UNKNOWN, "bits": None, "score": 0.0}
         best = int(bits.argmin())
@@ -155,6 +157,8 @@ def learn(texts: DataFrame) -> Models:
     models into that of each Python worker.
     """
     table = count_runs(texts).toArrow()
+    if not table.num_rows:
+        return Models({})
     langs = table["lang"].combine_chunks().dictionary_encode()
     which = langs.indices.to_numpy()
     runs, n = table["run"].to_numpy().view("u8"), table["n"].to_numpy()

@@ -67,3 +67,10 @@ def test_accuracy_on_held_out_documents(spark):
     labelled = found.join(queries.read_documents(spark, folder).select("doc_id", "lang"), "doc_id").where("held_out and lang is not null")
     right = labelled.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0]
     assert right > 0.97
+
+
+def test_without_labelled_texts_no_language_is_named(spark):
+    models = language_id.learn(spark.createDataFrame([], "text string, lang string"))
+    texts = spark.createDataFrame([("some words",), (None,)], "text string")
+    found = texts.select(language_id.identify(F.col("text"), models).alias("found")).select("found.*").collect()
+    assert [(r.lang, r.score) for r in found] == [("und", 0.0)] * 2
