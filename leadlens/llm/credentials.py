@@ -15,6 +15,8 @@ or repository.  An empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,16 +45,33 @@ LIVE_REPOS = 10
 EXAMPLE, LIVE = "<EXAMPLE>", "<SECRET>"
 
 
+#: Items of a text that are folded at once: a fold copies what it has gathered at every step.
+FOLDED = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, the value being computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """An array in parts of ``FOLDED`` items."""
+    last = F.ceil(F.size(items) / FOLDED).cast("int") - 1
+    return F.when(F.size(items) > 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * FOLDED + 1, F.lit(FOLDED))))
+
+
 def _matches(text: Column, rank: int) -> Column:
     """Spans of one kind: start, end (code points), kind, and a hash of the value.
 
     The text between the matches and the matches themselves, laid end to end,
-    give the places.
+    give the places: first inside each block of matches, then from block to
+    block, so the work grows with the text.
     """
     kind, pattern, group, least = KINDS[rank]
     whole, values = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group))
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("match"), values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,rank:int,value:string>>").alias("spans"))
+    none = F.array().cast("array<struct<start:int,end:int,rank:int,value:string>>")
+    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
 
     def add(state: Column, piece: Column) -> Column:
         begin = state["at"] + F.length(piece["gap"])
@@ -61,8 +80,13 @@ def _matches(text: Column, rank: int) -> Column:
         kept = F.coalesce(F.length(piece["value"]) >= least, F.lit(False))
         return F.struct(end.alias("at"), F.when(kept, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    none = F.array().cast("array<struct<start:int,end:int,rank:int,value:string>>")
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, add, lambda s: s["spans"])).otherwise(none)
+    def lay(state: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: F.struct((s.start + state["at"]).alias("start"), (s.end + state["at"]).alias("end"), s["rank"].alias("rank"), s.value.alias("value")))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.array_append(state["parts"], moved).alias("parts"))
+
+    folded = _with(pieces, lambda p: F.transform(_blocks(p), lambda block: F.aggregate(block, start, add)))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int,rank:int,value:string>>>").alias("parts"))
+    return F.when(text.rlike(pattern), F.aggregate(folded, begin, lay, lambda s: F.flatten(s["parts"]))).otherwise(none)
 
 
 def candidates(text: Column) -> Column:
@@ -107,16 +131,31 @@ def find_credentials(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
 
 def _masked(text: Column, spans: Column) -> Column:
-    """``text`` with each run of overlapping spans replaced by one mark."""
+    """``text`` with each run of overlapping spans replaced by one mark.
+
+    Each block of spans works on its own part of the text; the parts are
+    joined once.
+    """
+
+    def block_of(state: Column, block: Column) -> Column:
+        far = F.greatest(state["at"], F.array_max(F.transform(block, lambda s: s.end)))
+        part = F.struct(F.substring(text, state["at"] + 1, far - state["at"]).alias("body"), state["at"].alias("from"), far.alias("to"))
+
+        def masked(part: Column) -> Column:
+            def add(inner: Column, s: Column) -> Column:
+                mark = F.when(s.live, LIVE).otherwise(EXAMPLE)
+                gap = F.substring(part["body"], inner["at"] - part["from"] + 1, s.start - inner["at"])
+                out = F.when(s.start >= inner["at"], F.concat(inner["out"], gap, mark)).otherwise(inner["out"])
+                return F.struct(F.greatest(inner["at"], s.end).alias("at"), out.alias("out"))
+
+            out = F.aggregate(block, F.struct(part["from"].alias("at"), F.lit("").alias("out")), add, lambda s: s["out"])
+            return F.struct(part["to"].alias("at"), F.array_append(state["parts"], out).alias("parts"))
 
-    def add(state: Column, s: Column) -> Column:
-        mark = F.when(s.live, LIVE).otherwise(EXAMPLE)
-        gap = F.substring(text, state["at"] + 1, s.start - state["at"])
-        longer = F.greatest(state["at"], s.end)
-        return F.struct(longer.alias("at"), F.when(s.start >= state["at"], F.concat(state["out"], gap, mark)).otherwise(state["out"]).alias("out"))
+        return _with(part, masked)
 
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(spans, begin, add, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    joined = F.aggregate(_blocks(spans), begin, block_of, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
+    return F.coalesce(joined, text)
 
 
 def mask_credentials(docs: DataFrame, text: str = "text", owner: str = "source", repo: str = "doc_id", length: str = "n_chars") -> DataFrame:
