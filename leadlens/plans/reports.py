@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.operators import browse, conversion, evaluation, profile, runs, scores
+from leadlens.operators import browse, conversion, evaluation, outreach, profile, runs, scores
 from leadlens.session import is_complete, lasting_path, scratch_path
 from leadlens.sources import current_scores as stored_scores
 from leadlens.sources import tables
@@ -146,6 +146,14 @@ def rep_tier_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conversion.rep_tier_mix(scored_view(spark, tables_dir))
 
 
+def rep_call_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outreach.call_lists(scored_view(spark, tables_dir))
+
+
+def contact_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outreach.contact_gains(tables.leads(spark, tables_dir), current_scores(spark, tables_dir))
+
+
 def projected_value_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conversion.projected_value_by_tier(scored_view(spark, tables_dir))
 

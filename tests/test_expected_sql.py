@@ -22,6 +22,8 @@ JOBS = {
     "priority_tier_batch": reports.priority_tier_batch,
     "priority_tier_single": reports.priority_tier_single,
     "rep_performance": reports.rep_performance,
+    "rep_call_lists": reports.rep_call_lists,
+    "contact_gains": reports.contact_gains,
     "projected_value_by_tier": reports.projected_value_by_tier,
     "dashboard_kpis": reports.dashboard_kpis,
     "tier_distribution": reports.tier_distribution,
