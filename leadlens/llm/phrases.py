@@ -8,9 +8,9 @@ subtrees.  When a trie holds too many entries, its largest subtrees leave the
 task as sorted runs.  Spark then merges the runs of a phrase, which all carry
 the same first words.
 
-Most runs of words are rare, so pairs are counted first, by hash.  A table of
-bits, of fixed size, tells which pairs can be frequent; runs with another pair
-are cut before it, as no phrase that contains it can be a candidate.
+Most words and runs of words are rare, so words and pairs are counted first, by
+hash.  A table of bits, of fixed size, tells which can be frequent; runs are
+cut before others, as no phrase that contains them can be a candidate.
 
 Texts are cut into pieces at punctuation and line ends, A-Z are lower-cased,
 and words lie between spaces and tabs.  A null text is empty, and a null
@@ -35,11 +35,11 @@ LONGEST = 3
 BURST = 4096
 #: Entries and words that a trie may hold before subtrees leave it.
 ENTRIES = 150_000
-WORDS = 100_000
-#: The table of frequent pairs has two to this power of bits.
+WORDS = 200_000
+#: The table of frequent words and pairs has two to this power of bits.
 PAIR_BITS = 27
-#: Word pairs that a task holds before it passes on their counts.
-PAIRS = 3_000_000
+#: Words and pairs that a task holds before it passes on their counts.
+PAIRS = 6_000_000
 #: Bytes of text that are counted at once.
 SLICE = 1 << 20
 
@@ -71,20 +71,24 @@ def _slices(text: bytes) -> Iterator[list[bytes]]:
         at = end
 
 
-def _pair_keys(ids: _Ids, sequence: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every two neighbours, and whether both are words."""
-    numbers = np.array(sequence)
+def _keys(ids: _Ids, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A hash for every word and whether it is one, and a hash for every two neighbours and whether both are words."""
     hashes = np.array(ids.hashes, "u8")[numbers]
     words = numbers != BREAK
     mixed = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]) * np.uint64(0xD6E8FEB86659FD93)
-    return mixed >> np.uint64(1), words[:-1] & words[1:]
+    return hashes >> np.uint64(1), words, mixed >> np.uint64(1), words[:-1] & words[1:]
+
+
+def _has_bit(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = (keys & np.uint64((1 << PAIR_BITS) - 1)).astype("i8")
+    return ((table[at >> 3] >> (at & 7).astype("u1")) & 1).astype(bool)
 
 
 class PhraseTrie:
     """Counts of runs of up to three words, with a bounded number of entries."""
 
     def __init__(self, frequent: np.ndarray | None = None) -> None:
-        """``frequent``: bits of the pairs to count; without it all are."""
+        """``frequent``: bits of the words and pairs to count; without it all are."""
         self.frequent = frequent
         self._reset()
 
@@ -94,6 +98,7 @@ class PhraseTrie:
         self.burst: set[int] = set()
         self.sizes: Counter = Counter()
         self.tail: list[int] = []
+        self.words = 0
 
     def add(self, text: bytes) -> Iterator[tuple[list[bytes], list[int]]]:
         """Count a text; gives the sorted runs that have to leave."""
@@ -107,16 +112,17 @@ class PhraseTrie:
     def _count(self, ids: list[int]) -> None:
         """Count the runs that start at all ids but the last two, which stay for the next slice."""
         self.tail = ids[-2:]
-        seconds, thirds = ids[1:], ids[2:]
+        self.words += len(ids[:-2]) - ids[:-2].count(BREAK)
+        firsts, seconds, thirds = ids, ids[1:], ids[2:]
         if self.frequent is not None and len(ids) > 2:
-            keys, words = _pair_keys(self.ids, ids)
-            at = (keys & np.uint64((1 << PAIR_BITS) - 1)).astype("i8")
-            known = words & ((self.frequent[at >> 3] >> (at & 7).astype("u1")) & 1).astype(bool)
             numbers = np.array(ids)
+            keys, words, pair_keys, pairs = _keys(self.ids, numbers)
+            known = pairs & _has_bit(self.frequent, pair_keys)
+            firsts = np.where(words & _has_bit(self.frequent, keys), numbers, BREAK).tolist()
             seconds = np.where(known, numbers[1:], BREAK).tolist()
             thirds = np.where(known[:-1] & known[1:], numbers[2:], BREAK).tolist()
         nodes, burst, sizes = self.nodes, self.burst, self.sizes
-        for (first, second, third), n in Counter(zip(ids, seconds, thirds)).items():
+        for (first, second, third), n in Counter(zip(firsts, seconds, thirds)).items():
             if first == BREAK:
                 continue
             if second == BREAK:
@@ -144,7 +150,10 @@ class PhraseTrie:
         self.burst.add(first)
 
     def spill(self, everything: bool) -> Iterator[tuple[list[bytes], list[int]]]:
-        """Take out whole subtrees, the largest first, until half of the entries are left."""
+        """Take out whole subtrees, the largest first, until half of the entries are left.
+
+        With ``everything`` goes the number of words, as the count of the empty phrase.
+        """
         words = list(self.ids)
         left = 0 if everything else ENTRIES // 2
         held = sum(self.sizes.values())
@@ -155,12 +164,13 @@ class PhraseTrie:
             yield self._run(words, first)
             del self.sizes[first]
         if everything:
+            yield [b""], [self.words]
             tail = [words[i] for i in self.tail]
             self._reset()
             self.tail = [self.ids[w] for w in tail]
 
     def _run(self, words: list[bytes], first: int) -> tuple[list[bytes], list[int]]:
-        """The phrases of one subtree, sorted, with their counts; the empty phrase counts words."""
+        """The phrases of one subtree, sorted, with their counts."""
         node = self.nodes.pop(first)
         if first in self.burst:
             self.burst.discard(first)
@@ -170,7 +180,6 @@ class PhraseTrie:
         counts: Counter = Counter()
         head = words[first]
         for b, c, n in rows:
-            counts[b""] += n
             counts[head] += n
             if b != BREAK:
                 pair = head + b" " + words[b]
@@ -182,9 +191,9 @@ class PhraseTrie:
 
 
 def frequent_pairs(docs: DataFrame, least: int, text: str = "text") -> np.ndarray:
-    """Bits of the hashes of all pairs of words that occur ``least`` times or more.
+    """Bits of the hashes of all words and pairs of words that occur ``least`` times or more.
 
-    Rarer pairs may share a bit with them, but no frequent one lacks its own.
+    Rarer ones may share a bit with them, but no frequent one lacks its own.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,9 +207,9 @@ def frequent_pairs(docs: DataFrame, least: int, text: str = "text") -> np.ndarra
             tail = [BREAK]
             for words in _slices(b"\n".join(batch.column(0).to_pylist()).translate(LOWER)):
                 sequence = tail + [ids[w] for w in words]
-                keys, inside = _pair_keys(ids, sequence)
-                parts.append(keys[inside])
-                size += len(sequence)
+                keys, words_here, pair_keys, pairs = _keys(ids, np.array(sequence))
+                parts += [keys[1:][words_here[1:]], pair_keys[pairs]]  # the first was the last of the slice before
+                size += 2 * len(sequence)
                 tail = sequence[-1:]
                 if len(ids) > WORDS:
                     last = next(reversed(ids)) if tail[0] == len(ids) - 1 else list(ids)[tail[0]]
@@ -226,8 +235,8 @@ def frequent_pairs(docs: DataFrame, least: int, text: str = "text") -> np.ndarra
 def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", frequent: np.ndarray | None = None) -> DataFrame:
     """(lang, phrase, n): how often every phrase of one to three words occurs in the texts of a language.
 
-    The empty phrase has the number of words.  Given ``frequent`` pairs, only
-    phrases made of them are counted, and single words.
+    The empty phrase has the number of words.  Given ``frequent`` words
+    and pairs, only phrases made of them are counted.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

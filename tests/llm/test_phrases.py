@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from leadlens.llm import phrases
 
 SCHEMA = "doc_id long, lang string, text string, phrase string"
@@ -75,8 +77,8 @@ def test_bits_of_frequent_pairs_lack_none(spark, monkeypatch):
     ids = phrases._Ids()
     for lang in ("en", "de", "und"):
         for phrase in (p for _, _, p, *_ in _plain([(0, lang, r[2], "") for r in rows], within=10**9) if len(p.split(" ")) == 2):
-            key = int(phrases._pair_keys(ids, [ids[w.encode()] for w in phrase.split(" ")])[0][0]) % (1 << phrases.PAIR_BITS)
-            assert table[key >> 3] >> (key & 7) & 1
+            words, _, pair, _ = phrases._keys(ids, np.array([ids[w.encode()] for w in phrase.split(" ")]))
+            assert phrases._has_bit(table, words).all() and phrases._has_bit(table, pair).all()
     assert 0 < table.astype(bool).sum() < 1000
 
 
