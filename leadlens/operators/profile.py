@@ -292,13 +292,18 @@ def approx_quantiles(
     """Approximate quantiles per column within a rank error of n / accuracy.
 
     One sketch per column, merged across partitions; memory does not grow
-    with the table.  Returned values occur in the column.
+    with the table.  Returned values occur in the column; a column without
+    values has n = 0 and null quantiles.
     """
     long = numeric_long(df, columns)
-    return long.groupBy("column_name").agg(
+    found = long.groupBy("column_name").agg(
         F.count("value").alias("n"),
         F.percentile_approx("value", list(probs), accuracy).alias("__q"),
-    ).select("column_name", "n", *[F.col("__q")[i].alias(f"q{i}") for i in range(len(probs))])
+    )
+    every = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return every.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), *[F.col("__q")[i].alias(f"q{i}") for i in range(len(probs))]
+    )
 
 
 def infer_feature_roles(df: DataFrame, excluded: Sequence[str] = ID_COLUMNS + (LABEL,)) -> DataFrame:
