@@ -51,6 +51,15 @@ def integral_value(text: Column) -> Column:
     return F.when(~fraction & (value == F.floor(value)), value).try_cast("bigint")
 
 
+def is_integral(text: Column) -> Column:
+    """Whether a decimal number has no fraction, told from its digits and exponent, so of any size."""
+    mantissa = F.regexp_replace(text, "[eE].*$", "")
+    exponent = F.coalesce(F.regexp_extract(text, "[eE](.+)$", 1).try_cast("double"), F.lit(0.0))
+    decimals = F.length(F.regexp_extract(mantissa, r"\.([0-9]*[1-9])0*$", 1))
+    zeros = F.length(F.regexp_extract(mantissa, r"(0*)\.?0*$", 1))
+    return ~mantissa.rlike("[1-9]") | F.when(decimals > 0, exponent >= decimals).otherwise(exponent >= -zeros)
+
+
 def categorical_cell(raw: Column) -> dict[str, Column]:
     """Categorical text is kept exactly; only the null tokens become null."""
     missing = raw.isNull() | raw.isin(*NULL_TOKENS)

@@ -13,6 +13,7 @@ from leadlens.operators import batches
 from leadlens.operators.drift import feature_drift
 from leadlens.operators.encoding import Profile, fit_feature_encoding
 from leadlens.operators.profile import fit_scoring_profile
+from leadlens.operators.requests import answer_requests
 from leadlens.plans.modeling import EXAMPLE_INTERCEPT, EXAMPLE_WEIGHTS
 from leadlens.plans.training import champion_dir
 from leadlens.session import scratch_path
@@ -184,6 +185,12 @@ def lead_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
     return advise(tables.leads(spark, tables_dir), pipeline, prof)
 
 
+def answer_lead_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer the leads posted as JSON with advice by the example weights, or with what is wrong."""
+    prof, encoder = fit_feature_encoding(tables.leads(spark, tables_dir))
+    return answer_requests(tables.lead_requests(spark, tables_dir), prof, encoder, EXAMPLE_INTERCEPT, EXAMPLE_WEIGHTS)
+
+
 def batch_scoring_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery: lines scored, predicted conversions and High Priority share."""
     scored = score_lead_batches(spark, tables_dir)

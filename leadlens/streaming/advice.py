@@ -11,41 +11,18 @@ three short values a line, spread over the state partitions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leadlens.functions.rules import key_factor_codes, predicted_class, prediction_label, priority_tier_single, tier_colour, tier_recommendation
 from leadlens.operators import batches
-from leadlens.operators.encoding import Encoder, Profile, prepare
-from leadlens.operators.models import weighted_score
-from leadlens.schema import DERIVED_FEATURES, FEATURES, LEAD_BATCHES_SCHEMA
+from leadlens.operators.advice import advise_with_weights
+from leadlens.operators.encoding import Encoder, Profile
+from leadlens.schema import LEAD_BATCHES_SCHEMA
 
 
 def advise_lines(lines: DataFrame, profile: Profile, encoder: Encoder, intercept: float, weights: dict) -> DataFrame:
-    """Score and advice for each accepted batch line, with the inputs used.
-
-    A lead without a score (a divisor was 0) has no advice either, only its
-    reasons and inputs.
-    """
-    prepared = prepare(batches.ingest(lines), profile)
-    scored = prepared.withColumn("lead_score", weighted_score(encoder, intercept, weights))
-    known = F.col("lead_score").isNotNull()
-    tiered = scored.withColumns({"prediction": F.when(known, predicted_class("lead_score")), "lead_category": priority_tier_single("lead_score")})
-    return tiered.select(
-        "file_name",
-        "line_no",
-        "received_at",
-        "lead_id",
-        "lead_score",
-        "prediction",
-        F.when(known, prediction_label("prediction")).alias("prediction_label"),
-        "lead_category",
-        tier_colour("lead_category").alias("color"),
-        tier_recommendation("lead_category").alias("recommendation"),
-        key_factor_codes().alias("key_factors"),
-        *FEATURES,
-        *DERIVED_FEATURES,
-    )
+    """Score and advice for each accepted batch line, with the inputs used."""
+    keep = ("file_name", "line_no", "received_at", "lead_id")
+    return advise_with_weights(batches.ingest(lines), keep, profile, encoder, intercept, weights)
 
 
 def start_advice_stream(
