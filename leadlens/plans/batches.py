@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from leadlens.operators import batches
 from leadlens.operators.drift import feature_drift
 from leadlens.operators.encoding import Profile, fit_feature_encoding
+from leadlens.operators.lead_updates import apply_updates, as_unchanged, latest_cells
 from leadlens.operators.profile import fit_scoring_profile
 from leadlens.operators.requests import answer_requests
 from leadlens.plans.modeling import EXAMPLE_INTERCEPT, EXAMPLE_WEIGHTS
 from leadlens.plans.training import champion_dir
-from leadlens.session import scratch_path
-from leadlens.sources import artifacts, tables
+from leadlens.session import lasting_path, scratch_path
+from leadlens.sources import artifacts, keyed_table, tables
 from leadlens.sources.csv_files import lines_of_files
 
 ACCEPTED, REJECTED, SKIPPED, REGISTRY = "accepted", "rejected", "skipped", "deliveries"
@@ -164,6 +165,33 @@ def score_dropped_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("file_name", "received_at", "record_no", *batches.SCORED_BATCH_COLUMNS[3:])
 
 
+def update_stored_leads(spark: SparkSession, table: str, leads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Update the stored lead table at ``table`` from dropped lines and return it; it starts as a copy of ``leads``.
+
+    Pass all lines dropped so far, in any order: the newest value of each cell
+    is found among them.  Only the partitions of the leads they name are
+    rewritten, and a run that fails leaves the table whole, as it was before
+    or after the update.
+    """
+    if keyed_table.read(spark, table) is None:
+        keyed_table.rewrite(spark, table, as_unchanged(leads), "lead_id", lambda _, rows: rows)
+    updates_path = scratch_path(spark, "lead_updates")
+    latest_cells(batches.ingest(lines)).write.parquet(updates_path)
+    updates = spark.read.parquet(updates_path)
+
+    def merge(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        return apply_updates(as_unchanged(leads.limit(0)) if stored is None else stored, new)
+
+    return keyed_table.rewrite(spark, table, updates, "lead_id", merge)
+
+
+def update_lead_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the stored lead table up to date from the dropped bulk files; ``change`` tells what happened to a row."""
+    version = tables.version_of(spark, tables_dir, "leads", "lead_batches")
+    table = lasting_path(spark, tables_dir, f"leads_{version}")
+    return update_stored_leads(spark, table, tables.leads(spark, tables_dir), tables.lead_batches(spark, tables_dir))
+
+
 def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly drift of incoming leads from the training table, to tell when to retrain."""
     accepted_path = scratch_path(spark, "accepted")
