@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from leadlens.functions.rules import predicted_class, priority_tier_batch
 from leadlens.operators import evaluation, models, profile, sampling
 from leadlens.operators.encoding import Profile, prepare
+from leadlens.operators.tuning import compare_penalties
 from leadlens.schema import CANDIDATE_ORDER, LABEL
 from leadlens.session import lasting_path, scratch_path
 from leadlens.sources import artifacts, tables
@@ -124,6 +125,31 @@ def train_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_training(spark, tables.leads(spark, tables_dir), champion_dir(spark, tables_dir)).scores
 
 
+def tune_penalty(leads: DataFrame, model_path: str) -> DataFrame:
+    """Compare penalties of the logistic model, then fit it on all leads with the best one and save it.
+
+    Nothing is saved if no fold of the leads holds both outcomes.
+    """
+    require_label(leads)
+    spark = leads.sparkSession
+    ranked = compare_penalties(leads)
+    rows = ranked.collect()  # one row per penalty
+    best = min(rows, key=lambda r: r["rank"])
+    if best["folds"]:
+        profile_table = profile.fit_scoring_profile(leads)
+        enc = models.fit_encoding(leads, Profile.from_table(profile_table))
+        data = models.with_label_double(enc.features(leads).select(LABEL, "features")).persist()
+        fitted = models.fit_logistic(data, best["c"])
+        data.unpersist()
+        artifacts.save_model(PipelineModel(stages=[*enc.pipeline.stages, fitted]), profile_table, model_path)
+    return spark.createDataFrame(rows, ranked.schema)
+
+
+def tune_logistic_penalty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose the logistic penalty by cross-validation over leads, and keep the model that it gives for later scoring."""
+    return tune_penalty(tables.leads(spark, tables_dir), lasting_path(spark, tables_dir, "tuned_logistic"))
+
+
 def train_network(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a neural network as the only candidate, publish it as champion, and return its importances.
 
