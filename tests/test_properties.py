@@ -5,6 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from leadlens.functions import ordered
 from leadlens.functions.ordered import BUCKET, exact_quantiles, in_ranges
 from leadlens.operators import browse, evaluation, profile, sampling, scores
 from leadlens.operators.profile import numeric_long
@@ -241,3 +242,19 @@ def test_a_table_has_a_new_version_after_a_write(spark, tmp_path):
     assert tables.version_of(spark, str(tmp_path), "leads") == before
     spark.range(3).write.mode("append").parquet(path)
     assert tables.version_of(spark, str(tmp_path), "leads") != before
+
+
+def test_column_quantiles_are_exact_whatever_rows_suggest(spark, monkeypatch):
+    # Made-up columns: spread, repeated, mostly missing and empty ones.
+    columns = {
+        "long": F.xxhash64("id") / 1e6,
+        "hot": F.when(F.col("id") % 3 == 0, 7.5).otherwise(F.col("id") % 50),
+        "few": F.when(F.col("id") < 10, F.col("id") * 1.5),
+        "none": F.lit(None),
+    }
+    wide = spark.range(40_000).select(*[c.cast("double").alias(n) for n, c in columns.items()])
+    probs = [0.0, 0.25, 0.5, 0.9999, 1.0]
+    expected = {r["column_name"]: r for r in exact_quantiles(numeric_long(wide, list(columns)), probs).collect()}
+    for rows in (200_000, 40):  # forty rows suggest many a wrong place
+        monkeypatch.setattr(ordered, "GUIDING_ROWS", rows)
+        assert {r["column_name"]: r for r in ordered.column_quantiles(wide, list(columns), probs).collect()} == expected
