@@ -95,3 +95,21 @@ def test_scoring_without_a_saved_model_fails(spark, sf001, tmp_path):
     accepted = batches.batches.ingest(tables.lead_batches(spark, sf001), keep_header=True)
     with pytest.raises(artifacts.ModelNotFoundError):
         batches.score_batch_lines(spark, accepted, str(tmp_path / "missing"))
+
+
+def test_logistic_fits_of_several_penalties_take_few_passes(spark, sf001, monkeypatch):
+    leads = tables.leads(spark, sf001).limit(2000)
+    data = models.with_label_double(models.fit_encoding(leads).features(leads).select("converted", "features")).persist()
+    passes, loss_at = [], models._loss_at
+    monkeypatch.setattr(models, "_loss_at", lambda *a: passes.append(1) or loss_at(*a))
+    weights = (0.01, 0.1, 1.0)
+    fitted = models.fit_logistics(data, weights)
+    assert len(passes) <= 15
+    rows = data.collect()
+    A = np.array([[*r["features"], 1.0] for r in rows])
+    y = np.array([r["converted"] for r in rows])
+    for c, model in zip(weights, fitted):
+        w = np.r_[model.coefficients.toArray(), model.intercept]
+        # At the minimum the slope of penalty plus loss is zero.
+        slope = c * A.T @ (1 / (1 + np.exp(-A @ w)) - y) + np.r_[w[:-1], 0.0]
+        assert np.abs(slope).max() < 1e-4
