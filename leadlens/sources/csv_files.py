@@ -130,7 +130,8 @@ def read_lead_files(spark: SparkSession, path: str, schema: T.StructType = LEADS
     if len(found) > MAX_NAMES:
         raise ValueError(f"the files in {path} name more than {MAX_NAMES} different columns")
     names = schema.fieldNames() + sorted(c for c in found if c not in schema.fieldNames())
-    records = with_headers(records).withColumnRenamed("name", "file_name")
+    # One task reads a file; dealt out again, its records are typed by many.
+    records = with_headers(records).withColumnRenamed("name", "file_name").repartition("file", "at")
     return typed_cells(named_cells(records, names, "file_name"), schema)
 
 

@@ -142,3 +142,15 @@ def test_written_reports_can_be_read_back(spark, tmp_path):
     back = artifacts.read_artifact(spark, str(tmp_path / "report"), "feature string, importance double")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, report.collect()))
     assert artifacts.read_artifact(spark, str(tmp_path / "none"), "feature string").count() == 0
+
+
+def test_records_of_one_file_are_typed_by_many_tasks(spark, tmp_path):
+    (tmp_path / "leads.csv").write_text("lead_id,customer_age\n" + "".join(f"L{i},{i % 80}\n" for i in range(500)))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")  # or so few rows would share a task
+    try:
+        read = read_leads_csv(spark, str(tmp_path)).select("lead_id", "customer_age", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert sorted((r["lead_id"], r["customer_age"]) for r in read) == sorted((f"L{i}", i % 80) for i in range(500))
+    assert len({r["task"] for r in read}) > 1
