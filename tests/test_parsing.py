@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from leadlens.functions import parsing
 from leadlens.operators import batches
+from leadlens.operators.encoding import Profile
 from leadlens.schema import FEATURES, LEAD_BATCHES_SCHEMA
+from leadlens.sources import tables
 
 HEADER = ",".join(("lead_id",) + FEATURES)
 
@@ -58,3 +60,25 @@ def test_integers_are_read_exactly(spark):
 def test_a_number_with_a_line_break_is_no_number(spark):
     df = spark.createDataFrame([("12",), ("12\n",)], "cell string")
     assert [r[0] for r in df.select(F.col("cell").rlike(parsing.DECIMAL_NUMBER)).collect()] == [True, False]
+
+
+def test_blanks_are_only_spaces_and_tabs(spark):
+    df = spark.createDataFrame([(" \ta b\t ",), ("a \n",), ("  ",)], "cell string")
+    assert [r[0] for r in df.select(parsing.strip_blanks(F.col("cell"))).collect()] == ["a b", "a \n", ""]
+
+
+def test_a_header_is_split_once_per_line(spark):
+    profile = Profile({"customer_age": 42.5}, {"lead_source": "Web Form"}, {}, None)
+    row = _line(spark, 2, customer_age="7") | {"header": "lead_id,customer_age"}
+    done = batches.complete_columns(batches.accepted_lines(batches.parse_lines(spark.createDataFrame([row], LEAD_BATCHES_SCHEMA)), keep_header=True), profile)
+    found = done.first()
+    assert (found["customer_age"], found["lead_source"]) == (7.0, "Web Form")
+    assert found["filled_columns"] == [c for c in FEATURES if c != "customer_age"]
+    assert done._jdf.queryExecution().optimizedPlan().toJSON().count("expressions.StringSplit") == 1
+
+
+def test_code_for_wide_tables_stays_small_enough_to_be_compiled(spark, tmp_path):
+    session = spark.newSession()
+    session.range(1).write.parquet(f"{tmp_path}/leads.parquet")
+    tables.leads(session, str(tmp_path))
+    assert int(session.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
