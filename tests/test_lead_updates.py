@@ -60,3 +60,15 @@ def test_the_first_leads_may_come_from_files(spark, odd, tmp_path):
     table = batches.update_stored_leads(spark, str(tmp_path / "leads"), tables.leads(spark, odd).limit(0), lines)
     ids = ops.ingest(lines).where(F.col("lead_id").isNotNull()).select("lead_id").distinct().count()
     assert table.count() == table.where(F.col("change") == "new").count() == ids > 0
+
+
+def test_staged_partitions_are_copied_without_a_shuffle(spark, tmp_path):
+    staged, table = str(tmp_path / "staged"), str(tmp_path / "table")
+    spark.range(500).selectExpr("id", "cast(id % 4 as int) AS bucket").repartition("bucket").write.partitionBy("bucket").parquet(staged)
+    context = spark.sparkContext
+    context.setJobGroup("copying", "copy staged partitions")
+    keyed_table._copy_over(spark, table, staged)
+    jobs = context.statusTracker().getJobIdsForGroup("copying")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs and all(len(context.statusTracker().getJobInfo(job).stageIds) == 1 for job in jobs)
+    assert sorted(r["id"] for r in keyed_table.read(spark, table).collect()) == list(range(500))
