@@ -8,9 +8,10 @@ subtrees.  When a trie holds too many entries, its largest subtrees leave the
 task as sorted runs.  Spark then merges the runs of a phrase, which all carry
 the same first words.
 
-Most words and runs of words are rare, so words and pairs are counted first, by
+Most words and runs of words are rare, so runs of every length are counted first, by
 hash.  A table of bits, of fixed size, tells which can be frequent; runs are
-cut before others, as no phrase that contains them can be a candidate.
+cut before others, as no phrase that contains them can be a candidate.  The
+hashes travel sorted, three bytes each, in one row per part of the table.
 
 Texts are cut into pieces at punctuation and line ends, A-Z are lower-cased,
 and words lie between spaces and tabs.  A null text is empty, and a null
@@ -19,6 +20,7 @@ language is ``und``.  Texts are read in slices, so their length doesn't matter.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -34,30 +36,50 @@ LONGEST = 3
 #: A container with more entries bursts.
 BURST = 4096
 #: Entries and words that a trie may hold before subtrees leave it.
-ENTRIES = 150_000
+ENTRIES = 250_000
 WORDS = 200_000
-#: The table of frequent words and pairs has two to this power of bits.
+#: The table of frequent runs has two to this power of bits.
 PAIR_BITS = 27
-#: Words and pairs that a task holds before it passes on their counts.
-PAIRS = 6_000_000
+#: Bits of a hash that tell runs with the same place in the table apart.
+APART_BITS = 9
+#: Low bits of place and hash that travel; the others number the parts of the table.
+PACKED_BITS = 24
+#: Runs that a task holds before it passes on their hashes.
+RUNS = 5_000_000
+#: Rows whose texts are taken from a batch at once, as counting copies them several times.
+ROWS = 1000
 #: Bytes of text that are counted at once.
 SLICE = 1 << 20
 
 SEPARATORS = b".,;:!?\n\v\f\r"
 LOWER = bytes.maketrans(bytes(range(65, 91)) + SEPARATORS + b"\t", bytes(range(97, 123)) + b"\n" * len(SEPARATORS) + b" ")
 BREAK = 0
+#: The id of all words that are too rare to count.
+RARE = 1
+#: Bits for the id of a word in a run; ids stay below WORDS and the words of one slice.
+ID_BITS = 21
+ID = (1 << ID_BITS) - 1
 
 
 class _Ids(dict):
-    """Ids of words in order of first sight, with the hash of every word."""
+    """Ids of words in order of first sight, with the hash of every word.
 
-    def __init__(self) -> None:
-        super().__init__({b"\n": BREAK})
-        self.hashes = [0]
+    Given the bits of ``frequent`` runs, rare words share an id and are not held.
+    """
+
+    def __init__(self, frequent: np.ndarray | None = None) -> None:
+        super().__init__({b"\n": BREAK, b" ": RARE})
+        self.hashes = array("Q", [0, 0])
+        self.frequent = None if frequent is None else memoryview(frequent)
 
     def __missing__(self, word: bytes) -> int:
+        key = xxhash.xxh64_intdigest(word)
+        if self.frequent is not None:
+            at = key >> 1 & (1 << PAIR_BITS) - 1
+            if not self.frequent[at >> 3] >> (at & 7) & 1:
+                return RARE
         self[word] = found = len(self)
-        self.hashes.append(xxhash.xxh64_intdigest(word))
+        self.hashes.append(key)
         return found
 
 
@@ -73,12 +95,17 @@ def _slices(text: bytes) -> Iterator[list[bytes]]:
 
 def _keys(ids: _Ids, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A hash for every word and whether it is one, and a hash for every two neighbours and whether both are words."""
-    hashes = np.array(ids.hashes, "u8")[numbers]
+    hashes = np.frombuffer(ids.hashes, "u8")[numbers]
     words = numbers != BREAK
     mixed = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]) * np.uint64(0xD6E8FEB86659FD93)
     return hashes >> np.uint64(1), words, mixed >> np.uint64(1), words[:-1] & words[1:]
 
 
+def _triple_keys(keys: np.ndarray, pair_keys: np.ndarray) -> np.ndarray:
+    """A hash for every three neighbours, from those of the words and of two neighbours."""
+    return (pair_keys[:-1] * np.uint64(0x9E3779B97F4A7C15) + keys[2:]) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(1)
+
+
 def _has_bit(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     at = (keys & np.uint64((1 << PAIR_BITS) - 1)).astype("i8")
     return ((table[at >> 3] >> (at & 7).astype("u1")) & 1).astype(bool)
@@ -88,12 +115,12 @@ class PhraseTrie:
     """Counts of runs of up to three words, with a bounded number of entries."""
 
     def __init__(self, frequent: np.ndarray | None = None) -> None:
-        """``frequent``: bits of the words and pairs to count; without it all are."""
+        """``frequent``: bits of the runs to count; without it all are."""
         self.frequent = frequent
         self._reset()
 
     def _reset(self) -> None:
-        self.ids = _Ids()
+        self.ids = _Ids(self.frequent)
         self.nodes: dict[int, dict] = {}
         self.burst: set[int] = set()
         self.sizes: Counter = Counter()
@@ -113,27 +140,26 @@ class PhraseTrie:
         """Count the runs that start at all ids but the last two, which stay for the next slice."""
         self.tail = ids[-2:]
         self.words += len(ids[:-2]) - ids[:-2].count(BREAK)
-        firsts, seconds, thirds = ids, ids[1:], ids[2:]
-        if self.frequent is not None and len(ids) > 2:
-            numbers = np.array(ids)
-            keys, words, pair_keys, pairs = _keys(self.ids, numbers)
-            known = pairs & _has_bit(self.frequent, pair_keys)
-            firsts = np.where(words & _has_bit(self.frequent, keys), numbers, BREAK).tolist()
-            seconds = np.where(known, numbers[1:], BREAK).tolist()
-            thirds = np.where(known[:-1] & known[1:], numbers[2:], BREAK).tolist()
+        if len(ids) < 3:
+            return
+        numbers = np.array(ids)
+        counted = numbers > RARE
+        pairs = counted[:-1] & counted[1:]
+        triples = pairs[:-1] & pairs[1:]
+        if self.frequent is not None:
+            keys, _, pair_keys, _ = _keys(self.ids, numbers)
+            pairs &= _has_bit(self.frequent, pair_keys)
+            triples = pairs[:-1] & pairs[1:] & _has_bit(self.frequent, _triple_keys(keys, pair_keys))
+        runs = numbers[:-2] << 2 * ID_BITS | np.where(pairs[:-1], numbers[1:-1], BREAK) << ID_BITS | np.where(triples, numbers[2:], BREAK)
+        runs, counts = np.unique(runs[counted[:-2]], return_counts=True)
         nodes, burst, sizes = self.nodes, self.burst, self.sizes
-        for (first, second, third), n in Counter(zip(firsts, seconds, thirds)).items():
-            if first == BREAK:
-                continue
-            if second == BREAK:
-                third = BREAK
-            node = nodes.get(first)
-            if node is None:
-                node = nodes[first] = {}
+        for run, n in zip(runs.tolist(), counts.tolist()):
+            first, key = run >> 2 * ID_BITS, run & (1 << 2 * ID_BITS) - 1
+            container = nodes.get(first)
+            if container is None:
+                container = nodes[first] = {}
             if first in burst:
-                container, key = node.setdefault(second, {}), third
-            else:
-                container, key = node, (second, third)
+                container, key = container.setdefault(key >> ID_BITS, {}), key & ID
             if key in container:
                 container[key] += n
             else:
@@ -144,8 +170,8 @@ class PhraseTrie:
 
     def _burst(self, first: int) -> None:
         apart: dict[int, dict] = {}
-        for (second, third), n in self.nodes[first].items():
-            apart.setdefault(second, {})[third] = n
+        for key, n in self.nodes[first].items():
+            apart.setdefault(key >> ID_BITS, {})[key & ID] = n
         self.nodes[first] = apart
         self.burst.add(first)
 
@@ -176,7 +202,7 @@ class PhraseTrie:
             self.burst.discard(first)
             rows = ((b, c, n) for b, container in node.items() for c, n in container.items())
         else:
-            rows = ((b, c, n) for (b, c), n in node.items())
+            rows = ((key >> ID_BITS, key & ID, n) for key, n in node.items())
         counts: Counter = Counter()
         head = words[first]
         for b, c, n in rows:
@@ -190,53 +216,87 @@ class PhraseTrie:
         return phrases, [counts[p] for p in phrases]
 
 
+def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches, a few at a time."""
+    for batch in batches:
+        yield from (batch.slice(at, ROWS) for at in range(0, batch.num_rows, ROWS))
+
+
+def _packed(hashes: list[np.ndarray], least: int) -> pa.RecordBatch:
+    """The hashes by part of the table, each as often as it was seen but ``least`` times at most."""
+    keys = np.concatenate(hashes)
+    apart = keys >> np.uint64(PAIR_BITS) & np.uint64((1 << APART_BITS) - 1)
+    keys &= np.uint64((1 << PAIR_BITS) - 1)
+    keys <<= np.uint64(APART_BITS)
+    keys |= apart
+    keys.sort()
+    needed = np.ones(len(keys), bool)
+    needed[least:] = keys[least:] != keys[:-least]
+    keys = keys[needed]
+    parts, starts = np.unique(keys >> np.uint64(PACKED_BITS), return_index=True)
+    packed = np.ascontiguousarray(keys.astype("<u4").view("u1").reshape(-1, 4)[:, :3])
+    offsets = (np.append(starts, len(keys)) * 3).astype("i4")
+    rows = pa.Array.from_buffers(pa.binary(), len(parts), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
+    return pa.RecordBatch.from_arrays([pa.array(parts.astype("i4")), rows], ["part", "hashes"])
+
+
+def _bits_of_part(rows: pa.Table, least: int) -> pa.Table:
+    """One part of the table: a bit for every hash that its rows hold ``least`` times or more."""
+    packed = np.frombuffer(b"".join(rows["hashes"].to_pylist()), "u1").reshape(-1, 3)
+    keys = np.zeros((len(packed), 4), "u1")
+    keys[:, :3] = packed
+    keys = keys.view("<u4").ravel()
+    keys.sort()
+    last = keys[least - 1 :]
+    often = last[last == keys[: len(last)]]
+    bits = np.zeros(1 << PACKED_BITS - APART_BITS, bool)
+    bits[often >> APART_BITS] = True
+    found = [np.packbits(bits, bitorder="little").tobytes()] if len(often) else []
+    return pa.table({"part": rows["part"][: len(found)], "bits": pa.array(found, pa.binary())})
+
+
 def frequent_pairs(docs: DataFrame, least: int, text: str = "text") -> np.ndarray:
-    """Bits of the hashes of all words and pairs of words that occur ``least`` times or more.
+    """Bits of the hashes of all words, pairs and triples of words that occur ``least`` times or more.
 
     Rarer ones may share a bit with them, but no frequent one lacks its own.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, parts, size = _Ids(), [], 0
-
-        def counted() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(parts), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys.astype("i8")), pa.array(n)], ["key", "n"])
-
-        for batch in batches:
-            tail = [BREAK]
+        ids, hashes, size = _Ids(), [], 0
+        for batch in _rows_of(batches):
+            tail = [BREAK, BREAK]
             for words in _slices(b"\n".join(batch.column(0).to_pylist()).translate(LOWER)):
                 sequence = tail + [ids[w] for w in words]
                 keys, words_here, pair_keys, pairs = _keys(ids, np.array(sequence))
-                parts += [keys[1:][words_here[1:]], pair_keys[pairs]]  # the first was the last of the slice before
-                size += 2 * len(sequence)
-                tail = sequence[-1:]
+                # The first two were the last of the slice before.
+                hashes += [keys[2:][words_here[2:]], pair_keys[1:][pairs[1:]], _triple_keys(keys, pair_keys)[pairs[:-1] & pairs[1:]]]
+                size += 3 * len(words)
+                tail = sequence[-2:]
                 if len(ids) > WORDS:
-                    last = next(reversed(ids)) if tail[0] == len(ids) - 1 else list(ids)[tail[0]]
+                    known = list(ids)
                     ids = _Ids()
-                    tail = [ids[last]]
-                if size > PAIRS:
-                    yield counted()
-                    parts, size = [], 0
-        if parts:
-            yield counted()
+                    tail = [ids[known[i]] for i in tail]
+                if size > RUNS:
+                    yield _packed(hashes, least)
+                    hashes, size = [], 0
+        if hashes:
+            yield _packed(hashes, least)
 
     texts = docs.select(F.col(text).cast("binary").alias("text")).where("text is not null")
-    frequent = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.col("key").bitwiseAND(F.lit((1 << PAIR_BITS) - 1)) + 1
-    parts = frequent.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    packed = texts.mapInArrow(count, "part int, hashes binary")
+    parts = packed.groupBy("part").applyInArrow(lambda rows: _bits_of_part(rows, least), "part int, bits binary")
     table = np.zeros(1 << PAIR_BITS - 3, "u1")
     for row in parts.toLocalIterator():  # the table in parts of 4 KB
         bits = np.frombuffer(row["bits"], "u1")
-        table[(row["part"] - 1) * len(bits) :][: len(bits)] = bits
+        table[row["part"] * len(bits) :][: len(bits)] = bits
     return table
 
 
 def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", frequent: np.ndarray | None = None) -> DataFrame:
     """(lang, phrase, n): how often every phrase of one to three words occurs in the texts of a language.
 
-    The empty phrase has the number of words.  Given ``frequent`` words
-    and pairs, only phrases made of them are counted.
+    The empty phrase has the number of words.  Given the bits of
+    ``frequent`` runs, only those are counted.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,7 +316,7 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", frequ
         def batch_of(name: str, phrases: list[bytes], counts: list[int]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([name] * len(phrases), pa.string()), pa.array(phrases, pa.string()), pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
 
-        for batch in batches:
+        for batch in _rows_of(batches):
             texts: dict[str, list[bytes]] = {}
             for name, whole in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 texts.setdefault(name, []).append(whole)

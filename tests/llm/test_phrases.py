@@ -5,6 +5,8 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from leadlens.llm import phrases
 
@@ -82,6 +84,27 @@ def test_bits_of_frequent_pairs_lack_none(spark, monkeypatch):
     assert 0 < table.astype(bool).sum() < 1000
 
 
+def test_packed_hashes_are_small_and_exact():
+    draw = np.random.default_rng(3)
+    often, seldom = (draw.integers(0, 1 << 63, n, "u8") for n in (400, 300_000))
+    blocks = [phrases._packed([often, often, seldom[i::4]], 7) for i in range(4)]  # eight and one times
+    assert sum(b.nbytes for b in blocks) < 5 * (8 * len(often) + len(seldom))
+    table = np.zeros(1 << phrases.PAIR_BITS - 3, "u1")
+    whole = pa.Table.from_batches(blocks)
+    for part in whole["part"].unique():
+        for row in phrases._bits_of_part(whole.filter(pc.equal(whole["part"], part)), 7).to_pylist():
+            table[row["part"] * 4096 :][:4096] = np.frombuffer(row["bits"], "u1")
+    assert phrases._has_bit(table, often).all()
+    assert phrases._has_bit(table, seldom).mean() < 0.001
+
+
+def test_rare_triples_of_frequent_pairs_are_not_counted(spark):
+    texts = ["a b"] * 10 + ["b c"] * 10 + ["a b c"] + ["x y z"] * 12
+    docs = spark.createDataFrame([(i, "en", t, "") for i, t in enumerate(texts)], SCHEMA)
+    found = {r["phrase"]: r["n"] for r in phrases.count_phrases(docs, frequent=phrases.frequent_pairs(docs, 10)).collect()}
+    assert found == {"": 79, "a": 11, "b": 21, "c": 11, "a b": 11, "b c": 11, "x": 12, "y": 12, "z": 12, "x y": 12, "y z": 12, "x y z": 12}
+
+
 def test_no_text_gives_no_phrase(spark):
     assert phrases.find_collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert phrases.find_collocations(spark.createDataFrame([(1, "en", None, None)], SCHEMA)).count() == 0
