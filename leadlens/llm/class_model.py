@@ -239,31 +239,44 @@ def _moves(known: DataFrame, of: np.ndarray, table: np.ndarray, turn: int, share
     return around.groupBy(F.floor(F.col("id") / GROUP).alias("of")).applyInPandas(judge, "id int, class int").collect()  # FREQUENT rows at most
 
 
+def read_texts(texts: pa.Array, model: ClassModel) -> pa.Array:
+    """Tokens of each text, what its frequent words and its classes add to the log probability, and its other words.
+
+    The other words of a text are packed at once: as objects, those of
+    thousands of texts would take many times the memory.
+    """
+    ids = model.vocabulary.ids
+    known = model.vocabulary.counts > 0
+    sums, sizes, word, times = [], [0], [pa.array([], pa.binary())], [pa.array([], pa.int64())]
+    for whole in texts:
+        n, seen, logs, changes, last = 1, int(known[END]), model.logs[END], 0.0, model.classes[END]
+        others: Counter = Counter()
+        for words in word_slices(whole.as_py()):
+            part = np.array([ids.get(w, RARE) for w in words], "i8")
+            others.update(w for w in words if w not in ids)
+            of = np.concatenate([[last], model.classes[part]])
+            changes += model.change[of[:-1], of[1:]].sum()
+            last = of[-1]
+            n += len(part)
+            seen += int(known[part].sum())
+            logs += model.logs[part].sum()
+        sums.append((n, seen, logs, changes + model.change[last, model.classes[END]]))
+        sizes.append(len(others))
+        if others:
+            word.append(pa.array(others.keys(), pa.binary()))
+            times.append(pa.array(others.values(), pa.int64()))
+    pairs = pa.StructArray.from_arrays([pa.concat_arrays(word).cast(pa.string()), pa.concat_arrays(times)], ["word", "times"])
+    columns = [pa.array([row[i] for row in sums], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
+    others_of = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pairs)
+    return pa.StructArray.from_arrays([*columns, others_of], ["n_tokens", "n_known", "words", "classes", "others"])
+
+
 def _read(text: Column, model: ClassModel) -> Column:
-    """Tokens of a text, what its frequent words and its classes add to the log probability, and its other words."""
-    kind = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("words", pa.float64()), ("classes", pa.float64()), ("others", pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64())])))])
+    """What :func:`read_texts` finds in a column of texts."""
 
     @F.arrow_udf("n_tokens long, n_known long, words double, classes double, others array<struct<word: string, times: long>>")
     def read(texts: pa.Array) -> pa.Array:
-        ids = model.vocabulary.ids
-        known = model.vocabulary.counts > 0
-
-        def one(whole: bytes) -> dict:
-            n, seen, logs, changes, last = 1, int(known[END]), model.logs[END], 0.0, model.classes[END]
-            others: Counter = Counter()
-            for words in word_slices(whole):
-                part = np.array([ids.get(w, RARE) for w in words], "i8")
-                others.update(w for w in words if w not in ids)
-                of = np.concatenate([[last], model.classes[part]])
-                changes += model.change[of[:-1], of[1:]].sum()
-                last = of[-1]
-                n += len(part)
-                seen += int(known[part].sum())
-                logs += model.logs[part].sum()
-            changes += model.change[last, model.classes[END]]
-            return {"n_tokens": n, "n_known": seen, "words": logs, "classes": changes, "others": [{"word": w.decode(), "times": k} for w, k in others.items()]}
-
-        return pa.array([one(x.as_py()) for x in texts], kind)
+        return read_texts(texts, model)
 
     return read(F.coalesce(text, F.lit("")).cast("binary"))
 

@@ -3,9 +3,11 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from leadlens.llm import class_model
@@ -66,6 +68,18 @@ def test_probabilities_after_each_class_sum_to_one(learned):
         assert np.sum(counts / model.weight * 10 ** model.change[before, model.classes]) == pytest.approx(1)
 
 
+def test_rare_words_of_many_texts_stay_packed(learned):
+    _, (model, _) = learned
+    texts = pa.array([" ".join(f"rare{i}x{j}" for j in range(100)).encode() for i in range(2000)])
+    tracemalloc.start()
+    found = class_model.read_texts(texts, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[7].as_py()["others"][3] == {"word": "rare7x3", "times": 1}
+    assert sum(len(row) for row in found.field("others")) == 200_000
+    assert peak < 10e6
+
+
 def test_classes_tell_more_than_words_alone(spark, learned):
     _, (model, counts) = learned
     held_out = spark.createDataFrame([(i, t, "") for i, t in enumerate(_texts(100, 2))], SCHEMA)
