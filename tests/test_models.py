@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
 from leadlens.operators import evaluation, models
@@ -113,3 +114,17 @@ def test_logistic_fits_of_several_penalties_take_few_passes(spark, sf001, monkey
         # At the minimum the slope of penalty plus loss is zero.
         slope = c * A.T @ (1 / (1 + np.exp(-A @ w)) - y) + np.r_[w[:-1], 0.0]
         assert np.abs(slope).max() < 1e-4
+
+
+def test_blocks_hold_the_matrix_without_its_zeros(spark):
+    rows = [(float(i % 2), DenseVector([i / 7, *[float(j == i % 90) for j in range(90)]])) for i in range(3000)]
+    data = spark.createDataFrame(rows, ["converted", "features"])
+    blocks = models._blocks(data)
+    stored = sum(len(r["y"]) + len(r["place"]) + len(r["value"]) for r in blocks.collect())
+    assert stored < 3000 * 91 * 8 / 10
+    weights = np.linspace(-1, 1, 92)
+    A, y = np.array([[*x, 1.0] for _, x in rows]), np.array([label for label, _ in rows])
+    p = 1 / (1 + np.exp(-A @ weights))
+    loss, gradient, curvature = models._loss_at(blocks, weights)
+    assert loss == pytest.approx(-np.sum(np.log(np.where(y == 1, p, 1 - p))))
+    assert np.allclose(gradient, A.T @ (p - y)) and np.allclose(curvature, (A * (p * (1 - p))[:, None]).T @ A)

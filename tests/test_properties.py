@@ -258,3 +258,17 @@ def test_column_quantiles_are_exact_whatever_rows_suggest(spark, monkeypatch):
     for rows in (200_000, 40):  # forty rows suggest many a wrong place
         monkeypatch.setattr(ordered, "GUIDING_ROWS", rows)
         assert {r["column_name"]: r for r in ordered.column_quantiles(wide, list(columns), probs).collect()} == expected
+
+
+def test_a_split_computes_its_rows_once_to_find_the_cut(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def costly(i):
+        computed.add(1)
+        return i * i
+
+    rows = spark.range(3000, numPartitions=3).select("id", (F.col("id") % 3 == 0).cast("long").alias("converted"), costly("id").alias("square"))
+    split = sampling.stratified_split(rows)
+    assert computed.value == 3000
+    assert split.where("split = 'test'").count() == 600
